@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import require_checkpoint_dir
+
 
 def _canonical(edges: DataFrame, a: str, b: str) -> DataFrame:
     """Undirected edges as (u, v) with u < v, self-loops and repeats removed."""
@@ -52,6 +54,7 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b",
     edges than the input holds.  Node ids may be numbers or strings; "smallest"
     is the type's natural order.  Callers add isolated nodes themselves.
     """
+    require_checkpoint_dir(edges.sparkSession)
     e = _canonical(edges, a, b).checkpoint()
     for _ in range(max_rounds):
         e = _large_star(e)
@@ -72,6 +75,7 @@ def reachable(edges: DataFrame, origin, src: str = "src", dst: str = "dst",
     the distinct edge list, nodes already seen are removed with an anti join,
     and the new frontier is checkpointed.  The origin itself is never returned.
     """
+    require_checkpoint_dir(edges.sparkSession)
     edge_list = (edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
                  .select(F.col(src).alias("node"), F.col(dst).alias("next"))
                  .distinct().checkpoint())

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import require_checkpoint_dir
+
 
 def global_positions(df: DataFrame, order: Sequence[Column], num_partitions: int | None = None,
                      name: str = "position") -> DataFrame:
@@ -24,6 +26,7 @@ def global_positions(df: DataFrame, order: Sequence[Column], num_partitions: int
     numbered rows all come from the same materialised data.
     """
     spark = df.sparkSession
+    require_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sorted_parts = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                     .withColumn("_rid", F.monotonically_increasing_id())

@@ -57,6 +57,15 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return None
 
 
+def require_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` usable: adopt the configured folder, or set a private one
+    only when the session names none (a single-machine run)."""
+    root = ensure_checkpoint_dir(spark)
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder for one job run."""
     root = checkpoint_root(spark)
