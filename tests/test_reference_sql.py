@@ -1,0 +1,53 @@
+"""Every job that has a reference SQL statement returns the same rows as DuckDB running it."""
+
+import duckdb
+import pytest
+
+from conftest import canon
+from tessera.plans import bank, catalog, flights, reference_sql, reference_sql_jobs
+
+TABLES = ["bank_branch", "bank_employee", "bank_customer", "bank_account", "bank_owns",
+          "bank_transactions", "flights", "books", "ratings", "book_changes", "book_votes",
+          "book_documents"]
+
+
+def job(name):
+    for mod in (bank, flights, catalog):
+        if hasattr(mod, name):
+            return getattr(mod, name)
+    raise KeyError(name)
+
+
+def duck(root, sql):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    return con.execute(sql).fetchall()
+
+
+@pytest.mark.parametrize("name", reference_sql_jobs())
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_matches_reference_sql(spark, request, name, which):
+    root = request.getfixturevalue(which)
+    sql = reference_sql(name)
+    try:
+        expected = canon(duck(root, sql))
+    except duckdb.Error:
+        with pytest.raises(Exception):
+            job(name)(spark, root).collect()
+        return
+    got = canon(job(name)(spark, root).collect())
+    assert got == expected
+
+
+UNORDERED = {"bank_high_earners_lookup", "catalog_page_index", "ratings_peak_month"}
+
+
+@pytest.mark.parametrize("name", [n for n in reference_sql_jobs()
+                                  if "ORDER BY" in reference_sql(n) and n not in UNORDERED])
+def test_order_matches_reference_sql(spark, sf001, name):
+    expected = duck(sf001, reference_sql(name))
+    got = job(name)(spark, sf001).collect()
+    from conftest import ordered
+    # rows that tie on every sort key are identical, so the full row order must agree
+    assert ordered(got) == ordered(expected)
