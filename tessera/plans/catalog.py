@@ -7,11 +7,16 @@ snapshot it read, so readers of the previous table are undisturbed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import catalog as ops
-from tessera.sources.tables import read_table
+from tessera.schemas import BOOK_COLUMNS
+from tessera.sources.snapshots import latest_committed, write_new
+from tessera.sources.tables import read_parquet, read_table
+from tessera.streaming.sinks import path_exists
 
 # Standing search texts used by the scheduled catalog reports.
 DEFAULT_TITLE_SEARCH = "ter"
@@ -111,3 +116,113 @@ def catalog_apply_changes(spark, root):
 
 def catalog_document_import(spark, root):
     return ops.import_documents(read_table(spark, root, "book_documents"))
+
+
+# ---------------------------------------------------------------------------
+# Persisted jobs: new snapshot folders, side tables, resumable batches
+
+
+_CHANGE_OPS = {
+    "insert": ops.insert, "patch": ops.patch, "replace": ops.replace,
+    "upsert": ops.upsert, "delete": ops.delete,
+}
+
+
+def run_change(spark: SparkSession, op: str, books_path: str, requests_path: str, out: str) -> DataFrame:
+    """Apply one kind of request to the books table and write the result to ``out/books``.
+
+    ``rate`` reads votes; ``patch`` also writes its rejected requests to
+    ``out/rejected`` and ``rate`` its invalid non-empty votes to
+    ``out/invalid_votes``.  The input snapshot is never modified.
+    """
+    books = read_parquet(spark, books_path, "books")
+    if op == "rate":
+        votes = read_parquet(spark, requests_path, "book_votes")
+        write_new(ops.invalid_votes(votes), f"{out}/invalid_votes")
+        new = ops.rate(books, votes)
+    else:
+        changes = read_parquet(spark, requests_path, "book_changes")
+        if op == "patch":
+            write_new(ops.rejected_patches(books, changes), f"{out}/rejected")
+        new = _CHANGE_OPS[op](books, changes)
+    write_new(new.select(*BOOK_COLUMNS), f"{out}/books")
+    return spark.read.parquet(f"{out}/books")
+
+
+def run_apply_changes(spark: SparkSession, books_path: str, changes_path: str, votes_path: str,
+                      store: str, steps: int = 1) -> DataFrame:
+    """Apply all requests and votes in ``seq`` order, resumably, and return the final books table.
+
+    Layout under ``store``::
+
+        high_water/            the id high-water mark M, fixed at the first run
+        steps/<seq>/rejected   patches that met no book at their point of the sequence
+        steps/<seq>/invalid_votes
+        steps/<seq>/books      the books table after every request with seq <= <seq>
+
+    The requests are cut into ``steps`` seq ranges.  A step is committed once
+    its books folder is; a run that stops part-way resumes from the newest
+    committed step, and because requests compose in ``seq`` order the result
+    equals one uninterrupted run.
+    """
+    start_books = read_parquet(spark, books_path, "books")
+    changes = read_parquet(spark, changes_path, "book_changes")
+    votes = read_parquet(spark, votes_path, "book_votes")
+
+    if not path_exists(spark, f"{store}/high_water/_SUCCESS"):
+        mark_df = start_books.select("id").unionByName(changes.select("id")).agg(
+            F.coalesce(F.max("id"), F.lit(0)).cast("bigint").alias("m"))
+        write_new(mark_df, f"{store}/high_water")
+    mark = spark.read.parquet(f"{store}/high_water").first()["m"]
+
+    last = latest_committed(spark, f"{store}/steps", "books")
+    books = spark.read.parquet(f"{last}/books") if last else start_books
+    applied = int(last.rsplit("/", 1)[1].split("-")[0]) if last else None
+
+    seqs = changes.select("seq").unionByName(votes.select("seq"))
+    if applied is not None:
+        seqs = seqs.where(F.col("seq") > applied)
+    bounds = _step_bounds(seqs, steps)
+    for bound in bounds:
+        lo = F.lit(applied if applied is not None else ops.NO_SEQ)
+        ch = changes.where((F.col("seq") > lo) & (F.col("seq") <= bound))
+        vt = votes.where((F.col("seq") > lo) & (F.col("seq") <= bound))
+        # a fresh folder per attempt: an attempt that stopped before committing is left alone
+        folder = f"{store}/steps/{bound:020d}-{uuid.uuid4().hex[:12]}"
+        _write_step_side_tables(spark, folder, books, ch, vt, mark)
+        write_new(ops.apply_requests(books, ch, vt, mark).select(*BOOK_COLUMNS), f"{folder}/books")
+        books = spark.read.parquet(f"{folder}/books")
+        applied = bound
+    return books
+
+
+def _write_step_side_tables(spark, folder, books, ch, vt, mark):
+    for name, df in (("rejected", ops.rejected_in_sequence(books, ch, mark)),
+                     ("invalid_votes", ops.invalid_votes(vt))):
+        write_new(df, f"{folder}/{name}")
+
+
+def _step_bounds(seqs: DataFrame, steps: int) -> list[int]:
+    """Upper seq bounds of ``steps`` ranges of roughly equal request counts (one small row back)."""
+    if steps <= 1:
+        top = seqs.agg(F.max("seq")).first()[0]
+        return [] if top is None else [int(top)]
+    qs = [i / steps for i in range(1, steps)]
+    row = seqs.agg(F.percentile_approx("seq", qs, 10000).alias("q"), F.max("seq").alias("top")).first()
+    if row["top"] is None:
+        return []
+    return sorted({int(x) for x in row["q"]} | {int(row["top"])})
+
+
+def run_document_import(spark: SparkSession, export_path: str, out: str) -> DataFrame:
+    """Read a document export with its declared schema; write typed books and a quarantine table."""
+    docs = read_parquet(spark, export_path, "book_documents")
+    write_new(ops.unparseable_documents(docs), f"{out}/quarantine")
+    write_new(ops.import_documents(docs), f"{out}/books")
+    return spark.read.parquet(f"{out}/books")
+
+
+def run_books_validate(spark: SparkSession, books_path: str, out: str) -> DataFrame:
+    """Write the fields that break the catalog's length limits to ``out/quarantine``."""
+    write_new(ops.length_violations(read_parquet(spark, books_path, "books")), f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")

@@ -14,6 +14,8 @@ processed, and return the final output table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,7 +25,8 @@ from tessera.operators.catalog import apply_requests
 from tessera.schemas import BOOK_CHANGES, BOOK_VOTES, BANK_TRANSACTIONS, FLIGHTS
 from tessera.session import work_dir, require_checkpoint_dir
 from tessera.sources.tables import read_table, table_path
-from tessera.streaming.sinks import changelog_writer, list_folders, path_exists, read_current
+from tessera.streaming.sinks import (changelog_writer, list_folders, path_exists, read_batches,
+                                     read_current, write_batch)
 
 
 def stream_files(spark: SparkSession, schema, source: str, max_files: int | None = None) -> DataFrame:
@@ -119,7 +122,7 @@ def request_log_rows(changes: DataFrame, votes: DataFrame) -> DataFrame:
 
 
 def snapshot_folder(out: str, batch_id: int) -> str:
-    return f"{out}/snapshots/{batch_id:012d}"
+    return f"{out}/snapshots/{batch_id:012d}-{uuid.uuid4().hex[:12]}"
 
 
 def current_snapshot(spark: SparkSession, out: str) -> str | None:
@@ -134,7 +137,7 @@ def current_snapshot(spark: SparkSession, out: str) -> str | None:
 def changes_publisher(spark: SparkSession, books_path: str, out: str):
     """``foreachBatch`` function: log the batch's requests, then publish a new books snapshot.
 
-    The log folder of a batch is overwritten if the batch is replayed, so a
+    A replayed batch is logged only if no earlier attempt committed, so a
     request is logged once.  The snapshot is rebuilt from the starting table
     and the whole log in ``seq`` order, so late requests take their place in
     the sequence, and every snapshot equals the batch job over the requests
@@ -142,13 +145,13 @@ def changes_publisher(spark: SparkSession, books_path: str, out: str):
     snapshots are never disturbed.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/log/batch_id={batch_id}")
-        log = spark.read.parquet(f"{out}/log").drop("batch_id")
+        write_batch(batch, f"{out}/log", batch_id)
+        log = read_batches(spark, f"{out}/log").drop("batch_id")
         books = spark.read.parquet(books_path)
         changes = log.where(F.col("op") != "vote").drop("rating")
         votes = log.where(F.col("op") == "vote").select("seq", "id", "rating")
         new = apply_requests(books, changes, votes)
-        new.write.mode("overwrite").parquet(snapshot_folder(out, batch_id))
+        new.write.mode("errorifexists").parquet(snapshot_folder(out, batch_id))
     return publish
 
 

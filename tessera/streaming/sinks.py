@@ -1,31 +1,66 @@
 """Idempotent micro-batch sinks for keyed results.
 
 A streaming aggregation in ``update`` mode emits, per micro-batch, the new
-values of the keys that changed.  :func:`changelog_writer` stores each batch
-under ``<out>/batch_id=<n>``, overwriting that one folder if the batch is
-replayed after a failure, so a replay never duplicates output.
-:func:`read_current` reads the table as of the last batch: for every key,
-the row of the highest batch that touched it.
+values of the keys that changed.  :func:`write_batch` stores each batch in a
+fresh folder ``<out>/b<batch id>-<attempt>``; a folder counts once Spark has
+committed it (``_SUCCESS``).  A batch replayed after a failure is skipped if
+an earlier attempt committed, and otherwise written again beside the broken
+attempt, so nothing is ever deleted and nothing is counted twice.
+:func:`read_current` reads the table as of the last batch: for every key, the
+row of the highest batch that touched it.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_BATCH = re.compile(r"^b(\d{12})-[0-9a-f]+$")
+
+
+def committed_batches(spark: SparkSession, out: str) -> dict[int, str]:
+    """Batch id -> the first committed folder holding it."""
+    found: dict[int, str] = {}
+    for name in list_folders(spark, out):
+        m = _BATCH.match(name)
+        if m and int(m.group(1)) not in found and path_exists(spark, f"{out}/{name}/_SUCCESS"):
+            found[int(m.group(1))] = f"{out}/{name}"
+    return found
+
+
+def write_batch(batch: DataFrame, out: str, batch_id: int) -> None:
+    """Write one micro-batch once; a replay of a committed batch writes nothing."""
+    spark = batch.sparkSession
+    if batch_id in committed_batches(spark, out):
+        return
+    batch.write.mode("errorifexists").parquet(f"{out}/b{batch_id:012d}-{uuid.uuid4().hex[:12]}")
+
+
+def read_batches(spark: SparkSession, out: str) -> DataFrame | None:
+    """All committed batches, with their ``batch_id``; None when there is none yet."""
+    paths = [p for _, p in sorted(committed_batches(spark, out).items())]
+    if not paths:
+        return None
+    return spark.read.parquet(*paths).withColumn(
+        "batch_id", F.regexp_extract(F.input_file_name(), r"/b([0-9]{12})-", 1).cast("bigint"))
+
 
 def changelog_writer(out: str):
     """A ``foreachBatch`` function writing each micro-batch to its own folder."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        write_batch(batch, out, batch_id)
     return write
 
 
 def read_current(spark: SparkSession, out: str, keys: Sequence[str]) -> DataFrame:
     """Latest row per key over all stored batches."""
-    log = spark.read.parquet(out)
+    log = read_batches(spark, out)
+    if log is None:
+        raise ValueError(f"no committed output under {out}")
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
