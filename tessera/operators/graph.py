@@ -1,9 +1,10 @@
 """Graph operators over edge DataFrames: connected components and hop-limited reachability.
 
 Both run as a short driver loop of DataFrame rounds.  Each round is a few
-joins and aggregations; its result is checkpointed to the session's shared
-checkpoint folder so the lineage stays one round long and a lost executor only
-recomputes the current round.  The driver only ever receives counts.
+joins and aggregations; its result is written as a table under the session's
+shared checkpoint folder and read back, so the lineage stays one round long
+and a lost executor only recomputes the current round.  The driver only ever
+receives counts.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import require_checkpoint_dir
+from tessera.session import Materializer, require_checkpoint_dir
 
 
 def _canonical(edges: DataFrame, a: str, b: str) -> DataFrame:
@@ -39,10 +40,16 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(e: DataFrame) -> bool:
-    """True when every edge joins a component's smallest node to one of its other nodes."""
-    if e.select("u").intersect(e.select("v")).limit(1).count() > 0:
-        return False
-    return e.count() == e.select("v").distinct().count()
+    """True when every edge joins a component's smallest node to one of its other nodes.
+
+    That holds when no node is both a smaller and a larger end, and every
+    larger end has exactly one edge; one aggregation answers both.
+    """
+    ends = e.select(F.col("u").alias("n"), F.lit(1).alias("low"), F.lit(0).alias("high")).unionByName(
+        e.select(F.col("v").alias("n"), F.lit(0).alias("low"), F.lit(1).alias("high")))
+    bad = ends.groupBy("n").agg(F.max("low").alias("low"), F.sum("high").alias("high")).where(
+        ((F.col("low") == 1) & (F.col("high") > 0)) | (F.col("high") > 1))
+    return bad.limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b",
@@ -55,10 +62,12 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b",
     is the type's natural order.  Callers add isolated nodes themselves.
     """
     require_checkpoint_dir(edges.sparkSession)
-    e = _canonical(edges, a, b).checkpoint()
+    rounds = Materializer(edges.sparkSession, "components")
+    e = rounds.save(_canonical(edges, a, b))
     for _ in range(max_rounds):
         e = _large_star(e)
-        e = _canonical(_small_star(e), "a", "b").checkpoint()
+        e = rounds.save(_canonical(_small_star(e), "a", "b"))
+        rounds.drop_before_last()
         if _is_star_forest(e):
             break
     else:
@@ -76,22 +85,21 @@ def reachable(edges: DataFrame, origin, src: str = "src", dst: str = "dst",
     and the new frontier is checkpointed.  The origin itself is never returned.
     """
     require_checkpoint_dir(edges.sparkSession)
-    edge_list = (edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
-                 .select(F.col(src).alias("node"), F.col(dst).alias("next"))
-                 .distinct().checkpoint())
     spark = edges.sparkSession
+    tables = Materializer(spark, "reachable")
+    edge_list = tables.save(edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
+                            .select(F.col(src).alias("node"), F.col(dst).alias("next")).distinct())
     seen = spark.createDataFrame([(origin, 0)], "node string, hops int") \
         if isinstance(origin, str) else spark.createDataFrame([(origin, 0)], "node long, hops int")
     frontier = seen.select("node")
     hops = 0
     while max_hops is None or hops < max_hops:
         hops += 1
-        step = (frontier.join(edge_list, "node")
-                .select(F.col("next").alias("node")).distinct()
-                .join(seen.select("node"), "node", "left_anti")
-                .checkpoint())
+        step = tables.save(frontier.join(edge_list, "node")
+                           .select(F.col("next").alias("node")).distinct()
+                           .join(seen.select("node"), "node", "left_anti"))
         if step.limit(1).count() == 0:
             break
-        seen = seen.unionByName(step.select("node", F.lit(hops).alias("hops"))).checkpoint()
+        seen = tables.save(seen.unionByName(step.select("node", F.lit(hops).alias("hops"))))
         frontier = step
     return seen.where(F.col("hops") > 0)

@@ -77,3 +77,35 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
         spark.sparkContext.setCheckpointDir(root)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+class Materializer:
+    """Cuts lineage by writing intermediate tables under the shared checkpoint folder.
+
+    Each ``save`` writes one Parquet table (a single job, unlike
+    ``DataFrame.checkpoint`` which computes its input a second time to write
+    it) and returns a DataFrame reading it back.  Tables this object wrote
+    in this run can be dropped once a later round no longer reads them.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.base = work_dir(spark, name)
+        self._n = 0
+        self._written: list[str] = []
+
+    def save(self, df):
+        self._n += 1
+        path = f"{self.base}/t{self._n:05d}"
+        df.write.mode("errorifexists").parquet(path)
+        self._written.append(path)
+        return self.spark.read.parquet(path)
+
+    def drop_before_last(self, keep: int = 1) -> None:
+        """Remove the tables this object wrote, except the last ``keep``."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for path in self._written[:-keep]:
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(conf).delete(p, True)
+        self._written = self._written[-keep:]
