@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import require_checkpoint_dir
+from tessera.session import Materializer, require_checkpoint_dir
 
 
 def global_positions(df: DataFrame, order: Sequence[Column], num_partitions: int | None = None,
@@ -21,16 +21,16 @@ def global_positions(df: DataFrame, order: Sequence[Column], num_partitions: int
     """Add a 0-based ``name`` column giving each row's place in ``order``.
 
     ``order`` must be a total order (end it with a unique key).  The
-    range-partitioned, locally sorted frame is checkpointed before it is
-    numbered, so the partition boundaries, the per-partition counts and the
-    numbered rows all come from the same materialised data.
+    range-partitioned, locally sorted frame is written out with a row id
+    before it is numbered, so the partition boundaries, the per-partition
+    counts and the numbered rows all come from the same stored data.
     """
     spark = df.sparkSession
     require_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_parts = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-                    .withColumn("_rid", F.monotonically_increasing_id())
-                    .checkpoint())
+    sorted_parts = Materializer(spark, "positions").save(
+        df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+        .withColumn("_rid", F.monotonically_increasing_id()))
     with_part = sorted_parts.withColumn("_part", F.shiftright("_rid", 33))
     sizes = with_part.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
     starts = sizes.select(

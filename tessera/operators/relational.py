@@ -1,11 +1,10 @@
-"""Generic relational helpers: ordered top-k, checked broadcasts, ANY/ALL comparisons."""
+"""Generic relational helpers."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 
 def top_k(df: DataFrame, order: Sequence[Column], limit: int | None) -> DataFrame:
@@ -16,20 +15,3 @@ def top_k(df: DataFrame, order: Sequence[Column], limit: int | None) -> DataFram
     """
     ordered = df.orderBy(*order)
     return ordered if limit is None else ordered.limit(limit)
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  Beyond the bound the frame
-    is returned unmarked and Spark picks a shuffle join (adaptive execution
-    may still broadcast it if its measured size turns out small).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def greater_than_any(value: Column, peers: DataFrame, peer_value: Column, factor=1) -> Column:
-    """``value > ANY (factor * peers)``: true when it beats the smallest peer; false for no peers."""
-    threshold = peers.agg(F.min(peer_value * F.lit(factor)).alias("t")).scalar()
-    return value > threshold
