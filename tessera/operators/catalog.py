@@ -211,6 +211,24 @@ def high_water_mark(*id_frames: DataFrame) -> Column:
     return F.greatest(*marks) if len(marks) > 1 else marks[0]
 
 
+def high_water_value(*id_frames: DataFrame) -> int:
+    """The high-water mark as a number: one aggregate, one row back to the driver.
+
+    Jobs that use the mark in several places take it as a literal so the
+    plan does not repeat the max-id scans for every use.
+    """
+    ids = id_frames[0].select("id")
+    for df in id_frames[1:]:
+        ids = ids.unionByName(df.select("id"))
+    return int(ids.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
+
+
+def _mark(books: DataFrame, changes: DataFrame, high_water) -> Column:
+    if high_water is None:
+        return F.lit(high_water_value(books, changes))
+    return high_water if isinstance(high_water, Column) else F.lit(high_water)
+
+
 def insert(books: DataFrame, changes: DataFrame, high_water: int | Column | None = None) -> DataFrame:
     """Add every insert request as a new book with id ``M + seq``.
 
@@ -356,8 +374,7 @@ def apply_requests(books: DataFrame, changes: DataFrame, votes: DataFrame,
     after ``R`` can still show.  All three passes are map-side-combinable
     aggregations keyed by book id.
     """
-    mark = (high_water_mark(books, changes) if high_water is None
-            else (high_water if isinstance(high_water, Column) else F.lit(high_water)))
+    mark = _mark(books, changes, high_water)
     events = request_events(changes, votes, mark)
     start = books.select("id", F.lit(True).alias("in_books"))
     per_id = events.groupBy("id").agg(
@@ -395,8 +412,7 @@ def rejected_in_sequence(books: DataFrame, changes: DataFrame, high_water: Colum
     (else by the starting table), found with a chunked segmented scan so a
     book with a very long history is split across tasks.
     """
-    mark = (high_water_mark(books, changes) if high_water is None
-            else (high_water if isinstance(high_water, Column) else F.lit(high_water)))
+    mark = _mark(books, changes, high_water)
     empty_votes = changes.sparkSession.createDataFrame([], "seq long, id long, rating string")
     events = request_events(changes, empty_votes, mark)
     flagged = events.withColumn(
