@@ -1,10 +1,10 @@
-"""Every job that has a reference SQL statement returns the same rows as DuckDB running it."""
+"""Every job that has a SQL statement beside it returns the same rows as DuckDB running it."""
 
 import duckdb
 import pytest
 
 from conftest import canon
-from tessera.plans import bank, catalog, flights, reference_sql, reference_sql_jobs
+from tessera.plans import bank, catalog, flights, sql_statement, sql_statement_jobs
 
 TABLES = ["bank_branch", "bank_employee", "bank_customer", "bank_account", "bank_owns",
           "bank_transactions", "flights", "books", "ratings", "book_changes", "book_votes",
@@ -25,11 +25,11 @@ def duck(root, sql):
     return con.execute(sql).fetchall()
 
 
-@pytest.mark.parametrize("name", reference_sql_jobs())
+@pytest.mark.parametrize("name", sql_statement_jobs())
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, name, which):
+def test_matches_sql_statement(spark, request, name, which):
     root = request.getfixturevalue(which)
-    sql = reference_sql(name)
+    sql = sql_statement(name)
     try:
         expected = canon(duck(root, sql))
     except duckdb.Error:
@@ -43,10 +43,10 @@ def test_matches_reference_sql(spark, request, name, which):
 UNORDERED = {"bank_high_earners_lookup", "catalog_page_index", "ratings_peak_month"}
 
 
-@pytest.mark.parametrize("name", [n for n in reference_sql_jobs()
-                                  if "ORDER BY" in reference_sql(n) and n not in UNORDERED])
-def test_order_matches_reference_sql(spark, sf001, name):
-    expected = duck(sf001, reference_sql(name))
+@pytest.mark.parametrize("name", [n for n in sql_statement_jobs()
+                                  if "ORDER BY" in sql_statement(n) and n not in UNORDERED])
+def test_order_matches_sql_statement(spark, sf001, name):
+    expected = duck(sf001, sql_statement(name))
     got = job(name)(spark, sf001).collect()
     from conftest import ordered
     # rows that tie on every sort key are identical, so the full row order must agree
