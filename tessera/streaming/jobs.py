@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.columns import money_sum, vote_number
-from tessera.operators.catalog import apply_requests
+from tessera.operators.catalog import apply_requests, high_water_value
 from tessera.schemas import BOOK_CHANGES, BOOK_VOTES, BANK_TRANSACTIONS, FLIGHTS
 from tessera.session import work_dir, require_checkpoint_dir
 from tessera.sources.tables import read_table, table_path
@@ -125,33 +125,65 @@ def snapshot_folder(out: str, batch_id: int) -> str:
     return f"{out}/snapshots/{batch_id:012d}-{uuid.uuid4().hex[:12]}"
 
 
+def _committed_snapshots(spark: SparkSession, out: str) -> list[str]:
+    """Published snapshot folders, oldest first (published once ``books/_SUCCESS`` exists)."""
+    parent = f"{out}/snapshots"
+    return [f"{parent}/{name}" for name in list_folders(spark, parent)
+            if path_exists(spark, f"{parent}/{name}/books/_SUCCESS")]
+
+
 def current_snapshot(spark: SparkSession, out: str) -> str | None:
-    """Newest published snapshot folder (a snapshot is published once its _SUCCESS marker exists)."""
-    for name in reversed(list_folders(spark, f"{out}/snapshots")):
-        path = f"{out}/snapshots/{name}"
-        if path_exists(spark, f"{path}/_SUCCESS"):
-            return path
-    return None
+    """The books table of the newest published snapshot."""
+    done = _committed_snapshots(spark, out)
+    return f"{done[-1]}/books" if done else None
+
+
+def _request_targets(requests: DataFrame, mark: int) -> DataFrame:
+    """Requests with ``_target``: the book id each one acts on (new books get ``mark + seq``)."""
+    new_book = (F.col("op") == "insert") | ((F.col("op") == "upsert") & F.col("id").isNull())
+    return requests.withColumn("_target", F.when(new_book, F.lit(mark) + F.col("seq")).otherwise(F.col("id")))
 
 
 def changes_publisher(spark: SparkSession, books_path: str, out: str):
     """``foreachBatch`` function: log the batch's requests, then publish a new books snapshot.
 
-    A replayed batch is logged only if no earlier attempt committed, so a
-    request is logged once.  The snapshot is rebuilt from the starting table
-    and the whole log in ``seq`` order, so late requests take their place in
-    the sequence, and every snapshot equals the batch job over the requests
-    received so far.  Each snapshot is a new folder; readers of older
-    snapshots are never disturbed.
+    A replayed batch is logged only if no earlier attempt committed, and is
+    not published twice.  Requests act per book, so while the id high-water
+    mark ``M`` is unchanged only the books touched by the batch are rebuilt
+    -- from the starting table and every logged request for those books, in
+    ``seq`` order, so late requests take their place in the sequence -- and
+    the rest of the previous snapshot is carried over.  A batch that raises
+    ``M`` renumbers every inserted book, so it rebuilds the whole table.
+    Every snapshot equals the batch job over the requests received so far,
+    and each one is a new folder: readers of older snapshots are undisturbed.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out}/log", batch_id)
+        done = _committed_snapshots(spark, out)
+        if any(p.rsplit("/", 1)[1].startswith(f"{batch_id:012d}-") for p in done):
+            return
         log = read_batches(spark, f"{out}/log").drop("batch_id")
         books = spark.read.parquet(books_path)
         changes = log.where(F.col("op") != "vote").drop("rating")
         votes = log.where(F.col("op") == "vote").select("seq", "id", "rating")
-        new = apply_requests(books, changes, votes)
-        new.write.mode("errorifexists").parquet(snapshot_folder(out, batch_id))
+        mark = high_water_value(books, changes)
+        folder = snapshot_folder(out, batch_id)
+        previous = done[-1] if done else None
+        same_mark = previous is not None and \
+            spark.read.parquet(f"{previous}/high_water").first()["m"] == mark
+        if same_mark:
+            touched = _request_targets(batch, mark).select(F.col("_target").alias("id")) \
+                .where(F.col("id").isNotNull()).distinct()
+            sub_changes = _request_targets(changes, mark).join(
+                touched.withColumnRenamed("id", "_target"), "_target", "left_semi").drop("_target")
+            rebuilt = apply_requests(books.join(touched, "id", "left_semi"), sub_changes,
+                                     votes.join(touched, "id", "left_semi"), mark)
+            new = spark.read.parquet(f"{previous}/books").join(touched, "id", "left_anti") \
+                .unionByName(rebuilt)
+        else:
+            new = apply_requests(books, changes, votes, mark)
+        spark.createDataFrame([(mark,)], "m long").write.parquet(f"{folder}/high_water")
+        new.write.mode("errorifexists").parquet(f"{folder}/books")
     return publish
 
 

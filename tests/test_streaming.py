@@ -91,3 +91,30 @@ def test_changes_stream_restart_equals_batch(spark, sf001, scratch):
     assert canon(final.collect()) == canon(cat_ops.apply_requests(books, changes, votes).collect())
     # the earlier snapshot is still readable and unchanged
     assert canon(spark.read.parquet(first_snapshot).collect()) == before
+
+
+def test_changes_stream_every_snapshot_equals_batch_over_its_log(spark, sf001, scratch):
+    from tessera.streaming.sinks import committed_batches
+    books = read_table(spark, sf001, "books")
+    changes = read_table(spark, sf001, "book_changes")
+    votes = read_table(spark, sf001, "book_votes")
+    books_path = f"{scratch}/books"
+    books.write.parquet(books_path)
+    csrc, vsrc, out, ckpt = f"{scratch}/c", f"{scratch}/v", f"{scratch}/out", f"{scratch}/ckpt"
+    # changes in small files so that later batches leave the id high-water mark unchanged
+    changes.orderBy("seq").repartitionByRange(6, "seq").write.parquet(csrc)
+    arrive(votes, vsrc, 3)
+    jobs.start_changes(spark, books_path, csrc, vsrc, out, ckpt, max_files=1).awaitTermination()
+    snapshots = jobs._committed_snapshots(spark, out)
+    marks = [spark.read.parquet(f"{p}/high_water").first()["m"] for p in snapshots]
+    assert len(snapshots) >= 4 and any(a == b for a, b in zip(marks, marks[1:]))
+    batches = committed_batches(spark, f"{out}/log")
+    for path in snapshots:
+        upto = int(path.rsplit("/", 1)[1].split("-")[0])
+        log = spark.read.parquet(*[p for b, p in batches.items() if b <= upto])
+        ch = log.where(F.col("op") != "vote").drop("rating")
+        vt = log.where(F.col("op") == "vote").select("seq", "id", "rating")
+        expected = cat_ops.apply_requests(books, ch, vt)
+        assert canon(spark.read.parquet(f"{path}/books").collect()) == canon(expected.collect())
+    final = spark.read.parquet(jobs.current_snapshot(spark, out))
+    assert canon(final.collect()) == canon(cat_ops.apply_requests(books, changes, votes).collect())
