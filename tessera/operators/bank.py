@@ -425,49 +425,58 @@ def tables_problems(customer: DataFrame, account: DataFrame, owns: DataFrame,
 
     One row per (table_name, row_key, problem): duplicate keys (once per key),
     NULL keys, and references to a missing customer, account, branch or manager.
-    """
-    keyed = [
-        ("bank_customer", customer, ["customer_id"]),
-        ("bank_account", account, ["acc_number"]),
-        ("bank_owns", owns, ["customer_id", "acc_number"]),
-        ("bank_transactions", transactions, ["trans_number", "acc_number"]),
-        ("bank_employee", employee, ["sin"]),
-        ("bank_branch", branch, ["branch_number"]),
-    ]
 
+    Each table is grouped by its key once; that aggregate yields both key
+    problems and, being one row per distinct key, is what the reference
+    checks join against, so no table is read more than twice.
+    """
     def rows(df: DataFrame, table: str, key: list[str], problem: str) -> DataFrame:
         return df.select(F.lit(table).alias("table_name"), _key_text(*key).alias("row_key"),
                          F.lit(problem).alias("problem"))
 
-    parts = []
-    for table, df, key in keyed:
-        not_null = None
+    def all_set(key: list[str]):
+        cond = None
         for c in key:
-            not_null = F.col(c).isNotNull() if not_null is None else (not_null & F.col(c).isNotNull())
-        dup = df.where(not_null).groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-        parts.append(rows(dup, table, key, "duplicate_key"))
-        parts.append(rows(df.where(~not_null), table, key, "null_key").distinct())
-
-    cust_ids = customer.select("customer_id").where(F.col("customer_id").isNotNull())
-    acc_ids = account.select("acc_number").where(F.col("acc_number").isNotNull())
-    branch_ids = branch.select("branch_number").where(F.col("branch_number").isNotNull())
-    emp_ids = employee.select(F.col("sin").alias("manager_sin")).where(F.col("manager_sin").isNotNull())
-
-    parts.append(rows(owns.where(F.col("customer_id").isNotNull()).join(cust_ids, "customer_id", "left_anti"),
-                      "bank_owns", ["customer_id", "acc_number"], "missing_customer"))
-    parts.append(rows(owns.where(F.col("acc_number").isNotNull()).join(acc_ids, "acc_number", "left_anti"),
-                      "bank_owns", ["customer_id", "acc_number"], "missing_account"))
-    parts.append(rows(transactions.where(F.col("acc_number").isNotNull())
-                      .join(acc_ids, "acc_number", "left_anti"),
-                      "bank_transactions", ["trans_number", "acc_number"], "missing_account"))
-    parts.append(rows(account.where(F.col("branch_number").isNotNull())
-                      .join(branch_ids, "branch_number", "left_anti"),
+            cond = F.col(c).isNotNull() if cond is None else (cond & F.col(c).isNotNull())
+        return cond
+
+    keys = {
+        "bank_customer": (customer, ["customer_id"]),
+        "bank_account": (account, ["acc_number"]),
+        "bank_owns": (owns, ["customer_id", "acc_number"]),
+        "bank_transactions": (transactions, ["trans_number", "acc_number"]),
+        "bank_employee": (employee, ["sin"]),
+        "bank_branch": (branch, ["branch_number"]),
+    }
+    grouped = {t: (df.groupBy(*k).agg(F.count(F.lit(1)).alias("n")), k) for t, (df, k) in keys.items()}
+    parts = []
+    for table, (g, key) in grouped.items():
+        parts.append(rows(g.where(all_set(key) & (F.col("n") > 1)), table, key, "duplicate_key"))
+        parts.append(rows(g.where(~all_set(key)).limit(1), table, key, "null_key"))
+
+    def ids(table: str, name: str | None = None) -> DataFrame:
+        g, key = grouped[table]
+        return g.where(F.col(key[0]).isNotNull()).select(F.col(key[0]).alias(name or key[0]))
+
+    owns_keys, owns_key = grouped["bank_owns"]
+    parts.append(rows(owns_keys.where(F.col("customer_id").isNotNull())
+                      .join(ids("bank_customer"), "customer_id", "left_anti"),
+                      "bank_owns", owns_key, "missing_customer"))
+    parts.append(rows(owns_keys.where(F.col("acc_number").isNotNull())
+                      .join(ids("bank_account"), "acc_number", "left_anti"),
+                      "bank_owns", owns_key, "missing_account"))
+    tx_keys, tx_key = grouped["bank_transactions"]
+    parts.append(rows(tx_keys.where(F.col("acc_number").isNotNull())
+                      .join(ids("bank_account"), "acc_number", "left_anti"),
+                      "bank_transactions", tx_key, "missing_account"))
+    parts.append(rows(account.select("acc_number", "branch_number").where(F.col("branch_number").isNotNull())
+                      .join(ids("bank_branch"), "branch_number", "left_anti"),
                       "bank_account", ["acc_number"], "missing_branch"))
-    parts.append(rows(employee.where(F.col("branch_number").isNotNull())
-                      .join(branch_ids, "branch_number", "left_anti"),
+    parts.append(rows(employee.select("sin", "branch_number").where(F.col("branch_number").isNotNull())
+                      .join(ids("bank_branch"), "branch_number", "left_anti"),
                       "bank_employee", ["sin"], "missing_branch"))
-    parts.append(rows(branch.where(F.col("manager_sin").isNotNull())
-                      .join(emp_ids, "manager_sin", "left_anti"),
+    parts.append(rows(branch.select("branch_number", "manager_sin").where(F.col("manager_sin").isNotNull())
+                      .join(ids("bank_employee", "manager_sin"), "manager_sin", "left_anti"),
                       "bank_branch", ["branch_number"], "missing_manager"))
     out = parts[0]
     for p in parts[1:]:

@@ -141,3 +141,21 @@ def test_headcount_and_payroll_of_missing_branch(spark):
     e = emp(spark, [(1, "a", "b", D("5"), 1)])
     assert tuple(ops.branch_headcount(e, b, "New York").first()) == (0, 0)
     assert ops.branch_payroll(e, b, "New York").first()[0] is None
+
+
+def test_table_problems_on_dirty_rows(spark):
+    # made-up dirty rows: a repeated key, NULL keys and dangling references
+    c = cust(spark, [(1, "a", "b", D("1"), None), (1, "a", "b", D("2"), None), (None, "x", "y", None, None)])
+    a = spark.createDataFrame([(10, "SAV", D("1"), 1), (11, "SAV", D("1"), 9)], BANK_ACCOUNT)
+    o = spark.createDataFrame([(1, 10), (2, 10), (1, 12)], BANK_OWNS)
+    t = spark.createDataFrame([(1, 10, D("1")), (1, 13, D("1")), (None, 10, D("1"))], BANK_TRANSACTIONS)
+    e = emp(spark, [(5, "a", "b", D("1"), 1), (6, "a", "b", D("1"), 8)])
+    b = branch(spark, [(1, "London", 5, None), (2, "Paris", 77, None), (2, "Rome", None, None)])
+    got = {tuple(r) for r in ops.tables_problems(c, a, o, t, e, b).collect()}
+    assert got == {
+        ("bank_customer", "1", "duplicate_key"), ("bank_customer", None, "null_key"),
+        ("bank_owns", "2:10", "missing_customer"), ("bank_owns", "1:12", "missing_account"),
+        ("bank_transactions", "1:13", "missing_account"), ("bank_transactions", None, "null_key"),
+        ("bank_account", "11", "missing_branch"), ("bank_employee", "6", "missing_branch"),
+        ("bank_branch", "2", "duplicate_key"), ("bank_branch", "2", "missing_manager"),
+    }
