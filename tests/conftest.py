@@ -45,8 +45,11 @@ def sf0001(data_dir):
 
 @pytest.fixture(scope="session")
 def odd(data_dir):
-    return os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_dir, "odd")) else os.path.join(data_dir, "odd")
+    """Small copies of the tables with NULLs, repeated rows and repeated keys."""
+    path = os.path.join(data_dir, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables next to the scale-factor folders")
+    return path
 
 
 @pytest.fixture

@@ -149,3 +149,11 @@ def test_export_job_end_to_end(spark, sf001, scratch):
     lines = [r.value for r in run_text_export(spark, f"{sf001}/flights.parquet", out, single_file=True).collect()]
     best = ops.best_connected(read_table(spark, sf001, "flights")).first()
     assert lines == [f"{best.origincityname}\t{best.n_destinations}"]
+
+
+def test_sql_over_registered_views_equals_dataframe_job(spark, sf001):
+    from tessera.sources.tables import register_views
+    register_views(spark, sf001, ["flights"])
+    by_sql = spark.sql("SELECT origincityname, COUNT(*) AS n_destinations FROM "
+                       "(SELECT DISTINCT origincityname, destcityname FROM flights) GROUP BY origincityname")
+    assert sorted(by_sql.collect()) == sorted(ops.route_degree(read_table(spark, sf001, "flights")).collect())
