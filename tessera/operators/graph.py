@@ -82,17 +82,19 @@ def reachable(edges: DataFrame, origin, src: str = "src", dst: str = "dst",
 
     Breadth-first search as repeated semi-join expansion: the frontier joins
     the distinct edge list, nodes already seen are removed with an anti join,
-    and the new frontier is checkpointed.  The origin itself is never returned.
+    and the new frontier and visited set are written out each hop (older hops
+    are dropped).  The origin itself is never returned.
     """
     require_checkpoint_dir(edges.sparkSession)
     spark = edges.sparkSession
-    tables = Materializer(spark, "reachable")
-    edge_list = tables.save(edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
-                            .select(F.col(src).alias("node"), F.col(dst).alias("next")).distinct())
+    routes = edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull()) \
+        .select(F.col(src).alias("node"), F.col(dst).alias("next")).distinct()
+    edge_list = Materializer(spark, "reachable-edges").save(routes)
     seen = spark.createDataFrame([(origin, 0)], "node string, hops int") \
         if isinstance(origin, str) else spark.createDataFrame([(origin, 0)], "node long, hops int")
     frontier = seen.select("node")
     hops = 0
+    tables = Materializer(spark, "reachable")
     while max_hops is None or hops < max_hops:
         hops += 1
         step = tables.save(frontier.join(edge_list, "node")
@@ -102,4 +104,5 @@ def reachable(edges: DataFrame, origin, src: str = "src", dst: str = "dst",
             break
         seen = tables.save(seen.unionByName(step.select("node", F.lit(hops).alias("hops"))))
         frontier = step
+        tables.drop_before_last(keep=2)
     return seen.where(F.col("hops") > 0)

@@ -36,10 +36,16 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "tes
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a private one only if none is set."""
+    """Return the session's checkpoint folder.
+
+    When none is set, a single-machine (``local``) session gets a private
+    folder; any other session must be given a folder shared by all executors.
+    """
     current = checkpoint_root(spark)
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     path = tempfile.mkdtemp(prefix="tessera-ckpt-")
     spark.sparkContext.setCheckpointDir(path)
     spark.conf.set("spark.checkpoint.dir", path)
