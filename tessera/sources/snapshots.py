@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.schemas import BOOKS
+from tessera.schemas import BOOKS, TABLES
 from tessera.streaming.sinks import list_folders, path_exists
 
 
@@ -36,3 +36,8 @@ def latest_committed(spark: SparkSession, parent: str, leaf: str = "") -> str |
 def empty_books(spark: SparkSession) -> DataFrame:
     """The typed, empty books table a new catalog starts from."""
     return spark.createDataFrame([], BOOKS)
+
+
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """Any declared table, typed and empty (for example ``ratings`` in a new catalog)."""
+    return spark.createDataFrame([], TABLES[name])

@@ -255,3 +255,32 @@ def test_document_import_matches_python_json(spark, sf001):
     assert got == expected
     bad = {r.doc_key for r in ops.unparseable_documents(docs).collect()}
     assert bad and not (bad & set(got) - set(expected))
+
+
+def form_change(seq, op, book_id, **fields):
+    return (seq, op, book_id, [{"name": k, "value": v} for k, v in fields.items()], None, "tester")
+
+
+def test_add_edit_delete_scenarios(spark, scratch):
+    from tessera.sources.snapshots import empty_books, empty_table, write_new
+    books = empty_books(spark)
+    assert empty_table(spark, "ratings").count() == 0
+    add = spark.createDataFrame([form_change(1, "insert", None, title="Test Book", author="Test Author",
+                                             publishedDate="Test Date Published",
+                                             description="Test Description")], BOOK_CHANGES)
+    added = ops.insert(books, add)
+    row = added.first()
+    assert (row.title, row.author, row.published_date, row.description) == (
+        "Test Book", "Test Author", "Test Date Published", "Test Description")
+    first = write_new(added, f"{scratch}/v1")
+    edit = spark.createDataFrame([form_change(2, "patch", row.id, title="Updated Title")], BOOK_CHANGES)
+    edited = ops.patch(spark.read.parquet(first), edit)
+    assert [(r.id, r.title, r.author) for r in edited.collect()] == [(row.id, "Updated Title", "Test Author")]
+    second = write_new(edited, f"{scratch}/v2")
+    gone = spark.createDataFrame([form_change(3, "delete", row.id)], BOOK_CHANGES)
+    deleted = ops.delete(spark.read.parquet(second), gone)
+    assert ops.lookup(deleted, [row.id]).count() == 0
+    assert ops.delete(deleted, gone).count() == 0
+    # every earlier snapshot still reads as it was written
+    assert [r.title for r in spark.read.parquet(first).collect()] == ["Test Book"]
+    assert [r.title for r in spark.read.parquet(second).collect()] == ["Updated Title"]
