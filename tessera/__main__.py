@@ -3,6 +3,7 @@
     python -m tessera list
     python -m tessera show  <job> <tables-folder> [--rows N]
     python -m tessera write <job> <tables-folder> <output-folder>
+    python -m tessera text  <flight-job> <flights.parquet> <output-folder> [--single-file]
     python -m tessera export <flights.parquet> <output-folder> [--single-file]
     python -m tessera apply-changes <books> <book_changes> <book_votes> <store> [--steps N]
 
@@ -47,6 +48,11 @@ def main(argv: list[str] | None = None) -> int:
     w.add_argument("job")
     w.add_argument("root")
     w.add_argument("out")
+    t = sub.add_parser("text")
+    t.add_argument("job", choices=sorted(flights.TEXT_JOBS))
+    t.add_argument("input")
+    t.add_argument("out")
+    t.add_argument("--single-file", action="store_true")
     e = sub.add_parser("export")
     e.add_argument("input")
     e.add_argument("out")
@@ -67,6 +73,8 @@ def main(argv: list[str] | None = None) -> int:
         jobs[args.job](spark, args.root).show(args.rows, truncate=False)
     elif args.cmd == "write":
         jobs[args.job](spark, args.root).write.mode("errorifexists").parquet(args.out)
+    elif args.cmd == "text":
+        flights.run_text_job(spark, args.job, args.input, args.out, single_file=args.single_file)
     elif args.cmd == "export":
         flights.run_text_export(spark, args.input, args.out, single_file=args.single_file).show()
     elif args.cmd == "apply-changes":

@@ -68,7 +68,7 @@ def flights_route_components(spark, root):
 # ---------------------------------------------------------------------------
 # End-to-end batch jobs: Parquet path in, folder out.
 
-_TEXT_JOBS = {
+TEXT_JOBS = {
     "delay_preview": ops.delay_preview,
     "destinations": ops.destinations,
     "monthly_departures": ops.monthly_departures,
@@ -81,7 +81,7 @@ def run_text_job(spark: SparkSession, job: str, input_path: str, output_dir: str
                  single_file: bool = False, **params) -> DataFrame:
     """Read the feed from ``input_path``, run ``job`` and write its rows as text lines."""
     flights = read_parquet(spark, input_path, "flights")
-    result = _TEXT_JOBS[job](flights, **params)
+    result = TEXT_JOBS[job](flights, **params)
     return write_text(result, output_dir, single_file=single_file)
 
 

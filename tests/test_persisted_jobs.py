@@ -75,3 +75,25 @@ def test_ingest_validate_job(spark, sf001, scratch):
     quarantine = spark.read.parquet(f"{scratch}/fl/quarantine")
     total = read_table(spark, sf001, "flights").count()
     assert quarantine.count() > 0 and clean.count() + quarantine.count() < total
+
+
+def test_bank_validate_job_writes_problems_and_clean_tables(spark, sf001, scratch):
+    from decimal import Decimal as D
+    from tessera.plans.bank import BANK_TABLES, run_bank_tables_validate
+    from tessera.schemas import TABLES
+    root = f"{scratch}/bank"
+    for name in BANK_TABLES:
+        read_table(spark, sf001, name).write.parquet(f"{root}/{name}.parquet")
+    # made-up dirty rows added to the copy: a repeated account key and a dangling owner
+    spark.createDataFrame([(7000000, "SAV", D("1.00"), 1)], TABLES["bank_account"]) \
+        .write.mode("append").parquet(f"{root}/bank_account.parquet")
+    spark.createDataFrame([(999999999, 7000000)], TABLES["bank_owns"]) \
+        .write.mode("append").parquet(f"{root}/bank_owns.parquet")
+    problems = {tuple(r) for r in run_bank_tables_validate(spark, root, f"{scratch}/out").collect()}
+    assert ("bank_account", "7000000", "duplicate_key") in problems
+    assert ("bank_owns", "999999999:7000000", "missing_customer") in problems
+    clean_accounts = spark.read.parquet(f"{scratch}/out/bank_account")
+    assert clean_accounts.where(F.col("acc_number") == 7000000).count() == 0
+    assert clean_accounts.count() == read_table(spark, sf001, "bank_account").count() - 1
+    clean_owns = spark.read.parquet(f"{scratch}/out/bank_owns")
+    assert clean_owns.where(F.col("customer_id") == 999999999).count() == 0
