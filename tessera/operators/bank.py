@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import exact_mean, mean_from_parts, money_sum
@@ -384,6 +384,21 @@ def branch_summary(branch: DataFrame, employee: DataFrame, account: DataFrame) -
                     "total_balance"))
 
 
+def branch_ranking(branch: DataFrame, employee: DataFrame, account: DataFrame) -> DataFrame:
+    """Branches ranked by deposits (1 = largest; ties share a rank), with payroll per employee.
+
+    The ranking window runs over the per-branch summary, one row per branch,
+    so it never sees account or employee rows.
+    """
+    summary = branch_summary(branch, employee, account)
+    by_deposits = Window.orderBy(F.col("total_balance").desc_nulls_last())
+    return summary.select(
+        "branch_number", "branch_name", "n_accounts", "total_balance",
+        F.dense_rank().over(by_deposits).cast("bigint").alias("deposit_rank"),
+        F.when(F.col("n_employees") > 0,
+               F.col("total_salary").cast("double") / F.col("n_employees")).alias("payroll_per_employee"))
+
+
 def joint_accounts(owns: DataFrame, account: DataFrame) -> DataFrame:
     """Accounts with two or more distinct owners, with their owner count, type and branch."""
     counted = owns.groupBy("acc_number").agg(F.count_distinct("customer_id").alias("n_owners")) \

@@ -469,3 +469,16 @@ def unparseable_documents(documents: DataFrame) -> DataFrame:
 
 def ids_frame(values: Iterable[int], spark) -> DataFrame:
     return spark.createDataFrame([(v,) for v in values], "id long")
+
+
+def author_summary(books: DataFrame, votes: DataFrame) -> DataFrame:
+    """Per displayed author (missing authors grouped as ``Unknown``): books, rated books,
+    mean stored rating and the star votes their books received."""
+    tally = vote_tally(books, votes).select("id", "ratings_count")
+    return (books.select("id", display_author("author").alias("author"), "avg_rating")
+            .join(tally, "id", "left")
+            .groupBy("author").agg(
+                F.count(F.lit(1)).alias("n_books"),
+                F.count("avg_rating").alias("n_rated"),
+                F.avg("avg_rating").alias("mean_avg_rating"),
+                F.coalesce(F.sum("ratings_count"), F.lit(0)).cast("bigint").alias("n_votes")))

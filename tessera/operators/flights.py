@@ -123,3 +123,17 @@ def route_components(flights: DataFrame) -> DataFrame:
               .where(F.col("city").isNotNull()).distinct())
     return cities.join(groups.withColumnRenamed("node", "city"), "city", "left").select(
         "city", F.coalesce("component", "city").alias("component"))
+
+
+def carrier_delays(flights: DataFrame) -> DataFrame:
+    """Per carrier and month (years pooled): flights, cancellations, cancellation rate and mean delays.
+
+    Rows with a NULL cancelled flag count as flights but neither as cancelled
+    nor as flown; means use non-NULL delays only.
+    """
+    return flights.groupBy("carrier", "month").agg(
+        F.count(F.lit(1)).alias("n_flights"),
+        F.count_if(F.col("cancelled") == 1).alias("n_cancelled"),
+        (F.count_if(F.col("cancelled") == 1) / F.count(F.lit(1))).alias("cancel_rate"),
+        F.avg("depdelay").alias("avg_depdelay"),
+        F.avg("arrdelay").alias("avg_arrdelay"))

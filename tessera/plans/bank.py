@@ -207,3 +207,8 @@ def run_bank_tables_validate(spark, root: str, out: str) -> DataFrame:
         clean = keyed.where(not_null).join(bad, keyed["_key"] == bad["row_key"], "left_anti").drop("_key")
         clean.write.mode("errorifexists").parquet(f"{out}/{name}")
     return stored
+
+
+def bank_branch_ranking(spark, root):
+    b, e, a = _t(spark, root, "bank_branch", "bank_employee", "bank_account")
+    return ops.branch_ranking(b, e, a)

@@ -226,3 +226,7 @@ def run_books_validate(spark: SparkSession, books_path: str, out: str) -> DataFr
     """Write the fields that break the catalog's length limits to ``out/quarantine``."""
     write_new(ops.length_violations(read_parquet(spark, books_path, "books")), f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
+
+
+def catalog_author_summary(spark, root):
+    return ops.author_summary(_books(spark, root), _votes(spark, root))

@@ -108,3 +108,7 @@ def run_ingest_validate(spark: SparkSession, input_path: str, output_dir: str) -
     ops.invalid_rows(flights).write.mode("errorifexists").parquet(f"{output_dir}/quarantine")
     ops.clean_feed(flights).write.mode("errorifexists").parquet(f"{output_dir}/clean")
     return spark.read.parquet(f"{output_dir}/clean")
+
+
+def flights_carrier_delays(spark, root):
+    return ops.carrier_delays(_flights(spark, root))
