@@ -37,10 +37,13 @@ def stream_files(spark: SparkSession, schema, source: str, max_files: int | None
     return reader.parquet(source)
 
 
+COMPACT_EVERY = 50
+
+
 def _start(df: DataFrame, out: str, checkpoint: str, available_now: bool, mode: str = "update",
-           writer=None) -> StreamingQuery:
+           writer=None, keys=None) -> StreamingQuery:
     w = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-         .foreachBatch(writer or changelog_writer(out)))
+         .foreachBatch(writer or changelog_writer(out, keys, COMPACT_EVERY)))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
 
@@ -73,22 +76,23 @@ def latest_valid_votes(votes: DataFrame, books: DataFrame) -> DataFrame:
 
 def start_account_totals(spark, source, out, checkpoint, available_now=True, max_files=None):
     tx = stream_files(spark, BANK_TRANSACTIONS, source, max_files)
-    return _start(account_totals(tx), out, checkpoint, available_now)
+    return _start(account_totals(tx), out, checkpoint, available_now, keys=["acc_number"])
 
 
 def start_monthly_departures(spark, source, out, checkpoint, available_now=True, max_files=None):
     fl = stream_files(spark, FLIGHTS, source, max_files)
-    return _start(monthly_departures_counts(fl), out, checkpoint, available_now)
+    return _start(monthly_departures_counts(fl), out, checkpoint, available_now,
+                  keys=["origincityname", "month"])
 
 
 def start_avg_delay(spark, source, out, checkpoint, available_now=True, max_files=None):
     fl = stream_files(spark, FLIGHTS, source, max_files)
-    return _start(delay_sums(fl), out, checkpoint, available_now)
+    return _start(delay_sums(fl), out, checkpoint, available_now, keys=["origincityname"])
 
 
 def start_rate(spark, books: DataFrame, source, out, checkpoint, available_now=True, max_files=None):
     votes = stream_files(spark, BOOK_VOTES, source, max_files)
-    return _start(latest_valid_votes(votes, books), out, checkpoint, available_now)
+    return _start(latest_valid_votes(votes, books), out, checkpoint, available_now, keys=["id"])
 
 
 def read_account_totals(spark, out):

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _BATCH = re.compile(r"^b(\d{12})-[0-9a-f]+$")
+_COMPACT = re.compile(r"^c(\d{12})-[0-9a-f]+$")
 
 
 def committed_batches(spark: SparkSession, out: str) -> dict[int, str]:
@@ -40,25 +41,60 @@ def write_batch(batch: DataFrame, out: str, batch_id: int) -> None:
     batch.write.mode("errorifexists").parquet(f"{out}/b{batch_id:012d}-{uuid.uuid4().hex[:12]}")
 
 
-def read_batches(spark: SparkSession, out: str) -> DataFrame | None:
-    """All committed batches, with their ``batch_id``; None when there is none yet."""
-    paths = [p for _, p in sorted(committed_batches(spark, out).items())]
+def latest_compaction(spark: SparkSession, out: str) -> tuple[int, str] | None:
+    """(batch id, folder) of the newest committed compaction, if any."""
+    best = None
+    for name in list_folders(spark, out):
+        m = _COMPACT.match(name)
+        if m and path_exists(spark, f"{out}/{name}/_SUCCESS"):
+            if best is None or int(m.group(1)) > best[0]:
+                best = (int(m.group(1)), f"{out}/{name}")
+    return best
+
+
+def read_batches(spark: SparkSession, out: str, after: int | None = None) -> DataFrame | None:
+    """Committed batches with id > ``after`` (all if None), with their ``batch_id``."""
+    paths = [p for b, p in sorted(committed_batches(spark, out).items()) if after is None or b > after]
     if not paths:
         return None
     return spark.read.parquet(*paths).withColumn(
         "batch_id", F.regexp_extract(F.input_file_name(), r"/b([0-9]{12})-", 1).cast("bigint"))
 
 
-def changelog_writer(out: str):
-    """A ``foreachBatch`` function writing each micro-batch to its own folder."""
+def changelog_writer(out: str, keys: Sequence[str] | None = None, compact_every: int = 0):
+    """A ``foreachBatch`` function writing each micro-batch to its own folder.
+
+    With ``keys`` and ``compact_every``, every ``compact_every``-th batch also
+    folds the log into a compacted table, so reading the current table only
+    reads the last compaction and the batches after it.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out, batch_id)
+        if keys and compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact(batch.sparkSession, out, keys, batch_id)
     return write
 
 
-def read_current(spark: SparkSession, out: str, keys: Sequence[str]) -> DataFrame:
-    """Latest row per key over all stored batches."""
-    log = read_batches(spark, out)
+def compact(spark: SparkSession, out: str, keys: Sequence[str], through: int) -> None:
+    """Write the table as of batch ``through`` to a new compaction folder (never in place)."""
+    done = latest_compaction(spark, out)
+    if done is not None and done[0] >= through:
+        return
+    current = read_current(spark, out, keys, upto=through)
+    current.write.mode("errorifexists").parquet(f"{out}/c{through:012d}-{uuid.uuid4().hex[:12]}")
+
+
+def read_current(spark: SparkSession, out: str, keys: Sequence[str], upto: int | None = None) -> DataFrame:
+    """Latest row per key: the newest compaction plus every committed batch after it."""
+    base = latest_compaction(spark, out)
+    if base is not None and upto is not None and base[0] > upto:
+        base = None
+    log = read_batches(spark, out, after=base[0] if base else None)
+    if log is not None and upto is not None:
+        log = log.where(F.col("batch_id") <= upto)
+    if base is not None:
+        snap = spark.read.parquet(base[1]).withColumn("batch_id", F.lit(base[0]).cast("bigint"))
+        log = snap if log is None else snap.unionByName(log)
     if log is None:
         raise ValueError(f"no committed output under {out}")
     values = [c for c in log.columns if c not in keys and c != "batch_id"]

@@ -118,3 +118,17 @@ def test_changes_stream_every_snapshot_equals_batch_over_its_log(spark, sf001, s
         assert canon(spark.read.parquet(f"{path}/books").collect()) == canon(expected.collect())
     final = spark.read.parquet(jobs.current_snapshot(spark, out))
     assert canon(final.collect()) == canon(cat_ops.apply_requests(books, changes, votes).collect())
+
+
+def test_changelog_compaction_keeps_the_current_table(spark, scratch):
+    from tessera.streaming.sinks import changelog_writer, latest_compaction, read_current
+    out = f"{scratch}/log"
+    write = changelog_writer(out, ["k"], compact_every=2)
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 1)], [("b", 5)], [("a", 3)]]
+    for i, rows in enumerate(batches):
+        write(spark.createDataFrame(rows, "k string, v long"), i)
+    # a replayed batch changes nothing
+    write(spark.createDataFrame([("a", 99)], "k string, v long"), 4)
+    assert latest_compaction(spark, out)[0] == 4
+    assert sorted(tuple(r) for r in read_current(spark, out, ["k"]).collect()) == [("a", 3), ("b", 5), ("c", 1)]
+    assert sorted(tuple(r) for r in read_current(spark, out, ["k"], upto=1).collect()) == [("a", 2), ("b", 1)]
