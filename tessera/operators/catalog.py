@@ -13,8 +13,6 @@ and a join never multiplies rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -223,10 +221,14 @@ def high_water_value(*id_frames: DataFrame) -> int:
     return int(ids.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
 
 
+def _as_column(value) -> Column:
+    return value if isinstance(value, Column) else F.lit(value)
+
+
 def _mark(books: DataFrame, changes: DataFrame, high_water) -> Column:
     if high_water is None:
         return F.lit(high_water_value(books, changes))
-    return high_water if isinstance(high_water, Column) else F.lit(high_water)
+    return _as_column(high_water)
 
 
 def insert(books: DataFrame, changes: DataFrame, high_water: int | Column | None = None) -> DataFrame:
@@ -236,8 +238,7 @@ def insert(books: DataFrame, changes: DataFrame, high_water: int | Column | None
     ids are unique, repeatable and need no global sort.
     """
     ins = _requests(changes, "insert")
-    mark = high_water_mark(books, ins) if high_water is None else F.lit(high_water) \
-        if not isinstance(high_water, Column) else high_water
+    mark = high_water_mark(books, ins) if high_water is None else _as_column(high_water)
     new = ins.select((mark + F.col("seq")).alias("id"), *form_values())
     return books.select(*BOOK_COLUMNS).unionByName(book_rows(new))
 
@@ -265,7 +266,7 @@ def replace(books: DataFrame, changes: DataFrame) -> DataFrame:
 def upsert(books: DataFrame, changes: DataFrame, high_water: int | Column | None = None) -> DataFrame:
     """Replace or add books by id; an upsert without id adds a book under ``M + seq``."""
     ups = _requests(changes, "upsert")
-    mark = high_water_mark(books, ups) if high_water is None else F.lit(high_water)
+    mark = high_water_mark(books, ups) if high_water is None else _as_column(high_water)
     latest = _latest_form(ups)
     fresh = ups.where(F.col("id").isNull()).select((mark + F.col("seq")).alias("id"), *form_values())
     return (books.join(latest.select("id"), "id", "left_anti")
@@ -467,9 +468,6 @@ def unparseable_documents(documents: DataFrame) -> DataFrame:
     return parse_documents(documents).where(~F.col("_valid")).select("doc_key", "body", "exported_at")
 
 
-def ids_frame(values: Iterable[int], spark) -> DataFrame:
-    return spark.createDataFrame([(v,) for v in values], "id long")
-
 
 def author_summary(books: DataFrame, votes: DataFrame) -> DataFrame:
     """Per displayed author (missing authors grouped as ``Unknown``): books, rated books,
