@@ -284,3 +284,14 @@ def test_add_edit_delete_scenarios(spark, scratch):
     # every earlier snapshot still reads as it was written
     assert [r.title for r in spark.read.parquet(first).collect()] == ["Test Book"]
     assert [r.title for r in spark.read.parquet(second).collect()] == ["Updated Title"]
+
+
+def test_cursor_from_a_null_title_and_empty_search_texts(spark):
+    books = small_books(spark, [None, None, "b", "A"])
+    first = ops.page_after(books, limit=1).collect()
+    assert [(r.id, r.title) for r in first] == [(1, None)]
+    rest = ops.page_after(books, limit=10, after=(None, 1)).collect()
+    assert [r.id for r in rest] == [2, 4, 3]
+    assert [r.id for r in ops.page_after(books, limit=10, after=("a", 4)).collect()] == [3]
+    assert ops.search_published(books, None).count() == 4
+    assert ops.search_published(books, "").columns == ops.PAGE_COLUMNS
