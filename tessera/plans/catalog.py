@@ -16,7 +16,7 @@ from tessera.operators import catalog as ops
 from tessera.schemas import BOOK_COLUMNS
 from tessera.sources.snapshots import latest_committed, write_new
 from tessera.sources.tables import read_parquet, read_table
-from tessera.streaming.sinks import path_exists
+from tessera.sources.files import path_exists
 
 # Standing search texts used by the scheduled catalog reports.
 DEFAULT_TITLE_SEARCH = "ter"

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.schemas import BOOKS, TABLES
-from tessera.streaming.sinks import list_folders, path_exists
+from tessera.sources.files import list_folders, path_exists
 
 
 def write_new(df: DataFrame, path: str) -> str:

@@ -25,8 +25,8 @@ from tessera.operators.catalog import apply_requests, high_water_value
 from tessera.schemas import BOOK_CHANGES, BOOK_VOTES, BANK_TRANSACTIONS, FLIGHTS
 from tessera.session import work_dir, require_checkpoint_dir
 from tessera.sources.tables import read_table, table_path
-from tessera.streaming.sinks import (changelog_writer, list_folders, path_exists, read_batches,
-                                     read_current, write_batch)
+from tessera.sources.files import list_folders, path_exists
+from tessera.streaming.sinks import changelog_writer, read_batches, read_current, write_batch
 
 
 def stream_files(spark: SparkSession, schema, source: str, max_files: int | None = None) -> DataFrame:

@@ -39,7 +39,7 @@ def test_apply_changes_resumes_to_the_uninterrupted_result(spark, sf001, scratch
     assert canon(stepped.collect()) == expected
     again = jobs.run_apply_changes(spark, *args, f"{scratch}/four", steps=4)
     assert canon(again.collect()) == expected
-    from tessera.streaming.sinks import list_folders
+    from tessera.sources.files import list_folders
     steps = list_folders(spark, f"{scratch}/four/steps")
     assert len(steps) >= 3
     rejected = spark.read.parquet(*[f"{scratch}/four/steps/{s}/rejected" for s in steps]).count()
