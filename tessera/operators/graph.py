@@ -9,6 +9,7 @@ receives counts.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +23,15 @@ def _canonical(edges: DataFrame, a: str, b: str) -> DataFrame:
             .distinct())
 
 
+def _both_ways(e: DataFrame) -> DataFrame:
+    pairs = F.array(F.struct(F.col("u").alias("x"), F.col("v").alias("y")),
+                    F.struct(F.col("v").alias("x"), F.col("u").alias("y")))
+    return e.select(F.explode(pairs).alias("p")).select(F.col("p.x").alias("u"), F.col("p.y").alias("v"))
+
+
 def _large_star(e: DataFrame) -> DataFrame:
-    both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    low = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    both = _both_ways(e)
+    low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     # every larger neighbour of u is re-attached to the smallest node around u
     return (both.where(F.col("v") > F.col("u")).join(low, "u")
             .select(F.col("v").alias("u"), F.col("m").alias("v")))
@@ -34,9 +41,9 @@ def _small_star(e: DataFrame) -> DataFrame:
     down = e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
     low = down.groupBy("u").agg(F.min("v").alias("m"))
     # u and all its smaller neighbours are attached to the smallest of them
-    spokes = down.join(low, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
-    centre = low.select(F.col("u").alias("a"), F.col("m").alias("b"))
-    return spokes.unionByName(centre)
+    spokes = F.array(F.struct(F.col("v").alias("a"), F.col("m").alias("b")),
+                     F.struct(F.col("u").alias("a"), F.col("m").alias("b")))
+    return down.join(low, "u").select(F.explode(spokes).alias("s")).select("s.a", "s.b")
 
 
 def _is_star_forest(e: DataFrame) -> bool:
@@ -65,8 +72,10 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b",
     rounds = Materializer(edges.sparkSession, "components")
     e = rounds.save(_canonical(edges, a, b))
     for _ in range(max_rounds):
-        e = _large_star(e)
-        e = rounds.save(_canonical(_small_star(e), "a", "b"))
+        # the large-star edges feed two branches of the small star: keep them for this round
+        large = _large_star(e).persist(StorageLevel.MEMORY_AND_DISK)
+        e = rounds.save(_canonical(_small_star(large), "a", "b"))
+        large.unpersist()
         rounds.drop_before_last()
         if _is_star_forest(e):
             break
