@@ -5,6 +5,8 @@ import math
 from pyspark.sql import functions as F
 
 from tessera.operators import catalog as cat_ops
+from tessera.schemas import BOOK_CHANGES as BOOK_CHANGES_SCHEMA
+from tessera.schemas import BOOK_VOTES as BOOK_VOTES_SCHEMA
 from tessera.operators import flights as fl_ops
 from tessera.sources.tables import read_table
 from tessera.streaming import jobs
@@ -132,3 +134,34 @@ def test_changelog_compaction_keeps_the_current_table(spark, scratch):
     assert latest_compaction(spark, out)[0] == 4
     assert sorted(tuple(r) for r in read_current(spark, out, ["k"]).collect()) == [("a", 3), ("b", 5), ("c", 1)]
     assert sorted(tuple(r) for r in read_current(spark, out, ["k"], upto=1).collect()) == [("a", 2), ("b", 1)]
+
+
+def test_changes_stream_survives_a_failure_inside_a_batch(spark, sf001, scratch):
+    from tessera.streaming.sinks import write_batch
+    books = read_table(spark, sf001, "books")
+    changes = read_table(spark, sf001, "book_changes")
+    votes = read_table(spark, sf001, "book_votes")
+    books_path = f"{scratch}/books"
+    books.write.parquet(books_path)
+    csrc, vsrc, out, ckpt = f"{scratch}/c", f"{scratch}/v", f"{scratch}/out", f"{scratch}/ckpt"
+    arrive(changes, csrc, 3)
+    arrive(votes, vsrc, 3)
+
+    def failing(batch, batch_id):
+        # logs the batch, then stops before publishing a snapshot, as a crashed driver would
+        write_batch(batch, f"{out}/log", batch_id)
+        if batch_id == 1:
+            raise RuntimeError("stopped on purpose")
+        jobs.changes_publisher(spark, books_path, out)(batch, batch_id)
+
+    cs = jobs.stream_files(spark, BOOK_CHANGES_SCHEMA, csrc, 2)
+    vs = jobs.stream_files(spark, BOOK_VOTES_SCHEMA, vsrc, 2)
+    q = jobs._start(jobs.request_log_rows(cs, vs), out, ckpt, True, mode="append", writer=failing)
+    try:
+        q.awaitTermination()
+    except Exception:
+        pass
+    assert q.exception() is not None
+    jobs.start_changes(spark, books_path, csrc, vsrc, out, ckpt, max_files=2).awaitTermination()
+    final = spark.read.parquet(jobs.current_snapshot(spark, out))
+    assert canon(final.collect()) == canon(cat_ops.apply_requests(books, changes, votes).collect())
