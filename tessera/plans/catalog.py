@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import catalog as ops
 from tessera.schemas import BOOK_COLUMNS
+from tessera.sources.jdbc import books_from_jdbc, books_to_jdbc
 from tessera.sources.snapshots import latest_committed, write_new
 from tessera.sources.tables import read_parquet, read_table
 from tessera.sources.files import path_exists
@@ -230,3 +231,16 @@ def run_books_validate(spark: SparkSession, books_path: str, out: str) -> DataFr
 
 def catalog_author_summary(spark, root):
     return ops.author_summary(_books(spark, root), _votes(spark, root))
+
+
+def run_books_to_database(spark: SparkSession, books_path: str, url: str, table: str = "books",
+                          mode: str = "append", properties: dict | None = None) -> None:
+    """Bulk copy a books snapshot into a relational table, written from every partition."""
+    books_to_jdbc(read_parquet(spark, books_path, "books"), url, table, mode, properties)
+
+
+def run_books_from_database(spark: SparkSession, url: str, out: str, table: str = "books",
+                            num_partitions: int = 8, properties: dict | None = None) -> DataFrame:
+    """Bulk copy a relational books table into a new snapshot folder, read in parallel id ranges."""
+    write_new(books_from_jdbc(spark, url, table, num_partitions, properties), out)
+    return spark.read.parquet(out)

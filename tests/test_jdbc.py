@@ -24,3 +24,11 @@ def test_books_round_trip(spark, sf0001):
     back = books_from_jdbc(spark, url, "books", num_partitions=4, properties=DRIVER)
     assert back.rdd.getNumPartitions() == 4
     assert canon(back.collect()) == canon(books.collect())
+
+
+def test_sync_jobs_copy_both_ways(spark, sf0001, scratch):
+    from tessera.plans.catalog import run_books_from_database, run_books_to_database
+    url = f"jdbc:derby:memory:sync{uuid.uuid4().hex[:8]};create=true"
+    run_books_to_database(spark, f"{sf0001}/books.parquet", url, "books", mode="overwrite", properties=DRIVER)
+    back = run_books_from_database(spark, url, f"{scratch}/from-db", "books", 3, properties=DRIVER)
+    assert canon(back.collect()) == canon(read_table(spark, sf0001, "books").collect())
