@@ -434,17 +434,23 @@ def rejected_in_sequence(books: DataFrame, changes: DataFrame, high_water: Colum
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
-    """Parse JSON bodies with an explicit schema; ``_valid`` is false for non-objects and broken JSON."""
+    """Parse JSON bodies with an explicit schema; ``_valid`` is false for non-objects and broken JSON.
+
+    The parser runs in strict mode (no single quotes, no NaN or Infinity), and
+    the body must be one object: it starts with ``{`` and ends with ``}``, so
+    text trailing a complete object is rejected too.
+    """
     from pyspark.sql import types as T
     names = ["title", "author", "description", "publishedDate", "imageUrl", "createdBy",
              "createdById", "avg_rating"]
     schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names]
                           + [T.StructField("_corrupt", T.StringType(), True)])
-    parsed = F.from_json(F.col("body"), schema,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    is_object = F.regexp_like(F.col("body"), F.lit(r"^\s*\{"))
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
+               "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(F.col("body"), schema, options)
+    one_object = F.regexp_like(F.col("body"), F.lit(r"^\s*\{[\s\S]*\}\s*$"))
     return documents.withColumn("_doc", parsed).withColumn(
-        "_valid", is_object & F.col("_doc").isNotNull() & F.col("_doc._corrupt").isNull())
+        "_valid", one_object & F.col("_doc").isNotNull() & F.col("_doc._corrupt").isNull())
 
 
 NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"

@@ -295,3 +295,17 @@ def test_cursor_from_a_null_title_and_empty_search_texts(spark):
     assert [r.id for r in ops.page_after(books, limit=10, after=("a", 4)).collect()] == [3]
     assert ops.search_published(books, None).count() == 4
     assert ops.search_published(books, "").columns == ops.PAGE_COLUMNS
+
+
+def test_document_validity_is_strict_json(spark):
+    from tessera.schemas import BOOK_DOCUMENTS
+    # made-up export bodies: well-formed, lenient-parser traps and broken ones
+    bodies = {"ok": '{"title": "a"}', "padded": '  {"title": "b"}  ', "escaped": '{"title": "\\u00e9"}',
+              "single_quotes": "{'title': 'a'}", "nan": '{"avg_rating": NaN}',
+              "trailing": '{"title": "a"} trailing', "array": '[{"title": "a"}]', "empty": "",
+              "null": "null", "truncated": '{"title": "a"', "comma": '{"title": "a",}',
+              "leading_zero": '{"title": 01}', "bare_name": '{title: "a"}'}
+    df = spark.createDataFrame([(k, b, None) for k, b in bodies.items()], BOOK_DOCUMENTS)
+    valid = {r.id for r in ops.import_documents(df).collect()}
+    assert valid == {"ok", "padded", "escaped"}
+    assert {r.doc_key for r in ops.unparseable_documents(df).collect()} == set(bodies) - valid
