@@ -37,14 +37,17 @@ def _votes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_page(spark, root, limit=6, offset=0):
+    """One page of the book list in title order, with the next page's offset."""
     return ops.page(_books(spark, root), limit, offset)
 
 
 def catalog_page_after(spark, root, limit=10, after=None):
+    """The page of books after a (title, id) cursor."""
     return ops.page_after(_books(spark, root), limit, after)
 
 
 def catalog_page_index(spark, root, page_size=6):
+    """Where every list page starts, so deep pages can be fetched directly."""
     return ops.page_index(_books(spark, root), page_size)
 
 
@@ -56,66 +59,82 @@ def catalog_lookup(spark, root, ids=None):
 
 
 def catalog_search_title(spark, root, text=DEFAULT_TITLE_SEARCH, offset=0):
+    """Books whose title contains the text, ignoring case, in title order."""
     return ops.search_title(_books(spark, root), text, offset)
 
 
 def catalog_search_published(spark, root, text=DEFAULT_PUBLISHED_SEARCH, offset=0):
+    """Books whose publication-date text equals the text exactly, in title order."""
     return ops.search_published(_books(spark, root), text, offset)
 
 
 def catalog_rating_label(spark, root):
+    """Word label for each book's rating."""
     return ops.rating_labels(_books(spark, root))
 
 
 def catalog_display_author(spark, root):
+    """Author as displayed, with Unknown for missing authors."""
     return ops.author_display(_books(spark, root))
 
 
 def catalog_duplicate_titles(spark, root):
+    """Titles shared by several books once case and surrounding blanks are ignored."""
     return ops.duplicate_titles(_books(spark, root))
 
 
 def catalog_books_validate(spark, root):
+    """Book fields longer than the catalog's column limits."""
     return ops.length_violations(_books(spark, root))
 
 
 def catalog_vote_tally(spark, root):
+    """Star-vote counts and their mean per book."""
     return ops.vote_tally(_books(spark, root), _votes(spark, root))
 
 
 def ratings_peak_month(spark, root):
+    """The month in which each book received the most ratings."""
     return ops.peak_month(read_table(spark, root, "ratings"))
 
 
 def catalog_insert(spark, root):
+    """The books table with every insert request added under a generated id."""
     return ops.insert(_books(spark, root), _changes(spark, root))
 
 
 def catalog_patch(spark, root):
+    """The books table with only the submitted fields of each patch applied."""
     return ops.patch(_books(spark, root), _changes(spark, root))
 
 
 def catalog_replace(spark, root):
+    """The books table with existing books replaced by their latest version."""
     return ops.replace(_books(spark, root), _changes(spark, root))
 
 
 def catalog_upsert(spark, root):
+    """The books table with books replaced or created by id."""
     return ops.upsert(_books(spark, root), _changes(spark, root))
 
 
 def catalog_delete(spark, root):
+    """The books table without the deleted books."""
     return ops.delete(_books(spark, root), _changes(spark, root))
 
 
 def catalog_rate(spark, root):
+    """The books table with each rating set to its latest valid vote."""
     return ops.rate(_books(spark, root), _votes(spark, root))
 
 
 def catalog_apply_changes(spark, root):
+    """The books table after every request and vote, applied in seq order."""
     return ops.apply_requests(_books(spark, root), _changes(spark, root), _votes(spark, root))
 
 
 def catalog_document_import(spark, root):
+    """Typed book rows from a document-store export, keyed by the store's id."""
     return ops.import_documents(read_table(spark, root, "book_documents"))
 
 
@@ -230,6 +249,7 @@ def run_books_validate(spark: SparkSession, books_path: str, out: str) -> DataFr
 
 
 def catalog_author_summary(spark, root):
+    """Books, ratings and votes per displayed author."""
     return ops.author_summary(_books(spark, root), _votes(spark, root))
 
 

@@ -18,50 +18,62 @@ def _flights(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flights_delay_preview(spark, root, n=100):
+    """A sample of n departure delays, NULLs kept."""
     return ops.delay_preview(_flights(spark, root), n)
 
 
 def flights_destinations(spark, root, origin=ops.SEATTLE):
+    """Distinct destinations of flights leaving one origin."""
     return ops.destinations(_flights(spark, root), origin)
 
 
 def flights_monthly_departures(spark, root):
+    """Non-cancelled flights per origin and month, years pooled."""
     return ops.monthly_departures(_flights(spark, root))
 
 
 def flights_best_connected(spark, root):
+    """The origin with the most distinct destinations."""
     return ops.best_connected(_flights(spark, root))
 
 
 def flights_avg_delay(spark, root):
+    """Mean departure delay per origin over flights that report one."""
     return ops.avg_delay(_flights(spark, root))
 
 
 def flights_route_degree(spark, root):
+    """Distinct destinations served from every origin."""
     return ops.route_degree(_flights(spark, root))
 
 
 def flights_origin_summary(spark, root):
+    """Rows, departures, distinct destinations and mean delay per origin."""
     return ops.origin_summary(_flights(spark, root))
 
 
 def flights_destinations_approx(spark, root, rsd=0.01):
+    """Estimated distinct destinations per origin (HyperLogLog++)."""
     return ops.destinations_approx(_flights(spark, root), rsd)
 
 
 def flights_delay_quantiles(spark, root, accuracy=10000):
+    """Approximate median and 90th percentile of departure delay per origin."""
     return ops.delay_quantiles(_flights(spark, root), accuracy)
 
 
 def flights_ingest_validate(spark, root):
+    """The feed with invalid rows dropped and exact repeats removed."""
     return ops.clean_feed(_flights(spark, root))
 
 
 def flights_reachable_cities(spark, root, origin=ops.SEATTLE, max_hops=None):
+    """Cities reachable from an origin, with the fewest flights needed."""
     return ops.reachable_cities(_flights(spark, root), origin, max_hops)
 
 
 def flights_route_components(spark, root):
+    """Each city with the smallest city name of its route network."""
     return ops.route_components(_flights(spark, root))
 
 
@@ -92,6 +104,7 @@ def text_export(flights: DataFrame) -> DataFrame:
 
 
 def flights_text_export(spark, root):
+    """The best-connected-city result as tab-separated text lines."""
     return text_export(_flights(spark, root))
 
 
@@ -111,4 +124,5 @@ def run_ingest_validate(spark: SparkSession, input_path: str, output_dir: str) -
 
 
 def flights_carrier_delays(spark, root):
+    """Flights, cancellations and mean delays per carrier and month."""
     return ops.carrier_delays(_flights(spark, root))
