@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from tessera.operators import catalog as ops
 from tessera.schemas import BOOK_COLUMNS
+from tessera.sources.documents import read_json_lines_export
+from tessera.sources.files import path_exists
 from tessera.sources.jdbc import books_from_jdbc, books_to_jdbc
 from tessera.sources.snapshots import latest_committed, write_new
 from tessera.sources.tables import read_parquet, read_table
-from tessera.sources.files import path_exists
 
 # Standing search texts used by the scheduled catalog reports.
 DEFAULT_TITLE_SEARCH = "ter"
@@ -242,6 +243,16 @@ def run_document_import(spark: SparkSession, export_path: str, out: str) -> Data
     return spark.read.parquet(f"{out}/books")
 
 
+def run_json_lines_import(spark: SparkSession, export_path: str, out: str) -> DataFrame:
+    """Import a JSON-lines document export: typed books to ``out/books``, bad records to ``out/quarantine``."""
+    docs = read_json_lines_export(spark, export_path)
+    keyed = docs.where(docs["doc_key"].isNotNull())
+    write_new(ops.unparseable_documents(keyed).unionByName(docs.where(docs["doc_key"].isNull())),
+              f"{out}/quarantine")
+    write_new(ops.import_documents(keyed), f"{out}/books")
+    return spark.read.parquet(f"{out}/books")
+
+
 def run_books_validate(spark: SparkSession, books_path: str, out: str) -> DataFrame:
     """Write the fields that break the catalog's length limits to ``out/quarantine``."""
     write_new(ops.length_violations(read_parquet(spark, books_path, "books")), f"{out}/quarantine")

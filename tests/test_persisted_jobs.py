@@ -97,3 +97,20 @@ def test_bank_validate_job_writes_problems_and_clean_tables(spark, sf001, scratc
     assert clean_accounts.count() == read_table(spark, sf001, "bank_account").count() - 1
     clean_owns = spark.read.parquet(f"{scratch}/out/bank_owns")
     assert clean_owns.where(F.col("customer_id") == 999999999).count() == 0
+
+
+def test_json_lines_export_import(spark, scratch):
+    import os
+    folder = f"{scratch}/export"
+    os.makedirs(folder)
+    # made-up export lines: store ids in both forms, a broken record and one without a key
+    lines = ['{"_id": {"$oid": "64b0c0ffee0000000000aaaa"}, "title": "One", "avg_rating": "4.0"}',
+             '{"_id": "plain-key", "title": "Two", "author": null, "avg_rating": 3}',
+             '{"_id": "broken", "title": "Thr',
+             '{"title": "no key"}']
+    with open(f"{folder}/part-0.json", "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    books = jobs.run_json_lines_import(spark, folder, f"{scratch}/imported")
+    got = {r.id: (r.title, r.author, r.avg_rating) for r in books.collect()}
+    assert got == {"64b0c0ffee0000000000aaaa": ("One", None, 4.0), "plain-key": ("Two", None, 3.0)}
+    assert spark.read.parquet(f"{scratch}/imported/quarantine").count() == 2
