@@ -67,9 +67,16 @@ def delay_sums(flights: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_delays"), F.sum("depdelay").alias("sum_delay")))
 
 
-def latest_valid_votes(votes: DataFrame, books: DataFrame) -> DataFrame:
+def latest_valid_votes(votes: DataFrame) -> DataFrame:
+    """Latest valid vote per book id.
+
+    Unknown ids are filtered when the result is read, not in the stream:
+    adaptive execution is off in streaming, so a stream-static join could not
+    split a book that receives a large share of the votes, while this
+    aggregation merges each micro-batch map-side.
+    """
     valid = votes.select("seq", "id", vote_number("rating").alias("value")) \
-        .where(F.col("value").isNotNull()).join(books.select("id"), "id", "left_semi")
+        .where(F.col("value").isNotNull())
     return valid.groupBy("id").agg(F.max_by(F.struct("value", "seq"), "seq").alias("l")) \
         .select("id", F.col("l.value").alias("avg_rating"), F.col("l.seq").alias("seq"))
 
@@ -90,9 +97,9 @@ def start_avg_delay(spark, source, out, checkpoint, available_now=True, max_file
     return _start(delay_sums(fl), out, checkpoint, available_now, keys=["origincityname"])
 
 
-def start_rate(spark, books: DataFrame, source, out, checkpoint, available_now=True, max_files=None):
+def start_rate(spark, source, out, checkpoint, available_now=True, max_files=None):
     votes = stream_files(spark, BOOK_VOTES, source, max_files)
-    return _start(latest_valid_votes(votes, books), out, checkpoint, available_now, keys=["id"])
+    return _start(latest_valid_votes(votes), out, checkpoint, available_now, keys=["id"])
 
 
 def read_account_totals(spark, out):
@@ -108,8 +115,9 @@ def read_avg_delay(spark, out):
     return cur.select("origincityname", "n_delays", (F.col("sum_delay") / F.col("n_delays")).alias("avg_delay"))
 
 
-def read_rates(spark, out):
-    return read_current(spark, out, ["id"])
+def read_rates(spark, out, books: DataFrame):
+    """Current latest valid vote of every book in ``books`` that has one."""
+    return read_current(spark, out, ["id"]).join(books.select("id"), "id", "left_semi")
 
 
 # ---------------------------------------------------------------------------
@@ -234,9 +242,8 @@ def flights_avg_delay_stream(spark, root):
 
 def catalog_rate_stream(spark, root):
     base = work_dir(spark, "rate")
-    books = read_table(spark, root, "books")
-    _run(start_rate(spark, books, _glob(root, "book_votes"), f"{base}/out", f"{base}/ckpt"))
-    return read_rates(spark, f"{base}/out")
+    _run(start_rate(spark, _glob(root, "book_votes"), f"{base}/out", f"{base}/ckpt"))
+    return read_rates(spark, f"{base}/out", read_table(spark, root, "books"))
 
 
 def catalog_changes_stream(spark, root):

@@ -65,11 +65,11 @@ def test_rate_stream_late_votes_do_not_override(spark, sf001, scratch):
     late, early = votes.where(F.col("seq") % 2 == 0), votes.where(F.col("seq") % 2 == 1)
     src, out, ckpt = f"{scratch}/v", f"{scratch}/v_out", f"{scratch}/v_ckpt"
     arrive(early, src, 2)
-    jobs.start_rate(spark, books, src, out, ckpt).awaitTermination()
+    jobs.start_rate(spark, src, out, ckpt).awaitTermination()
     arrive(late, src, 2)
-    jobs.start_rate(spark, books, src, out, ckpt).awaitTermination()
+    jobs.start_rate(spark, src, out, ckpt).awaitTermination()
     expected = cat_ops.latest_votes(books, votes)
-    assert canon(jobs.read_rates(spark, out).collect()) == canon(expected.collect())
+    assert canon(jobs.read_rates(spark, out, books).collect()) == canon(expected.collect())
 
 
 def test_changes_stream_restart_equals_batch(spark, sf001, scratch):
