@@ -18,6 +18,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.columns import money_sum, vote_number
@@ -26,7 +27,7 @@ from tessera.schemas import BOOK_CHANGES, BOOK_VOTES, BANK_TRANSACTIONS, FLIGHTS
 from tessera.session import work_dir, require_checkpoint_dir
 from tessera.sources.tables import read_table, table_path
 from tessera.sources.files import list_folders, path_exists
-from tessera.streaming.sinks import changelog_writer, read_batches, read_current, write_batch
+from tessera.streaming.sinks import changelog_writer, committed_batches, read_current, write_batch
 
 
 def stream_files(spark: SparkSession, schema, source: str, max_files: int | None = None) -> DataFrame:
@@ -124,6 +125,10 @@ def read_rates(spark, out, books: DataFrame):
 # Catalog requests: ordered by seq although they arrive in any order
 
 
+LOG_SCHEMA = T.StructType([BOOK_CHANGES["seq"], BOOK_CHANGES["op"], BOOK_CHANGES["id"],
+                           BOOK_CHANGES["fields"], T.StructField("rating", T.StringType(), True)])
+
+
 def request_log_rows(changes: DataFrame, votes: DataFrame) -> DataFrame:
     """Changes and votes in one row shape, as stored in the request log."""
     fields_type = BOOK_CHANGES["fields"].dataType
@@ -156,36 +161,86 @@ def _request_targets(requests: DataFrame, mark: int) -> DataFrame:
     return requests.withColumn("_target", F.when(new_book, F.lit(mark) + F.col("seq")).otherwise(F.col("id")))
 
 
+LOG_BUCKETS = 64
+
+
+def _log_bucket() -> F.Column:
+    """Log partition of a request: a hash bucket of its book id; -1 for requests that create
+    a book under a generated id (their id depends on the high-water mark)."""
+    new_book = (F.col("op") == "insert") | ((F.col("op") == "upsert") & F.col("id").isNull())
+    return F.when(new_book | F.col("id").isNull(), F.lit(-1)).otherwise(
+        F.pmod(F.xxhash64("id"), F.lit(LOG_BUCKETS))).cast("int")
+
+
+def _log_rows(spark: SparkSession, log_dir: str, buckets: list[int] | None = None,
+              batch_ids: list[int] | None = None) -> DataFrame | None:
+    """Committed request-log rows, read only from the wanted bucket folders (all when None)."""
+    wanted = None if buckets is None else {f"bucket={b}" for b in buckets}
+    paths = []
+    for batch_id, root in sorted(committed_batches(spark, log_dir).items()):
+        if batch_ids is not None and batch_id not in batch_ids:
+            continue
+        paths += [f"{root}/{name}" for name in list_folders(spark, root)
+                  if name.startswith("bucket=") and (wanted is None or name in wanted)]
+    if not paths:
+        return None
+    return spark.read.schema(LOG_SCHEMA).parquet(*paths)
+
+
+def log_requests(batch: DataFrame, out: str, batch_id: int) -> None:
+    """Append one micro-batch of requests to the log under ``out``, bucketed by book id, once."""
+    write_batch(batch.withColumn("bucket", _log_bucket()), f"{out}/log", batch_id, partition_by="bucket")
+
+
 def changes_publisher(spark: SparkSession, books_path: str, out: str):
     """``foreachBatch`` function: log the batch's requests, then publish a new books snapshot.
 
-    A replayed batch is logged only if no earlier attempt committed, and is
-    not published twice.  Requests act per book, so while the id high-water
-    mark ``M`` is unchanged only the books touched by the batch are rebuilt
-    -- from the starting table and every logged request for those books, in
-    ``seq`` order, so late requests take their place in the sequence -- and
-    the rest of the previous snapshot is carried over.  A batch that raises
-    ``M`` renumbers every inserted book, so it rebuilds the whole table.
-    Every snapshot equals the batch job over the requests received so far,
-    and each one is a new folder: readers of older snapshots are undisturbed.
+    The request log is partitioned by a hash bucket of the book id.  A
+    replayed batch is logged only if no earlier attempt committed, and is not
+    published twice.  Requests act per book, so while the id high-water mark
+    ``M`` is unchanged only the books touched by the batch are rebuilt -- from
+    the starting table and the logged requests for those books (read from
+    their buckets only, plus the bucket of id-less creations), in ``seq``
+    order, so late requests take their place in the sequence -- and the rest
+    of the previous snapshot is carried over.  ``M`` itself is kept with each
+    snapshot and raised by the batch's largest id; a batch that raises it
+    renumbers every inserted book, so it rebuilds the whole table.  Every
+    snapshot equals the batch job over the requests received so far, and each
+    one is a new folder: readers of older snapshots are undisturbed.
     """
+    log_dir = f"{out}/log"
+
+    def split(log: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        if log is None:
+            log = spark.createDataFrame([], LOG_SCHEMA)
+        changes = log.where(F.col("op") != "vote").drop("rating")
+        votes = log.where(F.col("op") == "vote").select("seq", "id", "rating")
+        return changes, votes
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/log", batch_id)
+        log_requests(batch, out, batch_id)
         done = _committed_snapshots(spark, out)
         if any(p.rsplit("/", 1)[1].startswith(f"{batch_id:012d}-") for p in done):
             return
-        log = read_batches(spark, f"{out}/log").drop("batch_id")
         books = spark.read.parquet(books_path)
-        changes = log.where(F.col("op") != "vote").drop("rating")
-        votes = log.where(F.col("op") == "vote").select("seq", "id", "rating")
-        mark = high_water_value(books, changes)
-        folder = snapshot_folder(out, batch_id)
+        logged = _log_rows(spark, log_dir, batch_ids=[batch_id])
+        if logged is None:
+            logged = spark.createDataFrame([], LOG_SCHEMA)
         previous = done[-1] if done else None
-        same_mark = previous is not None and \
-            spark.read.parquet(f"{previous}/high_water").first()["m"] == mark
-        if same_mark:
-            touched = _request_targets(batch, mark).select(F.col("_target").alias("id")) \
+        if previous is not None:
+            before = spark.read.parquet(f"{previous}/high_water").first()["m"]
+            top = logged.where(F.col("op") != "vote").agg(F.max("id")).first()[0]
+            mark = max(before, top if top is not None else before)
+        else:
+            before = None
+            mark = high_water_value(books, split(_log_rows(spark, log_dir))[0])
+        folder = snapshot_folder(out, batch_id)
+        if previous is not None and mark == before:
+            touched = _request_targets(logged, mark).select(F.col("_target").alias("id")) \
                 .where(F.col("id").isNotNull()).distinct()
+            buckets = [r[0] for r in touched.select(
+                F.pmod(F.xxhash64("id"), F.lit(LOG_BUCKETS)).cast("int")).distinct().collect()]
+            changes, votes = split(_log_rows(spark, log_dir, buckets + [-1]))
             sub_changes = _request_targets(changes, mark).join(
                 touched.withColumnRenamed("id", "_target"), "_target", "left_semi").drop("_target")
             rebuilt = apply_requests(books.join(touched, "id", "left_semi"), sub_changes,
@@ -193,6 +248,7 @@ def changes_publisher(spark: SparkSession, books_path: str, out: str):
             new = spark.read.parquet(f"{previous}/books").join(touched, "id", "left_anti") \
                 .unionByName(rebuilt)
         else:
+            changes, votes = split(_log_rows(spark, log_dir))
             new = apply_requests(books, changes, votes, mark)
         spark.createDataFrame([(mark,)], "m long").write.parquet(f"{folder}/high_water")
         new.write.mode("errorifexists").parquet(f"{folder}/books")

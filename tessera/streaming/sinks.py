@@ -35,12 +35,15 @@ def committed_batches(spark: SparkSession, out: str) -> dict[int, str]:
     return found
 
 
-def write_batch(batch: DataFrame, out: str, batch_id: int) -> None:
+def write_batch(batch: DataFrame, out: str, batch_id: int, partition_by: str | None = None) -> None:
     """Write one micro-batch once; a replay of a committed batch writes nothing."""
     spark = batch.sparkSession
     if batch_id in committed_batches(spark, out):
         return
-    batch.write.mode("errorifexists").parquet(f"{out}/b{batch_id:012d}-{uuid.uuid4().hex[:12]}")
+    writer = batch.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(f"{out}/b{batch_id:012d}-{uuid.uuid4().hex[:12]}")
 
 
 def latest_compaction(spark: SparkSession, out: str) -> tuple[int, str] | None:

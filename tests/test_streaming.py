@@ -113,7 +113,7 @@ def test_changes_stream_every_snapshot_equals_batch_over_its_log(spark, sf001, s
     batches = committed_batches(spark, f"{out}/log")
     for path in snapshots:
         upto = int(path.rsplit("/", 1)[1].split("-")[0])
-        log = spark.read.parquet(*[p for b, p in batches.items() if b <= upto])
+        log = jobs._log_rows(spark, f"{out}/log", batch_ids=[b for b in batches if b <= upto])
         ch = log.where(F.col("op") != "vote").drop("rating")
         vt = log.where(F.col("op") == "vote").select("seq", "id", "rating")
         expected = cat_ops.apply_requests(books, ch, vt)
@@ -137,7 +137,6 @@ def test_changelog_compaction_keeps_the_current_table(spark, scratch):
 
 
 def test_changes_stream_survives_a_failure_inside_a_batch(spark, sf001, scratch):
-    from tessera.streaming.sinks import write_batch
     books = read_table(spark, sf001, "books")
     changes = read_table(spark, sf001, "book_changes")
     votes = read_table(spark, sf001, "book_votes")
@@ -149,7 +148,7 @@ def test_changes_stream_survives_a_failure_inside_a_batch(spark, sf001, scratch)
 
     def failing(batch, batch_id):
         # logs the batch, then stops before publishing a snapshot, as a crashed driver would
-        write_batch(batch, f"{out}/log", batch_id)
+        jobs.log_requests(batch, out, batch_id)
         if batch_id == 1:
             raise RuntimeError("stopped on purpose")
         jobs.changes_publisher(spark, books_path, out)(batch, batch_id)
