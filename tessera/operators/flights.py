@@ -84,16 +84,23 @@ def is_valid_row() -> F.Column:
 
 
 def exact_distinct(df: DataFrame) -> DataFrame:
-    """Rows with exact repeats removed, floating-point values returned bit for bit.
+    """Rows with exact repeats removed, floating-point values returned unchanged.
 
-    Spark's grouping folds -0.0 into 0.0; deduplicating on the text form of
-    the floating-point columns keeps each stored value unchanged.
+    Spark's grouping folds -0.0 into 0.0, and a grouping column is returned
+    in that folded form.  So each floating-point column is grouped through a
+    derived key plus a negative-zero flag, and the stored value itself rides
+    along as a non-key column.
     """
     floats = [f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")]
-    keys = [c for c in df.columns if c not in floats] + [f"_txt_{c}" for c in floats]
     keyed = df
+    keys = [c for c in df.columns if c not in floats]
     for c in floats:
-        keyed = keyed.withColumn(f"_txt_{c}", F.col(c).cast("string"))
+        # only zeros are formatted to tell -0.0 apart; other values never reach the cast
+        neg_zero = F.when(F.col(c) == 0, F.col(c).cast("string").startswith("-")).otherwise(F.lit(False))
+        # ``c + 0.0`` is not the column itself (it turns -0.0 into 0.0), so the
+        # optimizer cannot hand back the folded key in place of the stored value
+        keyed = keyed.withColumn(f"_key_{c}", F.col(c) + F.lit(0.0)).withColumn(f"_negzero_{c}", neg_zero)
+        keys += [f"_key_{c}", f"_negzero_{c}"]
     return keyed.dropDuplicates(keys).select(*df.columns)
 
 
