@@ -347,7 +347,8 @@ def customer_portfolio(customer: DataFrame, owns: DataFrame, account: DataFrame,
     """
     tx = transactions.groupBy("acc_number").agg(
         F.count(F.lit(1)).alias("n_tx"), F.sum("amount").alias("tx_sum"))
-    held = (owns.select("customer_id", "acc_number").distinct()
+    # (customer_id, acc_number) is the ownership key, so each pair is one account held once
+    held = (owns.select("customer_id", "acc_number")
             .join(account.select("acc_number", "branch_number", "balance"), "acc_number")
             .join(tx, "acc_number", "left"))
     per_customer = held.groupBy("customer_id").agg(
@@ -400,8 +401,12 @@ def branch_ranking(branch: DataFrame, employee: DataFrame, account: DataFrame) -
 
 
 def joint_accounts(owns: DataFrame, account: DataFrame) -> DataFrame:
-    """Accounts with two or more distinct owners, with their owner count, type and branch."""
-    counted = owns.groupBy("acc_number").agg(F.count_distinct("customer_id").alias("n_owners")) \
+    """Accounts with two or more distinct owners, with their owner count, type and branch.
+
+    (customer_id, acc_number) is the ownership key, so counting rows per account
+    counts distinct owners without a second aggregation stage.
+    """
+    counted = owns.groupBy("acc_number").agg(F.count(F.lit(1)).alias("n_owners")) \
         .where(F.col("n_owners") >= 2)
     return counted.join(account.select("acc_number", "acc_type", "branch_number"), "acc_number", "left") \
         .select("acc_number", "n_owners", "acc_type", "branch_number")
