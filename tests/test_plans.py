@@ -42,3 +42,27 @@ def test_monthly_departures_reads_three_columns(spark, sf0001):
 def test_aggregations_are_partial_before_the_shuffle(spark, sf0001):
     text = plan_text(flights.flights_avg_delay(spark, sf0001))
     assert text.count("HashAggregate") >= 2 and "partial_avg" in text
+
+
+# Jobs whose window has no partitioning: each runs over a bounded table (one page of
+# rows, one row per branch, one row per scan partition), never over the input rows.
+BOUNDED_GLOBAL_WINDOWS = {"catalog_page", "bank_branch_ranking", "catalog_page_index"}
+
+
+def window_partition_specs(df):
+    """For each window operator of the physical plan: whether it has partition keys."""
+    found, stack = [], [df._jdf.queryExecution().sparkPlan()]
+    while stack:
+        node = stack.pop()
+        if node.nodeName() == "Window":
+            found.append(not node.partitionSpec().isEmpty())
+        children = node.children()
+        stack += [children.apply(i) for i in range(children.size())]
+    return found
+
+
+@pytest.mark.parametrize("job", BATCH_JOBS, ids=lambda f: f.__name__)
+def test_unpartitioned_windows_only_over_bounded_tables(spark, sf0001, job):
+    partitioned = window_partition_specs(job(spark, sf0001))
+    if not all(partitioned):
+        assert job.__name__ in BOUNDED_GLOBAL_WINDOWS
