@@ -437,8 +437,9 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     """Parse JSON bodies with an explicit schema; ``_valid`` is false for non-objects and broken JSON.
 
     The parser runs in strict mode (no single quotes, no NaN or Infinity), and
-    the body must be one object: it starts with ``{`` and ends with ``}``, so
-    text trailing a complete object is rejected too.
+    the body must hold exactly one value, an object: wrapped in ``[`` ``]`` it
+    must read as a one-element JSON array, which rejects text trailing a
+    complete object and objects written back to back.
     """
     from pyspark.sql import types as T
     names = ["title", "author", "description", "publishedDate", "imageUrl", "createdBy",
@@ -448,9 +449,12 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
                "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     parsed = F.from_json(F.col("body"), schema, options)
-    one_object = F.regexp_like(F.col("body"), F.lit(r"^\s*\{[\s\S]*\}\s*$"))
+    one_value = F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1,
+                           F.lit(False))
+    one_object = one_value & F.regexp_like(F.col("body"), F.lit(r"^\s*\{"))
     return documents.withColumn("_doc", parsed).withColumn(
-        "_valid", one_object & F.col("_doc").isNotNull() & F.col("_doc._corrupt").isNull())
+        "_valid", F.coalesce(one_object & F.col("_doc").isNotNull() & F.col("_doc._corrupt").isNull(),
+                             F.lit(False)))
 
 
 NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"

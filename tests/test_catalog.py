@@ -304,8 +304,9 @@ def test_document_validity_is_strict_json(spark):
               "single_quotes": "{'title': 'a'}", "nan": '{"avg_rating": NaN}',
               "trailing": '{"title": "a"} trailing', "array": '[{"title": "a"}]', "empty": "",
               "null": "null", "truncated": '{"title": "a"', "comma": '{"title": "a",}',
-              "leading_zero": '{"title": 01}', "bare_name": '{title: "a"}'}
+              "leading_zero": '{"title": 01}', "bare_name": '{title: "a"}',
+              "two_objects": '{"title": "a"}{"title": "b"}', "nested": '{"title": "c", "tags": ["]", {"x": 1}]}'}
     df = spark.createDataFrame([(k, b, None) for k, b in bodies.items()], BOOK_DOCUMENTS)
     valid = {r.id for r in ops.import_documents(df).collect()}
-    assert valid == {"ok", "padded", "escaped"}
+    assert valid == {"ok", "padded", "escaped", "nested"}
     assert {r.doc_key for r in ops.unparseable_documents(df).collect()} == set(bodies) - valid
