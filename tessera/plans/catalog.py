@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tessera.operators import catalog as ops
 from tessera.schemas import BOOK_COLUMNS
 from tessera.sources.documents import read_json_lines_export
-from tessera.sources.files import path_exists
+from tessera.sources.files import list_folders, path_exists
 from tessera.sources.jdbc import books_from_jdbc, books_to_jdbc
 from tessera.sources.snapshots import latest_committed, write_new
 from tessera.sources.tables import read_parquet, read_table
@@ -176,7 +176,7 @@ def run_apply_changes(spark: SparkSession, books_path: str, changes_path: str, v
 
     Layout under ``store``::
 
-        high_water/            the id high-water mark M, fixed at the first run
+        high_water-<attempt>/  the id high-water mark M, fixed by the first committed run
         steps/<seq>/rejected   patches that met no book at their point of the sequence
         steps/<seq>/invalid_votes
         steps/<seq>/books      the books table after every request with seq <= <seq>
@@ -190,11 +190,12 @@ def run_apply_changes(spark: SparkSession, books_path: str, changes_path: str, v
     changes = read_parquet(spark, changes_path, "book_changes")
     votes = read_parquet(spark, votes_path, "book_votes")
 
-    if not path_exists(spark, f"{store}/high_water/_SUCCESS"):
+    mark = _stored_high_water(spark, store)
+    if mark is None:
         mark_df = start_books.select("id").unionByName(changes.select("id")).agg(
             F.coalesce(F.max("id"), F.lit(0)).cast("bigint").alias("m"))
-        write_new(mark_df, f"{store}/high_water")
-    mark = spark.read.parquet(f"{store}/high_water").first()["m"]
+        write_new(mark_df, f"{store}/high_water-{uuid.uuid4().hex[:12]}")
+        mark = _stored_high_water(spark, store)
 
     last = latest_committed(spark, f"{store}/steps", "books")
     books = spark.read.parquet(f"{last}/books") if last else start_books
@@ -217,6 +218,14 @@ def run_apply_changes(spark: SparkSession, books_path: str, changes_path: str, v
     return books
 
 
+def _stored_high_water(spark: SparkSession, store: str) -> int | None:
+    """The id high-water mark of the first committed attempt under ``store``, if any."""
+    for name in list_folders(spark, store):
+        if name.startswith("high_water-") and path_exists(spark, f"{store}/{name}/_SUCCESS"):
+            return spark.read.parquet(f"{store}/{name}").first()["m"]
+    return None
+
+
 def _write_step_side_tables(spark, folder, books, ch, vt, mark):
     for name, df in (("rejected", ops.rejected_in_sequence(books, ch, mark)),
                      ("invalid_votes", ops.invalid_votes(vt))):

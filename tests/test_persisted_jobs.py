@@ -114,3 +114,13 @@ def test_json_lines_export_import(spark, scratch):
     got = {r.id: (r.title, r.author, r.avg_rating) for r in books.collect()}
     assert got == {"64b0c0ffee0000000000aaaa": ("One", None, 4.0), "plain-key": ("Two", None, 3.0)}
     assert spark.read.parquet(f"{scratch}/imported/quarantine").count() == 2
+
+
+def test_apply_changes_ignores_an_uncommitted_high_water_attempt(spark, sf001, scratch):
+    import os
+    store = f"{scratch}/store"
+    # an attempt that stopped before committing: a folder without the _SUCCESS marker
+    os.makedirs(f"{store}/high_water-deadbeef0000")
+    args = (table_path(sf001, "books"), table_path(sf001, "book_changes"), table_path(sf001, "book_votes"))
+    got = jobs.run_apply_changes(spark, *args, store)
+    assert canon(got.collect()) == canon(jobs.catalog_apply_changes(spark, sf001).collect())
