@@ -42,11 +42,26 @@ COMPACT_EVERY = 50
 
 
 def _start(df: DataFrame, out: str, checkpoint: str, available_now: bool, mode: str = "update",
-           writer=None, keys=None) -> StreamingQuery:
+           writer=None, keys=None, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query; ``state_partitions`` sets its shuffle/state partition count.
+
+    A stream's state partitioning is fixed by ``spark.sql.shuffle.partitions``
+    as the query starts (and kept in its checkpoint afterwards), so the
+    setting is applied only around ``start()`` and the session's value is
+    restored at once.
+    """
     w = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
          .foreachBatch(writer or changelog_writer(out, keys, COMPACT_EVERY)))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
+    if state_partitions is None:
+        return w.start()
+    spark = df.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return w.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 # ---------------------------------------------------------------------------
@@ -82,25 +97,32 @@ def latest_valid_votes(votes: DataFrame) -> DataFrame:
         .select("id", F.col("l.value").alias("avg_rating"), F.col("l.seq").alias("seq"))
 
 
-def start_account_totals(spark, source, out, checkpoint, available_now=True, max_files=None):
+def start_account_totals(spark, source, out, checkpoint, available_now=True, max_files=None,
+                         state_partitions=None):
     tx = stream_files(spark, BANK_TRANSACTIONS, source, max_files)
-    return _start(account_totals(tx), out, checkpoint, available_now, keys=["acc_number"])
+    return _start(account_totals(tx), out, checkpoint, available_now, keys=["acc_number"],
+                  state_partitions=state_partitions)
 
 
-def start_monthly_departures(spark, source, out, checkpoint, available_now=True, max_files=None):
+def start_monthly_departures(spark, source, out, checkpoint, available_now=True, max_files=None,
+                             state_partitions=None):
     fl = stream_files(spark, FLIGHTS, source, max_files)
     return _start(monthly_departures_counts(fl), out, checkpoint, available_now,
-                  keys=["origincityname", "month"])
+                  keys=["origincityname", "month"], state_partitions=state_partitions)
 
 
-def start_avg_delay(spark, source, out, checkpoint, available_now=True, max_files=None):
+def start_avg_delay(spark, source, out, checkpoint, available_now=True, max_files=None,
+                    state_partitions=None):
     fl = stream_files(spark, FLIGHTS, source, max_files)
-    return _start(delay_sums(fl), out, checkpoint, available_now, keys=["origincityname"])
+    return _start(delay_sums(fl), out, checkpoint, available_now, keys=["origincityname"],
+                  state_partitions=state_partitions)
 
 
-def start_rate(spark, source, out, checkpoint, available_now=True, max_files=None):
+def start_rate(spark, source, out, checkpoint, available_now=True, max_files=None,
+               state_partitions=None):
     votes = stream_files(spark, BOOK_VOTES, source, max_files)
-    return _start(latest_valid_votes(votes), out, checkpoint, available_now, keys=["id"])
+    return _start(latest_valid_votes(votes), out, checkpoint, available_now, keys=["id"],
+                  state_partitions=state_partitions)
 
 
 def read_account_totals(spark, out):

@@ -164,3 +164,17 @@ def test_changes_stream_survives_a_failure_inside_a_batch(spark, sf001, scratch)
     jobs.start_changes(spark, books_path, csrc, vsrc, out, ckpt, max_files=2).awaitTermination()
     final = spark.read.parquet(jobs.current_snapshot(spark, out))
     assert canon(final.collect()) == canon(cat_ops.apply_requests(books, changes, votes).collect())
+
+
+def test_state_partitions_apply_to_the_stream_only(spark, sf001, scratch):
+    flights = read_table(spark, sf001, "flights")
+    src, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
+    arrive(flights, src, 2)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    jobs.start_monthly_departures(spark, src, out, ckpt, state_partitions=3).awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    import os
+    state = os.path.join(ckpt, "state", "0")
+    assert sorted(os.listdir(state))[:3] == ["0", "1", "2"] and "3" not in os.listdir(state)
+    got = jobs.read_monthly_departures(spark, out).collect()
+    assert canon(got) == canon(fl_ops.monthly_departures(flights).collect())
