@@ -294,6 +294,12 @@ def _glob(root: str, name: str) -> str:
     return table_path(root, name) + "*"
 
 
+def _one_pass_partitions(spark: SparkSession) -> int:
+    """State partitions for a one-pass run: the session's count, but no more than its cores."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(configured, spark.sparkContext.defaultParallelism))
+
+
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -302,25 +308,29 @@ def _run(query: StreamingQuery) -> None:
 
 def bank_account_totals_stream(spark, root):
     base = work_dir(spark, "account-totals")
-    _run(start_account_totals(spark, _glob(root, "bank_transactions"), f"{base}/out", f"{base}/ckpt"))
+    _run(start_account_totals(spark, _glob(root, "bank_transactions"), f"{base}/out", f"{base}/ckpt",
+                              state_partitions=_one_pass_partitions(spark)))
     return read_account_totals(spark, f"{base}/out")
 
 
 def flights_monthly_departures_stream(spark, root):
     base = work_dir(spark, "monthly-departures")
-    _run(start_monthly_departures(spark, _glob(root, "flights"), f"{base}/out", f"{base}/ckpt"))
+    _run(start_monthly_departures(spark, _glob(root, "flights"), f"{base}/out", f"{base}/ckpt",
+                                  state_partitions=_one_pass_partitions(spark)))
     return read_monthly_departures(spark, f"{base}/out")
 
 
 def flights_avg_delay_stream(spark, root):
     base = work_dir(spark, "avg-delay")
-    _run(start_avg_delay(spark, _glob(root, "flights"), f"{base}/out", f"{base}/ckpt"))
+    _run(start_avg_delay(spark, _glob(root, "flights"), f"{base}/out", f"{base}/ckpt",
+                         state_partitions=_one_pass_partitions(spark)))
     return read_avg_delay(spark, f"{base}/out")
 
 
 def catalog_rate_stream(spark, root):
     base = work_dir(spark, "rate")
-    _run(start_rate(spark, _glob(root, "book_votes"), f"{base}/out", f"{base}/ckpt"))
+    _run(start_rate(spark, _glob(root, "book_votes"), f"{base}/out", f"{base}/ckpt",
+                    state_partitions=_one_pass_partitions(spark)))
     return read_rates(spark, f"{base}/out", read_table(spark, root, "books"))
 
 
