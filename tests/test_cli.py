@@ -28,3 +28,12 @@ def test_text_job_writes_lines(sf0001, scratch):
             with open(os.path.join(target, name)) as fh:
                 lines += fh.read().splitlines()
     assert lines and all(len(line.split("\t")) == 3 for line in lines)
+
+
+def test_apply_changes_command_writes_a_resumable_store(sf0001, scratch):
+    store = f"{scratch}/store"
+    res = run("apply-changes", f"{sf0001}/books.parquet", f"{sf0001}/book_changes.parquet",
+              f"{sf0001}/book_votes.parquet", store, "--steps", "2")
+    assert res.returncode == 0, res.stderr[-2000:]
+    steps = [n for n in os.listdir(f"{store}/steps")]
+    assert steps and all(os.path.exists(f"{store}/steps/{n}/books/_SUCCESS") for n in steps)
