@@ -103,6 +103,13 @@ def judge_hosts(measured: DataFrame, max_host_rate: float = 0.5, host: str = "so
             .select(*others, (~F.col("base_failed") & F.col("_rejected").isNull()).alias("kept")))
 
 
+def keep_good(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that pass the base rules and whose host is not rejected."""
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), "text", "source")
+    measured = measure(rows).drop("text")
+    return judge_hosts(Materializer(docs.sparkSession, "good-documents").save(measured)).where("kept").select("_row.*")
+
+
 def host_quality(spark: SparkSession, root: str) -> DataFrame:
     """Measures and verdict of every document; its ``source`` is taken as the host."""
     docs = spark.read.parquet(f"{root}/documents.parquet")

@@ -238,6 +238,15 @@ def link_near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float
         "doc_id", "text_id", F.coalesce("first_id", "doc_id").alias("class_id"), "n_links")
 
 
+def keep_one_of_each(docs: DataFrame, **limits) -> DataFrame:
+    """``docs`` with one row of each near-duplicate class: the one with the smallest ``doc_id``."""
+    first = link_near_duplicates(docs, **limits).where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(
+        F.col("doc_id").alias("_first"), F.coalesce("text_id", F.lit(0)).alias("_first_text"))
+    keyed = docs.withColumn("_text_id", F.when(F.col("text").isNotNull(), F.xxhash64("text")).otherwise(0))
+    return (keyed.join(first, F.col("doc_id").eqNullSafe(F.col("_first")) & (F.col("_text_id") == F.col("_first_text")), "left_semi")
+            .dropDuplicates(["doc_id", "_text_id"]).drop("_text_id"))
+
+
 def _copy_free(columns: tuple[str, ...]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Leave out rows whose ``node`` came before in the same batch, so that copies cost nothing further on."""
 

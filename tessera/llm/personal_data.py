@@ -181,8 +181,9 @@ def replace_spans(text: Column, spans: Column) -> Column:
 
 def sanitise(docs: DataFrame, **thresholds) -> DataFrame:
     """``docs`` with personal data and disclosing words replaced in ``text``."""
-    protected = protect(docs, **thresholds)
-    return protected.withColumn("text", replace_spans(F.col("text"), F.concat("found", "terms"))).select(*docs.columns)
+    protected = protect(docs.select(F.struct(*docs.columns).alias("_row"), "text"), **thresholds)
+    clean = replace_spans(F.col("text"), F.concat("found", "terms"))
+    return protected.select(F.col("_row").withField("text", clean).alias("_row")).select("_row.*")
 
 
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
