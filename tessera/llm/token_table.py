@@ -82,11 +82,17 @@ class PieceEncoder(dict):
         return b"".join(map(self.__getitem__, PIECES.findall(text)))
 
 
+@lru_cache(maxsize=1)
+def piece_encoder(path: str) -> PieceEncoder:
+    """One encoder for all tasks of a Python worker, so that they share its remembered pieces."""
+    return PieceEncoder(path)
+
+
 def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     """``(doc_id, ids)`` of each row, in row order; a NULL text has only the end id."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = PieceEncoder(tokenizer_file), array("i", [end_id]).tobytes()
+        encoder, end = piece_encoder(tokenizer_file), array("i", [end_id]).tobytes()
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
