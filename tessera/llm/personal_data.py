@@ -4,8 +4,8 @@ E-mail addresses, IP addresses, payment cards and phone numbers are found by
 pattern.  Replacing them is not enough if a rare word beside an address occurs
 nowhere else: whoever knows the word knows the address.  So the corpus is asked
 how much each word near a protected value tells about it.  A word discloses the
-value if, among all different texts with the word, at least ``min_share`` hold
-the value next to it, and if there are at least ``min_texts`` such texts.  The
+value if, among all documents with the word, at least ``min_share`` hold the
+value next to it, and if these have at least ``min_texts`` different texts.  The
 share is the chance of the value given the word; as values are rare, it amounts
 to many bits of information.  Disclosing words are removed wherever they occur.
 
@@ -127,22 +127,23 @@ def disclosing_words(found: DataFrame, min_share: float = 0.5, min_texts: int =
     """Words that give personal data away, and the texts in which they occur.
 
     ``found`` has ``text`` and ``found``.  Returns ``(word)`` and
-    ``(text_hash, words)``.  Copies of a text count once.
+    ``(text_hash, words)``.  Copies of a text count once towards ``min_texts``.
     """
     save = Materializer(found.sparkSession, "disclosing-words").save
     text_hash = F.xxhash64("text").alias("text_hash")
-    spans = found.where(F.size("found") > 0).select("text", text_hash, F.explode("found").alias("span"))
-    pairs = spans.select(
-        "text_hash", F.xxhash64("span.kind", "span.value").alias("value"), F.explode(_near(F.col("text"), F.col("span"))).alias("word"))
-    together = (pairs.distinct().groupBy("word", "value").agg(F.count(F.lit(1)).alias("n"))
-                .where(F.col("n") >= min_texts).groupBy("word").agg(F.max("n").alias("together")))
-    candidates = save(together)
-    # every text of the corpus counts towards how common a candidate is
+    near = F.flatten(F.transform("found", lambda span: F.transform(
+        _near(F.col("text"), span),
+        lambda word: F.struct(F.xxhash64(span["kind"], span["value"]).alias("value"), word.alias("word")))))
+    pairs = found.where(F.size("found") > 0).select(text_hash, F.explode(F.array_distinct(near)).alias("pair"))
+    candidates = save(
+        pairs.groupBy("pair.word", "pair.value").agg(F.count_distinct("text_hash").alias("texts"), F.count(F.lit(1)).alias("docs"))
+        .where(F.col("texts") >= min_texts).groupBy("word").agg(F.max("docs").alias("together")))
+    # every document counts towards how common a word is; words are summed up before they meet the candidates
     words = found.select(text_hash, F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORDS), F.lit(0)))).alias("word"))
-    uses = save(words.join(_small(candidates.select("word")), "word").distinct())
-    common = uses.groupBy("word").agg(F.count(F.lit(1)).alias("texts"))
-    chosen = save(candidates.join(common, "word").where(F.col("together") >= min_share * F.col("texts")).select("word"))
-    in_texts = uses.join(_small(chosen), "word").groupBy("text_hash").agg(F.sort_array(F.collect_set("word")).alias("words"))
+    common = words.groupBy("word").agg(F.count(F.lit(1)).alias("docs"))
+    chosen = save(common.join(_small(candidates), "word").where(F.col("together") >= min_share * F.col("docs")).select("word"))
+    in_texts = (words.join(_small(chosen), "word").groupBy("text_hash")
+                .agg(F.sort_array(F.collect_set("word")).alias("words")))
     return chosen, save(in_texts)
 
 
