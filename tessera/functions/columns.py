@@ -96,7 +96,7 @@ def form_field_value(fields: str | Column, name: str) -> Column:
     return F.when(F.size(matches) > 0, F.element_at(matches, -1)["value"])
 
 
-VOTE_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
+VOTE_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
 
 
 def vote_number(rating: str | Column) -> Column:

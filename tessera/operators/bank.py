@@ -11,6 +11,7 @@ and sort with explicit tie-breakers so the rows kept are determined.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,12 +47,17 @@ def manager_pay_gap(employee: DataFrame, branch: DataFrame,
     return top_k(out, [F.col("salary_gap").asc_nulls_first(), F.col("sin")], limit)
 
 
+def _exact(factor) -> F.Column:
+    """A number as an exact decimal, so that ``1.15`` times 100 is 115 and not a little less."""
+    return F.lit(Decimal(str(factor)))
+
+
 def income_above_any(customer: DataFrame, last_name: str = "Butler", factor=2,
                      limit: int | None = 5) -> DataFrame:
     """Customers earning strictly more than ``factor`` times at least one peer's income."""
     peers = customer.where((F.col("last_name") == last_name) & F.col("income").isNotNull())
     # "> ANY" is "> smallest"; with no peers the minimum is NULL and nobody qualifies.
-    threshold = peers.agg(F.min(F.col("income") * F.lit(factor))).scalar()
+    threshold = peers.agg(F.min(F.col("income") * _exact(factor))).scalar()
     out = customer.where(F.col("income") > threshold).select("first_name", "last_name", "income")
     return top_k(out, [F.col("last_name").asc_nulls_first(), F.col("first_name").asc_nulls_first(),
                        F.col("income")], limit)
@@ -143,13 +149,14 @@ def high_earners_lookup(employee: DataFrame, branch: DataFrame, salary_over=7000
         F.col("manager_sin").alias("sin")).agg(
         F.count(F.lit(1)).alias("n_branches"), F.first("branch_name").alias("managed_name"))
     rich = employee.where(F.col("salary") > salary_over)
-    checked = F.when(
+    # the check is a filter, so it runs even if the result's columns are not read
+    single = F.when(
         F.col("n_branches") > 1,
         F.raise_error(F.concat(F.lit("employee "), F.col("sin").cast("string"),
-                               F.lit(" manages more than one branch"))).cast("string"),
-    ).otherwise(F.col("managed_name"))
-    out = rich.join(per_manager, "sin", "left").select(
-        "sin", "first_name", "last_name", "salary", checked.alias("branch_name"))
+                               F.lit(" manages more than one branch"))).cast("boolean"),
+    ).otherwise(F.lit(True))
+    out = rich.join(per_manager, "sin", "left").where(single).select(
+        "sin", "first_name", "last_name", "salary", F.col("managed_name").alias("branch_name"))
     return top_k(out, [F.col("branch_name").desc_nulls_last(), F.col("sin")], limit)
 
 
@@ -229,10 +236,11 @@ def customers_by_branch_count(customer: DataFrame, owns: DataFrame, account: Dat
                               limit: int | None = 5) -> DataFrame:
     """Customers with accounts at between ``min_branches`` and ``max_branches`` branches."""
     counts = _branch_count_per_customer(owns, account)
-    cond = F.col("n_branches") >= min_branches
+    held = F.coalesce("n_branches", F.lit(0))
+    cond = held >= min_branches
     if max_branches is not None:
-        cond = cond & (F.col("n_branches") <= max_branches)
-    out = customer.join(counts.where(cond).select("customer_id"), "customer_id", "left_semi") \
+        cond = cond & (held <= max_branches)
+    out = customer.join(counts, "customer_id", "left").where(cond) \
         .select("customer_id", "first_name", "last_name")
     return top_k(out, [F.col("last_name").asc_nulls_first(), F.col("first_name").asc_nulls_first(),
                        F.col("customer_id")], limit)
@@ -269,9 +277,9 @@ def avg_balance_by_surname(customer: DataFrame, owns: DataFrame, account: DataFr
     per_customer = (owns.join(matching.select("customer_id"), "customer_id", "left_semi")
                     .join(account.select("acc_number", "balance"), "acc_number")
                     .groupBy("customer_id")
-                    .agg(F.count(F.lit(1)).alias("n"), exact_mean("balance").alias("avg_balance"))
-                    .where(F.col("n") >= min_accounts))
-    out = matching.join(per_customer, "customer_id").select(
+                    .agg(F.count(F.lit(1)).alias("n"), exact_mean("balance").alias("avg_balance")))
+    many = F.coalesce("n", F.lit(0)) >= min_accounts
+    out = matching.join(per_customer, "customer_id", "left").where(many).select(
         "customer_id", "last_name", "first_name", "income", "avg_balance")
     return top_k(out, [F.col("customer_id")], limit)
 
@@ -282,11 +290,11 @@ def account_reconciliation(account: DataFrame, transactions: DataFrame, branch:
     """Transaction total of each busy account at the branch, and balance minus that total."""
     accs = account.join(_branches_named(branch, branch_name).select("branch_number"),
                         "branch_number", "left_semi").select("acc_number", "balance")
-    totals = (transactions.join(accs.select("acc_number"), "acc_number", "left_semi")
-              .groupBy("acc_number")
-              .agg(F.count(F.lit(1)).alias("n"), money_sum("amount").alias("tot_amount"))
-              .where(F.col("n") >= min_transactions))
-    out = accs.join(totals, "acc_number").select(
+    # summed per account before the join, so a busy account's transactions never meet in one task
+    totals = transactions.groupBy("acc_number").agg(
+        F.count(F.lit(1)).alias("n"), money_sum("amount").alias("tot_amount"))
+    busy = F.coalesce("n", F.lit(0)) >= min_transactions
+    out = accs.join(totals, "acc_number", "left").where(busy).select(
         "acc_number", "balance", "tot_amount",
         (F.col("balance") - F.col("tot_amount")).cast(TOTAL_MONEY).alias("cur_balance"))
     return top_k(out, [F.col("tot_amount").asc_nulls_first(), F.col("acc_number")], limit)
@@ -326,13 +334,25 @@ def outlier_transactions(account: DataFrame, transactions: DataFrame, factor=3,
     per_type = per_account.groupBy("acc_type").agg(F.sum("s").alias("ts"), F.sum("c").alias("tc"))
     qualifying = per_account.join(per_type, "acc_type").where(
         (F.col("c") > 0) & (F.col("tc") > 0)
-        & (F.col("s") * F.col("tc") >= F.lit(factor) * F.col("ts") * F.col("c"))
+        & (F.col("s") * F.col("tc") >= _exact(factor) * F.col("ts") * F.col("c"))
     ).select("acc_number", "acc_type")
     out = transactions.join(qualifying, "acc_number").select(
         "acc_type", "acc_number", "trans_number", "amount")
     return top_k(out, [F.col("acc_type"), F.col("acc_number"), F.col("trans_number")], limit)
 
 
+def dormant_accounts(account: DataFrame, transactions: DataFrame, owns: DataFrame,
+                     customer: DataFrame, branch: DataFrame) -> DataFrame:
+    """Accounts without any transaction, one row per owner (NULL if there is none), with their branch."""
+    used = transactions.select("acc_number").distinct()
+    return (account.join(used, "acc_number", "left_anti")
+            .join(owns, "acc_number", "left")
+            .join(customer.select("customer_id", "first_name", "last_name"), "customer_id", "left")
+            .join(branch.select("branch_number", "branch_name"), "branch_number", "left")
+            .select("acc_number", "customer_id", "first_name", "last_name", "acc_type", "balance",
+                    "branch_number", "branch_name"))
+
+
 # ---------------------------------------------------------------------------
 # Whole-bank summaries
 

@@ -128,7 +128,7 @@ def author_display(books: DataFrame) -> DataFrame:
 
 def duplicate_titles(books: DataFrame) -> DataFrame:
     """Titles shared by several books once case and surrounding white space are ignored."""
-    norm = F.lower(F.regexp_replace(F.col("title"), r"^\s+|\s+$", ""))
+    norm = F.lower(F.regexp_replace(F.col("title"), r"(?U)^\s+|\s+\z", ""))
     return (books.where(F.col("title").isNotNull()).withColumn("norm_title", norm)
             .groupBy("norm_title").agg(
                 F.count(F.lit(1)).alias("n_books"), F.min("id").alias("min_id"),
@@ -449,15 +449,17 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
                "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     parsed = F.from_json(F.col("body"), schema, options)
-    one_value = F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1,
-                           F.lit(False))
+    # wrapped in brackets a single value makes one element, and two with another one behind it; text
+    # after the value closes the brackets early and fails the second test
+    items = lambda end: F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit(end)))
+    one_value = F.coalesce((items("]") == 1) & (items(",0]") == 2), F.lit(False))
     one_object = one_value & F.regexp_like(F.col("body"), F.lit(r"^\s*\{"))
     return documents.withColumn("_doc", parsed).withColumn(
         "_valid", F.coalesce(one_object & F.col("_doc").isNotNull() & F.col("_doc._corrupt").isNull(),
                              F.lit(False)))
 
 
-NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def import_documents(documents: DataFrame) -> DataFrame:

@@ -50,6 +50,14 @@ def avg_delay(flights: DataFrame) -> DataFrame:
             .groupBy("origincityname").agg(F.avg("depdelay").alias("avg_delay")))
 
 
+def route_delays(flights: DataFrame, min_flights: int = 10) -> DataFrame:
+    """Mean departure delay of each origin and destination pair with enough flights that report one."""
+    return (flights.where(F.col("depdelay").isNotNull() & F.col("destcityname").isNotNull())
+            .groupBy("origincityname", "destcityname")
+            .agg(F.count(F.lit(1)).alias("n_flights"), F.avg("depdelay").alias("avg_delay"))
+            .where(F.col("n_flights") >= min_flights))
+
+
 def origin_summary(flights: DataFrame) -> DataFrame:
     """Rows, departures, distinct destinations (NULL counts once) and mean delay per origin."""
     return flights.groupBy("origincityname").agg(

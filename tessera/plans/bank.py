@@ -234,6 +234,12 @@ def run_bank_tables_validate(spark, root: str, out: str) -> DataFrame:
     return stored
 
 
+def bank_dormant_accounts(spark, root):
+    """Accounts with no transactions, with their owners and branch."""
+    return ops.dormant_accounts(*_t(spark, root, "bank_account", "bank_transactions", "bank_owns",
+                                    "bank_customer", "bank_branch"))
+
+
 def bank_branch_ranking(spark, root):
     """Branches ranked by deposits, with payroll per employee."""
     b, e, a = _t(spark, root, "bank_branch", "bank_employee", "bank_account")

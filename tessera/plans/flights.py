@@ -123,6 +123,11 @@ def run_ingest_validate(spark: SparkSession, input_path: str, output_dir: str) -
     return spark.read.parquet(f"{output_dir}/clean")
 
 
+def flights_route_delays(spark, root, min_flights=10):
+    """Mean departure delay per route, for routes with enough flights."""
+    return ops.route_delays(_flights(spark, root), min_flights)
+
+
 def flights_carrier_delays(spark, root):
     """Flights, cancellations and mean delays per carrier and month."""
     return ops.carrier_delays(_flights(spark, root))
