@@ -203,6 +203,7 @@ def run_apply_changes(spark: SparkSession, books_path: str, changes_path: str, v
 
     seqs = changes.select("seq").unionByName(votes.select("seq"))
     if applied is not None:
+        _check_resumable(spark, last, changes, seqs.where(F.col("seq") <= applied), mark)
         seqs = seqs.where(F.col("seq") > applied)
     bounds = _step_bounds(seqs, steps)
     for bound in bounds:
@@ -212,6 +213,8 @@ def run_apply_changes(spark: SparkSession, books_path: str, changes_path: str, v
         # a fresh folder per attempt: an attempt that stopped before committing is left alone
         folder = f"{store}/steps/{bound:020d}-{uuid.uuid4().hex[:12]}"
         _write_step_side_tables(spark, folder, books, ch, vt, mark)
+        known = changes.select("seq").unionByName(votes.select("seq")).where(F.col("seq") <= bound)
+        write_new(known.agg(F.count(F.lit(1)).alias("n")), f"{folder}/request_count")
         write_new(ops.apply_requests(books, ch, vt, mark).select(*BOOK_COLUMNS), f"{folder}/books")
         books = spark.read.parquet(f"{folder}/books")
         applied = bound
@@ -226,6 +229,18 @@ def _stored_high_water(spark: SparkSession, store: str) -> int | None:
     return None
 
 
+def _check_resumable(spark: SparkSession, last: str, changes: DataFrame, earlier: DataFrame, mark: int) -> None:
+    """Refuse requests that a resumed run would skip, and ids that generated ones could clash with."""
+    if path_exists(spark, f"{last}/request_count"):
+        applied, given = spark.read.parquet(f"{last}/request_count").first()["n"], earlier.count()
+        if applied != given:
+            raise ValueError(f"{applied} requests were applied up to the last step, but {given} are given; "
+                             "late requests need a new store")
+    top = changes.agg(F.max("id")).first()[0]
+    if top is not None and top > mark:
+        raise ValueError(f"book id {top} lies above {mark}, from where new ids are generated; use a new store")
+
+
 def _write_step_side_tables(spark, folder, books, ch, vt, mark):
     for name, df in (("rejected", ops.rejected_in_sequence(books, ch, mark)),
                      ("invalid_votes", ops.invalid_votes(vt))):

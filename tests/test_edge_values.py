@@ -6,6 +6,7 @@ import pytest
 
 from tessera.functions.columns import vote_number
 from tessera.operators import bank, catalog, flights
+from tessera.plans.catalog import run_apply_changes
 
 
 def rows(df):
@@ -75,3 +76,23 @@ def test_dormant_accounts(tables):
     t = tables
     found = bank.dormant_accounts(t["account"], t["transactions"], t["owns"], t["customer"], t["branch"])
     assert rows(found) == [(12, None, None, None, "SAV", Decimal("5.00"), 2, "London")]
+
+
+def test_a_reused_store_refuses_late_requests_and_high_ids(spark, sf0001, scratch):
+    changes = spark.read.parquet(f"{sf0001}/book_changes.parquet")
+    votes = f"{sf0001}/book_votes.parquet"
+    books = f"{sf0001}/books.parquet"
+    middle = changes.agg({"seq": "avg"}).first()[0]
+    early = changes.where(changes.seq <= middle)
+    early.write.parquet(f"{scratch}/early")
+    late = early.where(early.seq > early.agg({"seq": "min"}).first()[0])
+    late.write.parquet(f"{scratch}/without-first")
+    high = early.limit(1).selectExpr("cast(9000000000000000000 as bigint) as seq", "op", "9000000000000 as id", "fields", "submitted_at", "submitted_by")
+    early.unionByName(high).write.parquet(f"{scratch}/high")
+    run = lambda name: run_apply_changes(spark, books, f"{scratch}/{name}", votes, f"{scratch}/store")
+    run("without-first")
+    with pytest.raises(ValueError, match="late requests"):
+        run("early")
+    with pytest.raises(ValueError, match="book id"):
+        run_apply_changes(spark, books, f"{scratch}/early", votes, f"{scratch}/other")
+        run_apply_changes(spark, books, f"{scratch}/high", votes, f"{scratch}/other")
