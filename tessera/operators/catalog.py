@@ -158,12 +158,12 @@ def length_violations(books: DataFrame, limits: dict[str, int] = LENGTH_LIMITS)
 
 def vote_tally(books: DataFrame, votes: DataFrame) -> DataFrame:
     """Counts per star value and their mean for each book with counting votes."""
-    stars = votes.select("id", star_value("rating").alias("star")).where(F.col("star").isNotNull()) \
-        .join(books.select("id"), "id", "left_semi")
+    stars = votes.select("id", star_value("rating").alias("star")).where(F.col("star").isNotNull())
+    # counted before the join, so a much-voted book brings one row per task
     return stars.groupBy("id").agg(
         F.count(F.lit(1)).alias("ratings_count"),
         *[F.count_if(F.col("star") == i).alias(f"ratings_{i}") for i in range(1, 6)],
-        F.avg("star").alias("mean_rating"))
+        F.avg("star").alias("mean_rating")).join(books.select("id"), "id", "left_semi")
 
 
 def peak_month(ratings: DataFrame) -> DataFrame:
@@ -307,8 +307,7 @@ def rejected_patches(books: DataFrame, changes: DataFrame) -> DataFrame:
 
 def patch(books: DataFrame, changes: DataFrame) -> DataFrame:
     """Overwrite only the submitted fields; for each field the highest-seq patch wins."""
-    pat = _requests(changes, "patch").join(books.select("id"), "id", "left_semi")
-    return _apply_updates(books, _field_updates(pat))
+    return _apply_updates(books, _field_updates(_requests(changes, "patch")))
 
 
 def valid_votes(votes: DataFrame) -> DataFrame:
@@ -323,8 +322,8 @@ def invalid_votes(votes: DataFrame) -> DataFrame:
 
 def latest_votes(books: DataFrame, votes: DataFrame) -> DataFrame:
     """Per known book, the value and seq of its highest-seq valid vote."""
-    v = valid_votes(votes).join(books.select("id"), "id", "left_semi")
-    return v.groupBy("id").agg(F.max_by(F.struct("value", "seq"), "seq").alias("l")) \
+    latest = valid_votes(votes).groupBy("id").agg(F.max_by(F.struct("value", "seq"), "seq").alias("l"))
+    return latest.join(books.select("id"), "id", "left_semi") \
         .select("id", F.col("l.value").alias("avg_rating"), F.col("l.seq").alias("seq"))
 
 
