@@ -66,6 +66,11 @@ def display_author(author: str | Column, default: str = UNKNOWN_AUTHOR) -> Colum
     return F.coalesce(F.nullif(author, F.lit("")), F.lit(default))
 
 
+def trimmed_lower(text: str | Column) -> Column:
+    """Text in lower case without leading and trailing white space (Unicode white space included)."""
+    return F.lower(F.regexp_replace(col(text), r"(?U)^\s+|\s+\z", ""))
+
+
 def like_pattern_contains(text: str) -> str:
     """A LIKE pattern matching strings that contain ``text``.
 

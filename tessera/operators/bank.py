@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import exact_mean, mean_from_parts, money_sum
 from tessera.operators.relational import top_k
+from tessera.operators.scan import DEFAULT_CHUNK, running_sum
 from tessera.schemas import TOTAL_MONEY
 
 
@@ -300,6 +301,15 @@ def account_reconciliation(account: DataFrame, transactions: DataFrame, branch:
     return top_k(out, [F.col("tot_amount").asc_nulls_first(), F.col("acc_number")], limit)
 
 
+def account_statements(account: DataFrame, transactions: DataFrame, chunk_width: int = DEFAULT_CHUNK) -> DataFrame:
+    """Every transaction of the known accounts with the running total and what it leaves of the balance."""
+    summed = running_sum(transactions.select("acc_number", "trans_number", "amount"),
+                         "acc_number", "trans_number", "amount", "total", chunk_width)
+    return summed.join(account.select("acc_number", "balance"), "acc_number").select(
+        "acc_number", "trans_number", "amount", F.col("total").cast(TOTAL_MONEY).alias("tot_amount"),
+        (F.col("balance") - F.col("total")).cast(TOTAL_MONEY).alias("cur_balance"))
+
+
 def avg_transaction_by_type(account: DataFrame, transactions: DataFrame, branch: DataFrame,
                             min_accounts: int = 50, limit: int | None = 5) -> DataFrame:
     """Mean transaction per branch name and account type, for branches with many accounts."""

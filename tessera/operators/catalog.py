@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import (FORM_FIELDS, display_author, form_field_present,
                                        form_field_value, like_pattern_contains, rating_label,
-                                       star_value, vote_number)
+                                       star_value, trimmed_lower, vote_number)
 from tessera.operators.ordering import global_positions
 from tessera.operators.scan import last_value_before
 from tessera.schemas import BOOKS, BOOK_COLUMNS
@@ -128,8 +128,7 @@ def author_display(books: DataFrame) -> DataFrame:
 
 def duplicate_titles(books: DataFrame) -> DataFrame:
     """Titles shared by several books once case and surrounding white space are ignored."""
-    norm = F.lower(F.regexp_replace(F.col("title"), r"(?U)^\s+|\s+\z", ""))
-    return (books.where(F.col("title").isNotNull()).withColumn("norm_title", norm)
+    return (books.where(F.col("title").isNotNull()).withColumn("norm_title", trimmed_lower("title"))
             .groupBy("norm_title").agg(
                 F.count(F.lit(1)).alias("n_books"), F.min("id").alias("min_id"),
                 F.count_distinct("title").alias("n_spellings"))
@@ -285,15 +284,13 @@ def _field_updates(reqs: DataFrame) -> DataFrame:
     return reqs.groupBy("id").agg(*aggs)
 
 
-def _apply_updates(books: DataFrame, updates: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
+def _apply_updates(books: DataFrame, updates: DataFrame) -> DataFrame:
     joined = books.join(updates, "id", "left")
     cols = []
     for c in BOOK_COLUMNS:
         if c in FORM_COLUMNS:
             u = F.col(f"u_{c}")
             cols.append(F.when(u.isNotNull(), u["v"]).otherwise(F.col(c)).alias(c))
-        elif extra and c in extra:
-            cols.append(extra[c].alias(c))
         else:
             cols.append(F.col(c))
     return joined.select(*cols)
@@ -366,42 +363,37 @@ def apply_requests(books: DataFrame, changes: DataFrame, votes: DataFrame,
     exists.
 
     Instead of folding each book's requests one by one, the final state is
-    read off three per-book aggregates: the last delete ``D``, the last
-    create ``C`` and the last replace ``P``.  The book exists at the end when
-    it existed at the start and was never deleted, or ``C > D``.  Its record
-    was last reset at ``R = max(C, P)`` (a replace after ``C`` is always
-    effective, and one before it is overwritten), and only patches and votes
-    after ``R`` can still show.  All three passes are map-side-combinable
-    aggregations keyed by book id.
+    read off one aggregate per book, merged map-side: the last delete, the
+    last create, the last reset (create or replace) with its form, and for
+    each field the last patched value, and the last vote, with their ``seq``.
+    The book exists at the end when it existed at the start and was never
+    deleted, or was created after its last delete.  A patched value or a vote
+    shows only if it came after the last reset.
     """
     mark = _mark(books, changes, high_water)
-    events = request_events(changes, votes, mark)
-    start = books.select("id", F.lit(True).alias("in_books"))
-    per_id = events.groupBy("id").agg(
-        F.max(F.when(F.col("op") == "delete", F.col("seq"))).alias("d"),
-        F.max(F.when(F.col("op").isin(*CREATE_OPS), F.col("seq"))).alias("c"),
-        F.max(F.when(F.col("op") == "replace", F.col("seq"))).alias("p"))
-    state = per_id.join(start, "id", "full").select(
-        "id", "d", "c", "p", F.coalesce("in_books", F.lit(False)).alias("in_books"))
-    alive = (F.col("in_books") & F.col("d").isNull()) | (
-        F.col("c").isNotNull() & (F.col("d").isNull() | (F.col("c") > F.col("d"))))
-    final = state.where(alive).select("id", F.greatest("c", "p").alias("r"))
-
-    # records reset by the last create or replace
-    reset_forms = changes.select("seq", *form_values())
-    reset = final.where(F.col("r").isNotNull()).join(
-        reset_forms.withColumnRenamed("seq", "r"), "r").drop("r")
-    kept = books.join(final.where(F.col("r").isNull()).select("id"), "id", "left_semi")
-    base = kept.select(*BOOK_COLUMNS).unionByName(book_rows(reset))
-
-    # patches and votes after the last reset
-    later = events.where(F.col("op").isin("patch", "vote")).join(final, "id").where(
-        F.col("seq") > F.coalesce(F.col("r"), F.lit(NO_SEQ)))
-    patches = _field_updates(later.where(F.col("op") == "patch"))
-    votes_after = later.where(F.col("op") == "vote").groupBy("id").agg(
-        F.max_by("vote", "seq").alias("_vote"))
-    updates = patches.join(votes_after, "id", "full")
-    return _apply_updates(base, updates, {"avg_rating": F.coalesce("_vote", "avg_rating")})
+    seq, op = F.col("seq"), F.col("op")
+    latest = lambda value, counts: F.max_by(F.struct(value.alias("v"), "seq"), F.when(counts, seq))
+    last = request_events(changes, votes, mark).groupBy("id").agg(
+        F.max(F.when(op == "delete", seq)).alias("deleted"),
+        F.max(F.when(op.isin(*CREATE_OPS), seq)).alias("created"),
+        F.max_by(F.struct("seq", *form_values()), F.when(op.isin(*CREATE_OPS, "replace"), seq)).alias("reset"),
+        *[latest(form_field_value("fields", name), (op == "patch") & form_field_present("fields", name))
+          .alias(f"u_{col}") for name, col in FORM_FIELDS.items()],
+        latest(F.col("vote"), op == "vote").alias("u_avg_rating"))
+    stored = books.select("id", F.struct(*[c for c in BOOK_COLUMNS if c != "id"]).alias("book"))
+    never_deleted = F.col("book").isNotNull() & F.col("deleted").isNull()
+    alive = never_deleted | (F.col("created") > F.coalesce("deleted", F.lit(NO_SEQ)))
+
+    def final(c: str) -> Column:
+        reset_value = F.col(f"reset.{c}") if c in FORM_COLUMNS else F.lit(None)
+        value = F.when(F.col("reset").isNotNull(), reset_value).otherwise(F.col(f"book.{c}"))
+        if c in FORM_COLUMNS or c == "avg_rating":
+            later = F.col(f"u_{c}.seq") > F.coalesce("reset.seq", F.lit(NO_SEQ))
+            value = F.when(later, F.col(f"u_{c}.v")).otherwise(value)
+        return value.alias(c)
+
+    return stored.join(last, "id", "full").where(alive).select(
+        *["id" if c == "id" else final(c) for c in BOOK_COLUMNS])
 
 
 def rejected_in_sequence(books: DataFrame, changes: DataFrame, high_water: Column | int | None = None,

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.graph import connected_components, reachable
+from tessera.operators.graph import connected_components, reachable, visit_shares
 
 SEATTLE = "Seattle, WA"
 
@@ -140,6 +140,12 @@ def route_components(flights: DataFrame) -> DataFrame:
         "city", F.coalesce("component", "city").alias("component"))
 
 
+def city_importance(flights: DataFrame, follow: float = 0.85) -> DataFrame:
+    """Share of a random traveller's stops made in each city, following flights with probability ``follow``."""
+    shares = visit_shares(flights, "origincityname", "destcityname", follow)
+    return shares.select(F.col("node").alias("city"), F.col("share").alias("importance"))
+
+
 def carrier_delays(flights: DataFrame) -> DataFrame:
     """Per carrier and month (years pooled): flights, cancellations, cancellation rate and mean delays.
 

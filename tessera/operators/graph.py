@@ -115,3 +115,44 @@ def reachable(edges: DataFrame, origin, src: str = "src", dst: str = "dst",
         frontier = step
         tables.drop_before_last(keep=2)
     return seen.where(F.col("hops") > 0)
+
+
+def visit_shares(edges: DataFrame, src: str = "src", dst: str = "dst", follow: float = 0.85,
+                 tolerance: float = 1e-4, max_rounds: int = 500) -> DataFrame:
+    """Long-run share of a random traveller's stops at each node: ``(node, share)``.
+
+    With probability ``follow`` the traveller takes an edge drawn evenly from
+    the rows leaving the node, else moves to any node at random, as always from
+    a node without edges.  Every share is within ``tolerance`` of its value: the
+    rounds stop once the change, added up over all nodes and all rounds to come,
+    is below that part of the smallest possible share.
+    """
+    spark = edges.sparkSession
+    counted = edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull()).groupBy(
+        F.col(src).alias("node"), F.col(dst).alias("next")).agg(F.count(F.lit(1)).alias("n"))
+    tables = Materializer(spark, "visit-edges")
+    pairs = tables.save(counted)
+    leaving = pairs.groupBy("node").agg(F.sum("n").alias("total"))
+    steps = tables.save(pairs.join(leaving, "node").select("node", "next", (F.col("n") / F.col("total")).alias("part")))
+    nodes = tables.save(pairs.select("node").unionByName(pairs.select(F.col("next").alias("node"))).distinct())
+    n_nodes = nodes.count()
+    if n_nodes == 0:
+        return nodes.withColumn("share", F.lit(0.0))
+
+    enough = tolerance * (1 - follow) / n_nodes * (1 - follow) / follow if follow else float("inf")
+    rounds = Materializer(spark, "visit-shares")
+    shares = nodes.withColumn("share", F.lit(1.0 / n_nodes))
+    for _ in range(max_rounds):
+        arriving = steps.join(shares, "node").groupBy(F.col("next").alias("node")).agg(
+            (F.sum(F.col("share") * F.col("part")) * follow).alias("arriving"))
+        stored = rounds.save(shares.withColumnRenamed("share", "before").join(arriving, "node", "left")
+                             .select("node", "before", F.coalesce("arriving", F.lit(0.0)).alias("arriving")))
+        # whoever takes no edge is spread evenly over all nodes
+        spread = (1 - stored.agg(F.sum("arriving")).first()[0]) / n_nodes
+        share = F.col("arriving") + spread
+        change = stored.agg(F.sum(F.abs(share - F.col("before")))).first()[0]
+        shares = stored.select("node", share.alias("share"))
+        rounds.drop_before_last()
+        if change <= enough:
+            return shares
+    raise RuntimeError("visit shares did not converge")

@@ -15,19 +15,46 @@ from pyspark.sql import functions as F
 DEFAULT_CHUNK = 1 << 20
 
 
-def last_value_before(df: DataFrame, key: str, order: str, value: str, out: str,
-                      chunk_width: int = DEFAULT_CHUNK) -> DataFrame:
-    """Add ``out``: the last non-NULL ``value`` among earlier rows (smaller ``order``) of the same key.
+def _chunked(df: DataFrame, order: str, chunk_width: int) -> DataFrame:
+    return df.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk_width)))
+
+
+def last_values_before(df: DataFrame, key: str, order: str, values: dict[str, str],
+                       chunk_width: int = DEFAULT_CHUNK) -> DataFrame:
+    """For each ``value: out`` pair add ``out``: the last non-NULL ``value`` among earlier rows
+    (smaller ``order``) of the same key.
 
     ``order`` must be an integer column that is unique within a key.
     """
-    chunked = df.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk_width)))
+    chunked = _chunked(df, order, chunk_width)
     local_w = Window.partitionBy(key, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    local = chunked.withColumn("_local", F.last(value, ignorenulls=True).over(local_w))
+    carry_w = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    local = chunked.select("*", *[F.last(v, ignorenulls=True).over(local_w).alias(f"_local_{v}") for v in values])
     summary = chunked.groupBy(key, "_chunk").agg(
-        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(order))).alias("_last"))
+        *[F.max_by(F.col(v), F.when(F.col(v).isNotNull(), F.col(order))).alias(f"_last_{v}") for v in values])
+    carry = summary.select(
+        key, "_chunk", *[F.last(f"_last_{v}", ignorenulls=True).over(carry_w).alias(f"_carry_{v}") for v in values])
+    return local.join(carry, [key, "_chunk"], "left").select(
+        *df.columns, *[F.coalesce(f"_local_{v}", f"_carry_{v}").alias(out) for v, out in values.items()])
+
+
+def last_value_before(df: DataFrame, key: str, order: str, value: str, out: str,
+                      chunk_width: int = DEFAULT_CHUNK) -> DataFrame:
+    """:func:`last_values_before` for a single column."""
+    return last_values_before(df, key, order, {value: out}, chunk_width)
+
+
+def running_sum(df: DataFrame, key: str, order: str, value: str, out: str,
+                chunk_width: int = DEFAULT_CHUNK) -> DataFrame:
+    """Add ``out``: the sum of the key's non-NULL ``value`` up to and including the row, NULL before the first.
+
+    ``order`` must be an integer column that is unique within a key.
+    """
+    chunked = _chunked(df, order, chunk_width)
+    local_w = Window.partitionBy(key, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     carry_w = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(key, "_chunk", F.last("_last", ignorenulls=True).over(carry_w).alias("_carry"))
-    return (local.join(carry, [key, "_chunk"], "left")
-            .withColumn(out, F.coalesce("_local", "_carry"))
-            .drop("_chunk", "_local", "_carry"))
+    local = chunked.withColumn("_local", F.sum(value).over(local_w))
+    carry = chunked.groupBy(key, "_chunk").agg(F.sum(value).alias("_sum")).select(
+        key, "_chunk", F.sum("_sum").over(carry_w).alias("_carry"))
+    total = F.coalesce(F.col("_local") + F.col("_carry"), "_local", "_carry")
+    return local.join(carry, [key, "_chunk"], "left").select(*df.columns, total.alias(out))

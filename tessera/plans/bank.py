@@ -244,3 +244,8 @@ def bank_branch_ranking(spark, root):
     """Branches ranked by deposits, with payroll per employee."""
     b, e, a = _t(spark, root, "bank_branch", "bank_employee", "bank_account")
     return ops.branch_ranking(b, e, a)
+
+
+def bank_account_statements(spark, root):
+    """Each account's transactions with the running total and the balance after it."""
+    return ops.account_statements(*_t(spark, root, "bank_account", "bank_transactions"))

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import catalog as ops
+from tessera.operators import catalog_reports as reports
+from tessera.operators.catalog_versions import version_history
 from tessera.schemas import BOOK_COLUMNS
 from tessera.sources.documents import read_json_lines_export
 from tessera.sources.files import list_folders, path_exists
@@ -134,6 +136,26 @@ def catalog_apply_changes(spark, root):
     return ops.apply_requests(_books(spark, root), _changes(spark, root), _votes(spark, root))
 
 
+def catalog_version_history(spark, root):
+    """Every version of every book, with the requests that began and ended it."""
+    return version_history(_books(spark, root), _changes(spark, root), _votes(spark, root))
+
+
+def catalog_merge_duplicates(spark, root):
+    """The books table with entries of the same title and author merged."""
+    return reports.merge_duplicates(_books(spark, root))
+
+
+def catalog_search_index(spark, root):
+    """Weighted words of every book, for ranked full-text search."""
+    return reports.search_index(_books(spark, root))
+
+
+def catalog_weekly_chart(spark, root, top=10):
+    """The most voted books of every week."""
+    return reports.weekly_chart(_books(spark, root), _votes(spark, root), top)
+
+
 def catalog_document_import(spark, root):
     """Typed book rows from a document-store export, keyed by the store's id."""
     return ops.import_documents(read_table(spark, root, "book_documents"))
@@ -170,6 +192,14 @@ def run_change(spark: SparkSession, op: str, books_path: str, requests_path: str
     return spark.read.parquet(f"{out}/books")
 
 
+def run_merge_duplicates(spark: SparkSession, books_path: str, out: str) -> DataFrame:
+    """Write the merged books to ``out/books`` and each removed id with the kept one to ``out/merged_ids``."""
+    books = read_parquet(spark, books_path, "books")
+    write_new(reports.merged_ids(books), f"{out}/merged_ids")
+    write_new(reports.merge_duplicates(books), f"{out}/books")
+    return spark.read.parquet(f"{out}/books")
+
+
 def run_apply_changes(spark: SparkSession, books_path: str, changes_path: str, votes_path: str,
                       store: str, steps: int = 1) -> DataFrame:
     """Apply all requests and votes in ``seq`` order, resumably, and return the final books table.

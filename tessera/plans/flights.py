@@ -7,7 +7,9 @@ Parquet path and an output folder, and write their result there.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tessera.operators import arrival_model
 from tessera.operators import flights as ops
 from tessera.sources.tables import read_parquet, read_table
 from tessera.sources.text import write_text
@@ -131,3 +133,32 @@ def flights_route_delays(spark, root, min_flights=10):
 def flights_carrier_delays(spark, root):
     """Flights, cancellations and mean delays per carrier and month."""
     return ops.carrier_delays(_flights(spark, root))
+
+
+def flights_city_importance(spark, root, follow=0.85):
+    """Cities by how much of the traffic through the whole network passes them."""
+    return ops.city_importance(_flights(spark, root), follow)
+
+
+def flights_arrival_delay_model(spark, root, split_date=arrival_model.SPLIT_DATE):
+    """Arrival delays of later flights, predicted with a model of the earlier ones."""
+    flights = _flights(spark, root)
+    model = arrival_model.learn(flights.where(F.col("fl_date") < F.lit(split_date)))
+    return arrival_model.predict(model, flights.where(F.col("fl_date") >= F.lit(split_date)))
+
+
+def run_arrival_delay_model(spark: SparkSession, input_path: str, output_dir: str,
+                            split_date=arrival_model.SPLIT_DATE) -> DataFrame:
+    """Save the model to ``output_dir/model``, later flights' predictions and the errors beside it.
+
+    The saved model scores new flights with ``PipelineModel.load`` and
+    :func:`tessera.operators.arrival_model.predict`.  Returns the errors.
+    """
+    flights = read_parquet(spark, input_path, "flights")
+    past, later = (flights.where(c) for c in (F.col("fl_date") < F.lit(split_date), F.col("fl_date") >= F.lit(split_date)))
+    model = arrival_model.learn(past)
+    model.save(f"{output_dir}/model")
+    arrival_model.predict(model, later).write.mode("errorifexists").parquet(f"{output_dir}/predictions")
+    arrival_model.errors(past, spark.read.parquet(f"{output_dir}/predictions")).write.mode("errorifexists").parquet(
+        f"{output_dir}/errors")
+    return spark.read.parquet(f"{output_dir}/errors")
