@@ -6,9 +6,13 @@
     python -m tessera text  <flight-job> <flights.parquet> <output-folder> [--single-file]
     python -m tessera export <flights.parquet> <output-folder> [--single-file]
     python -m tessera apply-changes <books> <book_changes> <book_votes> <store> [--steps N]
+    python -m tessera change <operation> <books> <requests> <output-folder>
+    python -m tessera run   <persisted-job> <input> <output-folder>
 
 ``show`` prints the first rows, ``write`` saves the whole result as Parquet
-into a new folder.  On a cluster, submit the same module with spark-submit;
+into a new folder.  ``change`` applies one kind of request to the books table,
+and ``run`` runs a job that saves several tables (a clean one and a quarantine,
+say).  On a cluster, submit the same module with spark-submit;
 the session's own settings (master, ``spark.checkpoint.dir``) are used.
 """
 
@@ -26,6 +30,17 @@ from tessera.streaming import jobs as streams
 JOB_MODULES = (bank, flights, catalog, streams)
 PREFIXES = ("bank_", "flights_", "catalog_", "ratings_")
 
+# Jobs that save their results themselves: (spark, input, output folder).
+PERSISTED_JOBS = {
+    "merge-duplicates": catalog.run_merge_duplicates,
+    "document-import": catalog.run_document_import,
+    "json-lines-import": catalog.run_json_lines_import,
+    "books-validate": catalog.run_books_validate,
+    "flights-validate": flights.run_ingest_validate,
+    "arrival-delay-model": flights.run_arrival_delay_model,
+    "bank-validate": bank.run_bank_tables_validate,
+}
+
 
 def job_table() -> dict:
     jobs = {}
@@ -61,6 +76,14 @@ def main(argv: list[str] | None = None) -> int:
     for arg in ("books", "changes", "votes", "store"):
         a.add_argument(arg)
     a.add_argument("--steps", type=int, default=1)
+    c = sub.add_parser("change")
+    c.add_argument("operation", choices=sorted([*catalog.CHANGE_OPS, "rate"]))
+    for arg in ("books", "requests", "out"):
+        c.add_argument(arg)
+    r = sub.add_parser("run")
+    r.add_argument("job", choices=sorted(PERSISTED_JOBS))
+    r.add_argument("input")
+    r.add_argument("out")
     args = p.parse_args(argv)
 
     jobs = job_table()
@@ -79,6 +102,10 @@ def main(argv: list[str] | None = None) -> int:
         flights.run_text_export(spark, args.input, args.out, single_file=args.single_file).show()
     elif args.cmd == "apply-changes":
         catalog.run_apply_changes(spark, args.books, args.changes, args.votes, args.store, args.steps)
+    elif args.cmd == "change":
+        catalog.run_change(spark, args.operation, args.books, args.requests, args.out)
+    elif args.cmd == "run":
+        PERSISTED_JOBS[args.job](spark, args.input, args.out)
     return 0
 
 

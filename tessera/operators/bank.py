@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import exact_mean, mean_from_parts, money_sum
-from tessera.operators.relational import top_k
+from tessera.operators.relational import broadcast_if_small, top_k
 from tessera.operators.scan import DEFAULT_CHUNK, running_sum
 from tessera.schemas import TOTAL_MONEY
 
@@ -98,9 +98,11 @@ def large_accounts_by_manager(account: DataFrame, branch: DataFrame, employee: D
                               balance_over=110000, limit: int | None = 5) -> DataFrame:
     """Large accounts at branches managed by an employee with the given names."""
     managers = employee.where((F.col("first_name") == first_name) & (F.col("last_name") == last_name))
-    managed = branch.join(managers.select(F.col("sin").alias("manager_sin")), "manager_sin")
+    # few branches hold all accounts, so accounts stay where they are and the branches travel
+    managed = branch.join(managers.select(F.col("sin").alias("manager_sin")), "manager_sin").select(
+        "branch_number", "branch_name")
     out = (account.where(F.col("balance") > balance_over)
-           .join(managed.select("branch_number", "branch_name"), "branch_number")
+           .join(broadcast_if_small(managed, branch), "branch_number")
            .select("branch_name", "acc_number", "balance"))
     return top_k(out, [F.col("acc_number")], limit)
 
@@ -315,8 +317,8 @@ def avg_transaction_by_type(account: DataFrame, transactions: DataFrame, branch:
     """Mean transaction per branch name and account type, for branches with many accounts."""
     large = account.groupBy("branch_number").agg(F.count(F.lit(1)).alias("n")) \
         .where(F.col("n") >= min_accounts).select("branch_number")
-    accs = (account.join(large, "branch_number", "left_semi")
-            .join(branch.select("branch_number", "branch_name"), "branch_number")
+    named = branch.select("branch_number", "branch_name").join(large, "branch_number", "left_semi")
+    accs = (account.join(broadcast_if_small(named, branch), "branch_number")
             .select("acc_number", "branch_name", "acc_type"))
     # Pre-aggregate per account so the grouping by (branch_name, acc_type) -- a
     # handful of hot keys -- only merges one partial row per account.
@@ -342,7 +344,8 @@ def outlier_transactions(account: DataFrame, transactions: DataFrame, factor=3,
                    .join(account.where(F.col("acc_type").isNotNull()).select("acc_number", "acc_type"),
                          "acc_number"))
     per_type = per_account.groupBy("acc_type").agg(F.sum("s").alias("ts"), F.sum("c").alias("tc"))
-    qualifying = per_account.join(per_type, "acc_type").where(
+    types = account.select("acc_type").distinct()
+    qualifying = per_account.join(broadcast_if_small(per_type, types), "acc_type").where(
         (F.col("c") > 0) & (F.col("tc") > 0)
         & (F.col("s") * F.col("tc") >= _exact(factor) * F.col("ts") * F.col("c"))
     ).select("acc_number", "acc_type")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.graph import connected_components, reachable, visit_shares
+from tessera.session import Materializer
 
 SEATTLE = "Seattle, WA"
 
@@ -130,11 +131,10 @@ def reachable_cities(flights: DataFrame, origin: str = SEATTLE, max_hops: int |
 
 def route_components(flights: DataFrame) -> DataFrame:
     """Each city with the smallest city name of its undirected route network."""
-    routes = flights.select(F.col("origincityname").alias("a"), F.col("destcityname").alias("b")) \
-        .where(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct()
-    groups = connected_components(routes, "a", "b")
-    cities = (flights.select(F.col("origincityname").alias("city"))
-              .unionByName(flights.select(F.col("destcityname").alias("city")))
+    pairs = Materializer(flights.sparkSession, "routes").save(
+        flights.select(F.col("origincityname").alias("a"), F.col("destcityname").alias("b")).distinct())
+    groups = connected_components(pairs.where(F.col("a").isNotNull() & F.col("b").isNotNull()), "a", "b")
+    cities = (pairs.select(F.col("a").alias("city")).unionByName(pairs.select(F.col("b").alias("city")))
               .where(F.col("city").isNotNull()).distinct())
     return cities.join(groups.withColumnRenamed("node", "city"), "city", "left").select(
         "city", F.coalesce("component", "city").alias("component"))

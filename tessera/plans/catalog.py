@@ -165,7 +165,7 @@ def catalog_document_import(spark, root):
 # Persisted jobs: new snapshot folders, side tables, resumable batches
 
 
-_CHANGE_OPS = {
+CHANGE_OPS = {
     "insert": ops.insert, "patch": ops.patch, "replace": ops.replace,
     "upsert": ops.upsert, "delete": ops.delete,
 }
@@ -187,7 +187,7 @@ def run_change(spark: SparkSession, op: str, books_path: str, requests_path: str
         changes = read_parquet(spark, requests_path, "book_changes")
         if op == "patch":
             write_new(ops.rejected_patches(books, changes), f"{out}/rejected")
-        new = _CHANGE_OPS[op](books, changes)
+        new = CHANGE_OPS[op](books, changes)
     write_new(new.select(*BOOK_COLUMNS), f"{out}/books")
     return spark.read.parquet(f"{out}/books")
 

@@ -37,3 +37,11 @@ def test_apply_changes_command_writes_a_resumable_store(sf0001, scratch):
     assert res.returncode == 0, res.stderr[-2000:]
     steps = [n for n in os.listdir(f"{store}/steps")]
     assert steps and all(os.path.exists(f"{store}/steps/{n}/books/_SUCCESS") for n in steps)
+
+
+def test_persisted_jobs_have_commands(sf0001, scratch):
+    for args in (("run", "merge-duplicates", f"{sf0001}/books.parquet", f"{scratch}/merged"),
+                 ("change", "delete", f"{sf0001}/books.parquet", f"{sf0001}/book_changes.parquet", f"{scratch}/deleted")):
+        res = run(*args)
+        assert res.returncode == 0, res.stderr[-2000:]
+        assert os.path.exists(f"{args[-1]}/books/_SUCCESS")
