@@ -50,6 +50,13 @@ def test_words_that_only_occur_beside_a_value_are_found_everywhere(spark):
     assert rows[4] == [] and rows[14] == []
 
 
+def test_a_rare_word_beside_a_value_that_occurs_in_one_text_is_found(spark):
+    plain = [f"we met the baker near town {i}" for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(["we met quorblax jo@ex.org near town", *plain])), "doc_id long, text string")
+    rows = {r.doc_id: [s.value for s in r.terms] for r in protect(docs).collect()}
+    assert rows.pop(0) == ["quorblax"] and not any(rows.values())
+
+
 def test_sanitised_text_keeps_the_rest_and_all_columns(spark):
     rows = {r.doc_id: r for r in sanitise(corpus(spark)).collect()}
     assert rows[0].text == "we met the [TERM] old [EMAIL] near town"
