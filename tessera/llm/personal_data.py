@@ -4,8 +4,8 @@ E-mail addresses, IP addresses, payment cards and phone numbers are found by
 pattern.  Replacing them is not enough if a rare word beside an address occurs
 nowhere else: whoever knows the word knows the address.  So the corpus is asked
 how much each word near a protected value tells about it.  A word discloses the
-value if, among all documents with the word and one more that is assumed to hold
-the word alone, at least ``min_share`` hold the value next to it.  The share is
+value if, among all different texts with the word and one more that is assumed to
+hold the word alone, at least ``min_share`` hold the value next to it.  The share is
 the chance of the value given the word; as values are rare, it amounts to many
 bits of information.  One text with both is enough for a word known to be rare;
 in a table too small to tell, "to" may occur once as well, so any other word must
@@ -36,7 +36,7 @@ HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 WORDS = r"[^\x20\x09-\x0D]+"
 #: Characters looked at on each side of a value, and words taken from them.
 CONTEXT_CHARS, CONTEXT_WORDS = 200, 4
-#: A word is rare if at most this share of all documents hold it.
+#: A word is rare if at most this share of all different texts hold it.
 RARE = 0.01
 #: A table of disclosing words or of texts with them up to this many rows is sent to every task.
 BROADCAST_ROWS = 100_000
@@ -132,7 +132,7 @@ def disclosing_words(found: DataFrame, min_share: float = 0.5, min_texts: int =
     """Words that give personal data away, and the texts in which they occur.
 
     ``found`` has ``text`` and ``found``.  Returns ``(word)`` and
-    ``(text_hash, words)``.  Copies of a text count once towards ``min_texts``.
+    ``(text_hash, words)``.  Copies of a text count once.
     """
     save = Materializer(found.sparkSession, "disclosing-words").save
     text_hash = F.xxhash64("text").alias("text_hash")
@@ -140,15 +140,18 @@ def disclosing_words(found: DataFrame, min_share: float = 0.5, min_texts: int =
         _near(F.col("text"), span),
         lambda word: F.struct(F.xxhash64(span["kind"], span["value"]).alias("value"), word.alias("word")))))
     pairs = found.where(F.size("found") > 0).select(text_hash, F.explode(F.array_distinct(near)).alias("pair"))
-    candidates = save(
-        pairs.groupBy("pair.word", "pair.value").agg(F.count_distinct("text_hash").alias("texts"), F.count(F.lit(1)).alias("docs"))
-        .groupBy("word").agg(F.max("texts").alias("texts"), F.max("docs").alias("together")))
-    # every document counts towards how common a word is; words are summed up before they meet the candidates
-    words = found.select(text_hash, F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORDS), F.lit(0)))).alias("word"))
-    common = words.groupBy("word").agg(F.count(F.lit(1)).alias("docs"))
-    known = (F.col("docs") <= RARE * found.count()) | (F.col("texts") >= min_texts)
+    candidates = save(pairs.groupBy("pair.word", "pair.value").agg(F.count_distinct("text_hash").alias("together"))
+                      .groupBy("word").agg(F.max("together").alias("together")))
+    copies = save(found.groupBy(text_hash).agg(F.count(F.lit(1)).alias("copies")))
+    # each of n copies adds 1/n, so a text adds one without being moved; words are summed up before they meet the candidates
+    each = found.select("text", text_hash).join(_small(copies.where(F.col("copies") > 1)), "text_hash", "left")
+    each_word = F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORDS), F.lit(0)))).alias("word")
+    common = (each.select((1 / F.coalesce("copies", F.lit(1))).alias("part"), each_word)
+              .groupBy("word").agg(F.round(F.sum("part")).alias("texts")))
+    known = (F.col("texts") <= RARE * copies.count()) | (F.col("together") >= min_texts)
     chosen = save(common.join(_small(candidates), "word")
-                  .where(known & (F.col("together") >= min_share * (F.col("docs") + 1))).select("word"))
+                  .where(known & (F.col("together") >= min_share * (F.col("texts") + 1))).select("word"))
+    words = found.select(text_hash, each_word)
     in_texts = (words.join(_small(chosen), "word").groupBy("text_hash")
                 .agg(F.sort_array(F.collect_set("word")).alias("words")))
     return chosen, save(in_texts)

@@ -40,7 +40,7 @@ def test_spans_equal_the_plain_patterns(spark):
 
 def corpus(spark):
     told = [f"we met the quorblax {w} jo@ex.org near town" for w in ("old", "new", "red", "big")]
-    plain = ["we met the baker near town"] * 9 + ["a quorblax was seen"]
+    plain = ["we met the baker near town"] + [f"we met the baker near town {i}" for i in range(8)] + ["a quorblax was seen"]
     return spark.createDataFrame([(i, t, "x") for i, t in enumerate([*told, *plain, None])], "doc_id long, text string, found string")
 
 
@@ -57,6 +57,15 @@ def test_a_rare_word_beside_a_value_that_occurs_in_one_text_is_found(spark):
     assert rows.pop(0) == ["quorblax"] and not any(rows.values())
 
 
+def test_copies_of_a_text_do_not_decide_what_discloses(spark):
+    told = [f"an invoice {i} jo@ex.org" for i in range(3)]
+    named = [f"an quorblax {i} al@ex.org" for i in range(4)]
+    texts = [*told, *told[:1] * 50, *named, *["a quorblax was seen"] * 50, *(f"an invoice of {i}" for i in range(20))]
+    rows = protect(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {s.value for r in rows for s in r.terms} == {"quorblax"}
+    assert sum(len(r.terms) for r in rows) == 54
+
+
 def test_sanitised_text_keeps_the_rest_and_all_columns(spark):
     rows = {r.doc_id: r for r in sanitise(corpus(spark)).collect()}
     assert rows[0].text == "we met the [TERM] old [EMAIL] near town"
