@@ -3,13 +3,13 @@ r"""Personal data in texts, and the words that give it away.
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
 pattern.  Replacing them is not enough if a rare word beside an address occurs
 nowhere else: whoever knows the word knows the address.  So the corpus is asked
-how much each word near a protected value tells about it.  A word discloses the
+how much each word of a text with a protected value tells about it.  A word discloses the
 value if, among all different texts with the word and one more that is assumed to
-hold the word alone, at least ``min_share`` hold the value next to it.  The share is
+hold the word alone, at least ``min_share`` hold the value too.  The share is
 the chance of the value given the word; as values are rare, it amounts to many
 bits of information.  One text with both is enough for a word known to be rare;
 in a table too small to tell, "to" may occur once as well, so any other word must
-stand beside the value in ``min_texts`` different texts.  Disclosing words are
+occur with the value in ``min_texts`` different texts.  Disclosing words are
 removed wherever they occur.
 
 Everything is expressed with Spark's own functions.
@@ -34,12 +34,12 @@ PATTERNS = {
 #: A quick test that a text without any match fails.
 HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 WORDS = r"[^\x20\x09-\x0D]+"
-#: Characters looked at on each side of a value, and words taken from them.
-CONTEXT_CHARS, CONTEXT_WORDS = 200, 4
 #: A word is rare if at most this share of all different texts hold it.
 RARE = 0.01
-#: A table of disclosing words or of texts with them up to this many rows is sent to every task.
+#: A table of words or hashes up to this many rows is sent to every task.
 BROADCAST_ROWS = 100_000
+#: The words of all such texts together are sent to every task up to this many.
+BROADCAST_WORDS = 2_000_000
 
 _SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
 
@@ -111,18 +111,6 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     return docs.withColumn("found", F.concat(*spans))
 
 
-def _near(text: Column, span: Column) -> Column:
-    """The words on both sides of a span; a word that the look-out cuts in two is left out."""
-    before = F.substr(text, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)) + 1,
-                      F.least(span["start"], F.lit(CONTEXT_CHARS)))
-    after = F.substr(text, span["end"] + 1, F.lit(CONTEXT_CHARS))
-    left = F.regexp_extract_all(before, F.lit(r"(?<=[\x20\x09-\x0D])" + WORDS + r"(?=[\x20\x09-\x0D])"), F.lit(0))
-    right = F.regexp_extract_all(after, F.lit(r"(?<=[\x20\x09-\x0D])" + WORDS + r"(?=[\x20\x09-\x0D])"), F.lit(0))
-    last = F.when(F.size(left) > CONTEXT_WORDS, F.slice(left, -CONTEXT_WORDS, CONTEXT_WORDS)).otherwise(left)
-    return F.filter(F.array_distinct(F.concat(last, F.slice(right, 1, CONTEXT_WORDS))),
-                    lambda word: F.regexp_like(word, F.lit(r"^\p{L}{3,}\p{Po}?$")))
-
-
 def _small(table: DataFrame) -> DataFrame:
     """``table`` marked for broadcast if its rows are few."""
     return F.broadcast(table) if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else table
@@ -136,25 +124,43 @@ def disclosing_words(found: DataFrame, min_share: float = 0.5, min_texts: int =
     """
     save = Materializer(found.sparkSession, "disclosing-words").save
     text_hash = F.xxhash64("text").alias("text_hash")
-    near = F.flatten(F.transform("found", lambda span: F.transform(
-        _near(F.col("text"), span),
-        lambda word: F.struct(F.xxhash64(span["kind"], span["value"]).alias("value"), word.alias("word")))))
-    pairs = found.where(F.size("found") > 0).select(text_hash, F.explode(F.array_distinct(near)).alias("pair"))
-    candidates = save(pairs.groupBy("pair.word", "pair.value").agg(F.count_distinct("text_hash").alias("together"))
-                      .groupBy("word").agg(F.max("together").alias("together")))
-    copies = save(found.groupBy(text_hash).agg(F.count(F.lit(1)).alias("copies")))
-    # each of n copies adds 1/n, so a text adds one without being moved; words are summed up before they meet the candidates
-    each = found.select("text", text_hash).join(_small(copies.where(F.col("copies") > 1)), "text_hash", "left")
     each_word = F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORDS), F.lit(0)))).alias("word")
-    common = (each.select((1 / F.coalesce("copies", F.lit(1))).alias("part"), each_word)
-              .groupBy("word").agg(F.round(F.sum("part")).alias("texts")))
-    known = (F.col("texts") <= RARE * copies.count()) | (F.col("together") >= min_texts)
-    chosen = save(common.join(_small(candidates), "word")
-                  .where(known & (F.col("together") >= min_share * (F.col("texts") + 1))).select("word"))
-    words = found.select(text_hash, each_word)
-    in_texts = (words.join(_small(chosen), "word").groupBy("text_hash")
-                .agg(F.sort_array(F.collect_set("word")).alias("words")))
-    return chosen, save(in_texts)
+    holds = F.size("found") > 0
+    copies = save(found.groupBy(text_hash).agg(F.count(F.lit(1)).alias("copies")))
+    total = copies.count()
+
+    def discloses(together: Column) -> Column:
+        known = (F.col("texts") <= RARE * total) | (together >= min_texts)
+        return known & (together >= min_share * (F.col("texts") + 1))
+
+    # each of n copies adds 1/n, so a text adds one without being moved
+    part = 1 / F.coalesce("copies", F.lit(1))
+    counted = (found.select("text", holds.alias("holds"), text_hash)
+               .join(_small(copies.where(F.col("copies") > 1)), "text_hash", "left")
+               .select(part.alias("part"), F.when(F.col("holds"), part).otherwise(0.0).alias("held"), each_word)
+               .groupBy("word").agg(F.round(F.sum("part")).alias("texts"), F.round(F.sum("held")).alias("holding")))
+    # no value occurs with a word in more texts than hold any value
+    candidates = save(counted.where((F.col("holding") > 0) & discloses(F.col("holding")) & F.regexp_like("word", F.lit(r"[\p{L}\p{N}]"))))
+
+    # values that occur in the same texts count as one, and those of a single text need no counting
+    values = save(found.where(holds).select(text_hash, F.explode("found").alias("span"))
+                  .select("text_hash", F.xxhash64("span.kind", "span.value").alias("value")).distinct())
+    repeated = save(values.groupBy("value").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("text_hash")).alias("same"))
+                    .where(F.col("n") > 1))
+    groups = save(values.join(_small(repeated), "value").select("text_hash", "n", "same").distinct())
+    words = found.where(holds).select(text_hash, each_word)
+    one_is_enough = discloses(F.lit(1))
+    counted_together = (words.join(_small(candidates.where(~one_is_enough)), "word").join(_small(groups), "text_hash")
+                        .where(discloses(F.col("n"))).groupBy("word", "texts", "holding", "n", "same")
+                        .agg(F.count_distinct("text_hash").alias("together")).where(discloses(F.col("together")))
+                        .select("word", "texts", "holding").distinct())
+    chosen = save(candidates.where(one_is_enough).unionByName(counted_together))
+
+    # most disclosing words occur only in texts with values; the other texts are searched for the rest
+    elsewhere = chosen.where(F.col("texts") > F.col("holding")).select("word")
+    uses = (words.join(_small(chosen.select("word")), "word")
+            .unionByName(found.where(~holds).select(text_hash, each_word).join(_small(elsewhere), "word").select("word", "text_hash")))
+    return chosen.select("word"), save(uses.groupBy("text_hash").agg(F.sort_array(F.collect_set("word")).alias("words")))
 
 
 def protect(docs: DataFrame, min_share: float = 0.5, min_texts: int = 3) -> DataFrame:
@@ -166,8 +172,9 @@ def protect(docs: DataFrame, min_share: float = 0.5, min_texts: int = 3) -> Data
     others = [c for c in docs.columns if c.lower() not in ("found", "terms", "_hash", "text_hash", "words")]
     found = find_personal_data(docs.select(*others))
     _, in_texts = disclosing_words(found.select("text", "found"), min_share, min_texts)
-    joined = found.withColumn("_hash", F.xxhash64("text")).join(
-        _small(in_texts), F.col("_hash") == F.col("text_hash"), "left")
+    if (in_texts.agg(F.sum(F.size("words"))).first()[0] or 0) <= BROADCAST_WORDS:
+        in_texts = F.broadcast(in_texts)
+    joined = found.withColumn("_hash", F.xxhash64("text")).join(in_texts, F.col("_hash") == F.col("text_hash"), "left")
     quoted = F.transform("words", lambda w: F.concat(F.lit(r"\Q"), F.replace(w, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E")))
     pattern = F.concat(F.lit(r"(?<![^\x20\x09-\x0D])(?:"), F.array_join(quoted, "|"), F.lit(r")(?![^\x20\x09-\x0D])"))
     terms = F.when(F.col("words").isNotNull(), find_spans(F.col("text"), pattern, "term")).otherwise(F.array().cast(_SPAN))

@@ -57,6 +57,14 @@ def test_a_rare_word_beside_a_value_that_occurs_in_one_text_is_found(spark):
     assert rows.pop(0) == ["quorblax"] and not any(rows.values())
 
 
+def test_words_of_any_form_and_place_in_the_text_are_found(spark):
+    plain = [f"we met the baker near town {i}" for i in range(200)]
+    named = ["Jane jo@ex.org", "Li we met the baker near town near the baker al@ex.org we met O'Neil (Jean-Luc) the baker near town हिन्दी"]
+    rows = {r.doc_id: [s.value for s in r.terms] for r in
+            protect(spark.createDataFrame(list(enumerate(named + plain)), "doc_id long, text string")).collect()}
+    assert rows.pop(0) == ["Jane"] and rows.pop(1) == ["Li", "O'Neil", "(Jean-Luc)", "हिन्दी"] and not any(rows.values())
+
+
 def test_copies_of_a_text_do_not_decide_what_discloses(spark):
     told = [f"an invoice {i} jo@ex.org" for i in range(3)]
     named = [f"an quorblax {i} al@ex.org" for i in range(4)]
