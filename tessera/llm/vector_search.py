@@ -1,8 +1,8 @@
 """Nearest neighbours by inner product with one navigable small-world graph per shard.
 
 Vectors are dealt to shards of bounded size.  Each shard builds a hierarchical
-graph, stored as flat arrays of neighbour numbers, and answers all queries; the
-answers of the shards are merged.  Vectors are inserted and queries are walked
+graph, stored as flat arrays of neighbour numbers, and answers all queries, a
+block of them in memory at a time; the answers of the shards are merged.  Vectors are inserted and queries are walked
 many at a time, so every step is one NumPy operation over all of them.
 
 The largest inner product is not a distance, and graphs need one.  So the graph
@@ -13,6 +13,7 @@ among those, the nearest to a query is the one with the largest inner product.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +29,8 @@ NEIGHBOURS = 16
 LINK_WIDTH, SEARCH_WIDTH = 64, 160
 #: Vectors inserted, or queries walked, at a time.
 TOGETHER = 256
+#: Queries that a task holds at a time.
+QUERY_ROWS = 2_000
 
 
 @dataclass
@@ -163,6 +166,60 @@ def usable(vectors: DataFrame) -> DataFrame:
         .select("vec_id", parts.alias("embedding"))
 
 
+def _matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return np.stack([np.asarray(x) for x in rows["embedding"].to_pylist()])
+
+
+class Shard:
+    """The graph of one shard's vectors, with their ids."""
+
+    def __init__(self, base: pa.Table, k: int):
+        base = base.sort_by("vec_id")
+        self.ids, self.matrix = base["vec_id"].to_numpy(), _matrix(base)
+        # copies of a vector are one point of the graph; only its k + 1 smallest ids can be among k answers
+        _, point, copy_of = np.unique(self.matrix.view(f"V{self.matrix.itemsize * self.matrix.shape[1]}").ravel(),
+                                      return_index=True, return_inverse=True)
+        self.order = np.argsort(copy_of, kind="stable")
+        self.first = np.searchsorted(copy_of[self.order], np.arange(len(point) + 1))
+        self.copies = np.minimum(np.diff(self.first), k + 1)
+        self.graph, self.k = build_graph(self.matrix[point]), min(k + 1, len(point))
+
+    def answer(self, asked: pa.RecordBatch) -> pa.RecordBatch:
+        """``query_id, vec_id, score`` of what is found for each query."""
+        wanted = _matrix(asked)
+        found = search(self.graph, wanted, self.k)
+        row, column = np.nonzero(found >= 0)
+        chosen = found[row, column]
+        times = self.copies[chosen]
+        place = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        row, member = np.repeat(row, times), self.order[np.repeat(self.first[chosen], times) + place]
+        ids, own = self.ids[member], asked["vec_id"].to_numpy()[row]
+        other = ids != own
+        return pa.RecordBatch.from_pydict({"query_id": own[other], "vec_id": ids[other], "score": np.einsum(
+            "nd,nd->n", self.matrix[member[other]], wanted[row[other]])})
+
+
+def answer_in_order(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Answers from rows sorted by ``shard`` and ``asked``: a shard's vectors come first, then the queries, block by block."""
+    number, base, shard = None, [], None
+    for batch in batches:
+        kind = batch["shard"].to_numpy() * 2 + batch["asked"].to_numpy(zero_copy_only=False)
+        cuts = [0, *(np.flatnonzero(np.diff(kind)) + 1), len(kind)]
+        for low, high in zip(cuts[:-1], cuts[1:]):
+            if low == high:
+                continue
+            if kind[low] // 2 != number:
+                number, base, shard = kind[low] // 2, [], None
+            if kind[low] % 2 == 0:
+                base.append(batch.slice(low, high - low))
+                continue
+            if base:
+                shard, base = Shard(pa.Table.from_batches(base), k), []
+            if shard is not None:
+                for at in range(low, high, QUERY_ROWS):
+                    yield shard.answer(batch.slice(at, min(QUERY_ROWS, high - at)))
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """The ``k`` vectors with the largest inner product found for each query, without the query itself.
 
@@ -176,33 +233,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int
     shard = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(shards))
     every_shard = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")))
 
-    def answer(base: pa.Table, asked: pa.Table) -> pa.Table:
-        if not len(base) or not len(asked):
-            return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()),
-                             "score": pa.array([], pa.float64())})
-        base = base.sort_by("vec_id")
-        matrix = np.stack([np.asarray(x) for x in base["embedding"].to_pylist()])
-        wanted = np.stack([np.asarray(x) for x in asked["embedding"].to_pylist()])
-        # copies of a vector are one point of the graph; only its k + 1 smallest ids can be among k answers
-        _, point, copy_of = np.unique(matrix.view(f"V{matrix.itemsize * matrix.shape[1]}").ravel(),
-                                      return_index=True, return_inverse=True)
-        order = np.argsort(copy_of, kind="stable")
-        first = np.searchsorted(copy_of[order], np.arange(len(point) + 1))
-        copies = np.minimum(np.diff(first), k + 1)
-        found = search(build_graph(matrix[point]), wanted, min(k + 1, len(point)))
-        row, column = np.nonzero(found >= 0)
-        chosen = found[row, column]
-        times = copies[chosen]
-        place = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-        row, member = np.repeat(row, times), order[np.repeat(first[chosen], times) + place]
-        ids, own = base["vec_id"].to_numpy()[member], asked["vec_id"].to_numpy()[row]
-        other = ids != own
-        return pa.table({"query_id": own[other], "vec_id": ids[other],
-                         "score": np.einsum("nd,nd->n", matrix[member[other]], wanted[row[other]])})
-
-    per_shard = (vectors.withColumn("shard", shard).groupBy("shard")
-                 .cogroup(queries.withColumn("shard", every_shard).groupBy("shard"))
-                 .applyInArrow(answer, "query_id long, vec_id long, score double"))
+    rows = (vectors.select("vec_id", "embedding", shard.alias("shard"), F.lit(False).alias("asked"))
+            .unionByName(queries.select("vec_id", "embedding", every_shard.alias("shard"), F.lit(True).alias("asked"))))
+    per_shard = (rows.repartition("shard").sortWithinPartitions("shard", "asked")
+                 .mapInArrow(lambda batches: answer_in_order(batches, k), "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (per_shard.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

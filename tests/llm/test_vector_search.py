@@ -1,6 +1,7 @@
 import numpy as np
+import pyarrow as pa
 
-from tessera.llm.vector_search import nearest
+from tessera.llm.vector_search import QUERY_ROWS, answer_in_order, nearest
 
 
 def test_finds_nearly_all_true_neighbours_and_orders_ties(spark):
@@ -26,3 +27,16 @@ def test_fewer_vectors_than_asked_for(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5])], "vec_id long, embedding array<double>")
     assert [(r.query_id, r["rank"], r.vec_id, r.score) for r in nearest(table, table.where("vec_id = 0")).collect()] == [(0, 1, 1, 0.5)]
     assert nearest(table.where("false"), table).count() == 0
+
+
+def test_a_shard_answers_its_queries_block_by_block():
+    def rows(n, shard, asked):
+        return pa.RecordBatch.from_pydict({"vec_id": np.arange(n), "embedding": np.random.default_rng(n).normal(size=(n, 4)).tolist(),
+                                           "shard": np.full(n, shard), "asked": np.full(n, asked)})
+
+    read = []
+    batches = [rows(50, 0, False), rows(QUERY_ROWS + 5, 0, True), rows(7, 0, True), rows(30, 1, False), rows(9, 1, True)]
+    answers = answer_in_order((read.append(b) or b for b in batches), k=3)
+    sizes = [len(set(next(answers)["query_id"].to_pylist()))]
+    assert len(read) == 2
+    assert sizes + [len(set(a["query_id"].to_pylist())) for a in answers] == [QUERY_ROWS, 5, 7, 9]
