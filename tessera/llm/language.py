@@ -7,6 +7,9 @@ whole kernel matrix (Nystroem's method), and kernel ridge regression separates
 each language from the rest.  As the kernel is a product of presence vectors,
 the solution folds into one weight per string and language, and whole batches of
 texts are scored by one matrix product.
+
+A very long text holds nearly every short string, whatever its language.  So it is
+cut into pieces that cover all of it, and their scores are averaged.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ from tessera.llm.word_arrays import slices
 LENGTHS = (1, 2, 3, 4)
 SLOTS = 1 << 14
 UNKNOWN = "und"
+#: Characters of a piece at most, and pieces scored at a time.
+PIECE_CHARS, TOGETHER = 50_000, 256
 
 
 def presence(texts: pa.Array) -> np.ndarray:
@@ -49,6 +54,27 @@ def presence(texts: pa.Array) -> np.ndarray:
     return found
 
 
+def cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Pieces of about equal length that cover each text, the first piece of each text and their count."""
+    texts = texts.fill_null("")
+    sizes = pc.utf8_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
+    counts = np.maximum(1, -(-sizes // PIECE_CHARS))
+    first = np.cumsum(counts) - counts
+    if counts.sum() == len(texts):
+        return texts, first, counts
+    steps = np.maximum(1, -(-sizes // counts))
+    pieces = [text[i * step:(i + 1) * step] for text, step, n in zip(texts.to_pylist(), steps, counts) for i in range(n)]
+    return pa.array(pieces, pa.string()), first, counts
+
+
+def typical(texts: pa.Array) -> np.ndarray:
+    """Like :func:`presence`, but of a long text the slots that at least half of its pieces fill."""
+    pieces, first, counts = cut(texts)
+    if len(pieces) == len(texts):
+        return presence(texts)
+    return np.stack([presence(pieces.slice(at, n)).mean(0) >= 0.5 for at, n in zip(first, counts)])
+
+
 @dataclass
 class LanguageModel:
     """Languages and the weight of each slot for each of them."""
@@ -60,6 +86,12 @@ class LanguageModel:
         """How much each text is like each language, about 0 to 1."""
         return found.astype(np.float32) @ self.weights / np.sqrt(np.maximum(found.sum(1), 1))[:, None]
 
+    def text_scores(self, texts: pa.Array) -> np.ndarray:
+        """The mean of the scores of each text's pieces."""
+        pieces, first, counts = cut(texts)
+        scores = np.concatenate([self.scores(presence(pieces.slice(i, TOGETHER))) for i in range(0, len(pieces), TOGETHER)])
+        return np.add.reduceat(scores, first, axis=0) / counts[:, None]
+
 
 def fit(found: np.ndarray, labels: list[str], landmarks: int = 256, ridge: float = 1e-3) -> LanguageModel:
     """Kernel ridge regression of each language against the rest, through ``landmarks`` of the texts."""
@@ -87,7 +119,7 @@ def train(labelled: DataFrame, rows_per_language: int = 500) -> LanguageModel:
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, max_bytes=1_000_000):
-            packed = [row.tobytes() for row in np.packbits(presence(batch["text"]), axis=1)]
+            packed = [row.tobytes() for row in np.packbits(typical(batch["text"]), axis=1)]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["lang"], pa.array(packed, pa.binary())],
                                              names=["doc_id", "lang", "found"])
 
@@ -107,7 +139,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, max_bytes=1_000_000):
             has_letter = pc.match_substring_regex(batch["text"].fill_null(""), r"\p{L}").to_numpy(zero_copy_only=False)
-            scores = model.scores(presence(batch["text"]))
+            scores = model.text_scores(batch["text"])
             best = scores.argmax(1) if len(model.languages) else np.zeros(len(scores), int)
             score = scores.max(1, initial=0).clip(0, 1) * has_letter
             best = np.where(has_letter, best, len(model.languages))
