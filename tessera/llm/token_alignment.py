@@ -16,16 +16,19 @@ counts fit on the driver and in every task.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.bpe import SPLIT_PATTERN
 from tessera.llm.token_table import _byte_letters
 from tessera.llm.word_arrays import mix, slices
 from tessera.session import Materializer
@@ -36,7 +39,7 @@ PIECES = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 #: Texts with other white space are aligned in one piece.
 OTHER_SPACE = re.compile(r"[^\S \n]")
 #: Distinct pieces remembered by one Python worker before it starts afresh, and aligned in one go.
-CACHED_PIECES, PIECES_AT_ONCE = 400_000, 2_000
+CACHED_PIECES, PIECES_AT_ONCE = 600_000, 5_000
 #: Counts in one row of a summed vector, and vectors added up by one task.
 SLICE, FAN_IN = 65_536, 32
 
@@ -81,100 +84,135 @@ class PairIndex:
         return np.where(known, places, -1)
 
 
+def _byte_bpe(path: str):
+    """The byte-level BPE of a ``tokenizers`` file; special tokens in a text are plain text."""
+    import tiktoken
+
+    with open(path, encoding="utf-8") as file:
+        vocabulary = json.load(file)["model"]["vocab"]
+    byte_of = {letter: byte for byte, letter in _byte_letters().items()}
+    ranks = {bytes(byte_of[c] for c in entry): token for entry, token in vocabulary.items()}
+    return tiktoken.Encoding("first", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All whole numbers of the ranges that begin at ``starts``, one range after the other."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+
+
 class Aligner:
-    """Aligns pieces of text between a ``tokenizers`` file with byte-level BPE and a ``sentencepiece`` model.
+    """Aligns pieces of text between a byte-level BPE and a ``sentencepiece`` model.
 
-    Every piece gets a number, under which ``sizes`` holds how many tokens of
-    each tokenizer and how many groups it has (-1 where a tokenizer changes the text), ``pairs`` its links and
-    ``groups`` its groups as text.
+    Every distinct piece gets a number.  Row ``i`` of ``sizes`` holds how many
+    tokens of each tokenizer and how many groups piece ``i`` has, -1 where a tokenizer changes the text;
+    its links stand in ``pairs`` from ``first_pair[i]``, its groups as text in ``groups[i]``.
     """
 
-    def __init__(self, first_file: str, second_file: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    def __init__(self, first_file: str, second_file: str, with_groups: bool):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        self.first = Tokenizer.from_file(first_file)
-        self.first.encode_special_tokens = True
-        byte_of = {letter: byte for byte, letter in _byte_letters().items()}
-        entries = self.first.get_vocab(with_added_tokens=True)
-        self.first_bytes = [b""] * (max(entries.values()) + 1)
-        for entry, token in entries.items():
-            self.first_bytes[token] = bytes(byte_of[c] for c in entry)
+
+        self.first, self.with_groups = _byte_bpe(first_file), with_groups
+        self.first_bytes = [b""] * self.first.n_vocab
+        for token in range(self.first.n_vocab):
+            try:
+                self.first_bytes[token] = self.first.decode_single_token_bytes(token)
+            except KeyError:  # numbers without an entry
+                continue
         self.second = SentencePieceProcessor(model_file=second_file)
         self.second_bytes = [
             bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(map(self.second.id_to_piece, range(self.second.get_piece_size())))]
         self.first_sizes = np.array([len(b) for b in self.first_bytes])
         self.second_sizes = np.array([len(b) for b in self.second_bytes])
+        #: Every id as it is written inside and at the end of its half of a group.
+        self.spelled = [f"{i}{mark}" for n, marks in ((len(self.first_bytes), ",|"), (len(self.second_bytes), ",;"))
+                        for mark in marks for i in range(n)]
         self.forget()
 
     def forget(self) -> None:
         self.number: dict[str, int] = {}
-        self.sizes = np.zeros((1024, 3), np.int64)
-        self.pairs: list[np.ndarray] = []
         self.groups: list[str] = []
-
-    def _add(self, piece: str, sizes: tuple[int, int, int], pairs: np.ndarray, groups: str) -> None:
-        at = self.number[piece] = len(self.pairs)
-        if at == len(self.sizes):
-            self.sizes = np.concatenate([self.sizes, np.zeros_like(self.sizes)])
-        self.sizes[at] = sizes
-        self.pairs.append(pairs)
-        self.groups.append(groups)
+        self.sizes, self.first_pair = np.zeros((0, 3), np.int64), np.zeros(0, np.int64)
+        self.pairs = np.zeros(0, np.int64)
+        self._new: list[tuple[np.ndarray, np.ndarray]] = []
 
     def _align(self, pieces: list[str]) -> None:
         """Align new pieces, all in one text behind a first word that counts for nothing."""
         text = " a" + "".join(pieces)
-        first = self.first.encode(text, add_special_tokens=False).ids
-        second = self.second.encode(text[1:], num_threads=1)
         raw = text.encode()
+        first = self.first.encode_ordinary(text)
+        second = self.second.encode(text[1:], num_threads=1)
+        same = (b"".join(map(self.first_bytes.__getitem__, first)) == raw
+                == b"".join(map(self.second_bytes.__getitem__, second)))
+        first, second = np.array(first), np.array(second)
         a_ends, b_ends = np.cumsum(self.first_sizes[first]), np.cumsum(self.second_sizes[second])
         ends = np.intersect1d(a_ends, b_ends, assume_unique=True)
         piece_ends = np.cumsum([2, *(len(p.encode()) for p in pieces)])
         last_group = np.searchsorted(ends, piece_ends)
-        same = (b"".join(map(self.first_bytes.__getitem__, first)) == raw
-                == b"".join(map(self.second_bytes.__getitem__, second)))
         if not same or not np.array_equal(ends[last_group], piece_ends):
             if len(pieces) == 1:
-                self._add(pieces[0], (-1, -1, -1), np.zeros(0, np.int64), "")
+                self._keep(pieces, np.full((1, 3), -1), np.zeros(0, np.int64), [""])
             else:
                 self._align(pieces[:len(pieces) // 2])
                 self._align(pieces[len(pieces) // 2:])
             return
-        a_after, b_after = np.searchsorted(a_ends, ends) + 1, np.searchsorted(b_ends, ends) + 1
-        pairs = (np.array(first)[a_after - 1] << 32) | np.array(second)[b_after - 1]
-        a_text, b_text = list(map(str, first)), list(map(str, second))
-        a_cuts, b_cuts = [0, *a_after.tolist()], [0, *b_after.tolist()]
-        groups = [",".join(a_text[a:a2]) + "|" + ",".join(b_text[b:b2])
-                  for a, a2, b, b2 in zip(a_cuts, a_cuts[1:], b_cuts, b_cuts[1:])]
-        after = (last_group + 1).tolist()
-        for piece, low, high in zip(pieces, after, after[1:]):
-            self._add(piece, (a_cuts[high] - a_cuts[low], b_cuts[high] - b_cuts[low], high - low), pairs[low:high],
-                      ";".join(groups[low:high]))
+        a_last, b_last = np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
+        tokens = np.stack([a_last[last_group] + 1, b_last[last_group] + 1, last_group + 1], axis=1)
+        texts = []
+        if self.with_groups:
+            # first all tokens of one tokenizer, then those of the other, group by group
+            spelled = np.concatenate([first, second + 2 * len(self.first_bytes)])
+            spelled[a_last] += len(self.first_bytes)
+            spelled[len(first) + b_last] += len(self.second_bytes)
+            group = np.concatenate([2 * np.searchsorted(ends, a_ends), 2 * np.searchsorted(ends, b_ends) + 1])
+            parts = list(map(self.spelled.__getitem__, spelled[np.argsort(group, kind="stable")].tolist()))
+            cuts = (tokens[:, 0] + tokens[:, 1]).tolist()
+            texts = ["".join(parts[low:high]) for low, high in zip(cuts, cuts[1:])]
+        pairs = (first[a_last] << 32) | second[b_last]
+        self._keep(pieces, np.diff(tokens, axis=0), pairs[last_group[0] + 1:], texts)
+
+    def _keep(self, pieces: list[str], sizes: np.ndarray, pairs: np.ndarray, groups: list[str]) -> None:
+        self.number.update(zip(pieces, range(len(self.number), len(self.number) + len(pieces))))
+        self.groups += groups
+        self._new.append((sizes, pairs))
 
     def number_pieces(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the pieces of all texts, each with a blank in front, and where each text's pieces start."""
         if len(self.number) > CACHED_PIECES:
             self.forget()
-        found = [[] if not text else [" " + text] if OTHER_SPACE.search(text) else PIECES.findall(" " + text)
-                 for text in texts]
-        new = {piece for pieces in found for piece in pieces if piece not in self.number}
-        # nothing may follow a piece that ends with white space or holds an unusual kind of it
-        alone = {piece for piece in new if piece[-1].isspace() or OTHER_SPACE.search(piece)}
-        for piece in alone:
+        found, alone = [], set()
+        for text in texts:
+            pieces = [] if not text else [" " + text] if OTHER_SPACE.search(text) else PIECES.findall(" " + text)
+            if pieces and (len(pieces) == 1 or pieces[-1][-1] in " \n"):
+                alone.add(pieces[-1])  # nothing may follow white space, or a text with unusual kinds of it
+            found.append(pieces)
+        new = set(chain.from_iterable(found)).difference(self.number)
+        for piece in new & alone:
             self._align([piece])
         together = list(new - alone)
         for at in range(0, len(together), PIECES_AT_ONCE):
             self._align(together[at:at + PIECES_AT_ONCE])
+        if self._new:
+            sizes, pairs = zip(*self._new)
+            self.sizes = np.concatenate([self.sizes, *sizes])
+            self.pairs = np.concatenate([self.pairs, *pairs])
+            n_pairs = np.maximum(self.sizes[:, 2], 0)
+            self.first_pair = np.cumsum(n_pairs) - n_pairs
+            self._new = []
         first = np.cumsum([0, *map(len, found)])
-        return np.fromiter((self.number[p] for pieces in found for p in pieces), np.int64, int(first[-1])), first
+        return np.fromiter(map(self.number.__getitem__, chain.from_iterable(found)), np.int64, int(first[-1])), first
+
+    def links(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Links of the given pieces one after the other, and how many each has."""
+        n_pairs = np.maximum(self.sizes[numbers, 2], 0)
+        return self.pairs[_ranges(self.first_pair[numbers], n_pairs)], n_pairs
 
 
 @lru_cache(maxsize=1)
-def _aligner(first_file: str, second_file: str) -> Aligner:
+def _aligner(first_file: str, second_file: str, with_groups: bool) -> Aligner:
     """One aligner for all tasks of a Python worker, so that they share its remembered pieces."""
-    return Aligner(first_file, second_file)
+    return Aligner(first_file, second_file, with_groups)
 
 
 def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -186,7 +224,7 @@ def count_links(docs: DataFrame, first_file: str, second_file: str) -> DataFrame
     """``(pair, links)`` per task: how often it saw each pair of token ids (first id * 2**32 + second id) linked."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligner(first_file, second_file)
+        aligner = _aligner(first_file, second_file, with_groups=False)
         pairs, links = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in slices(batches):
             numbers, first = aligner.number_pieces(batch["text"].to_pylist())
@@ -195,9 +233,9 @@ def count_links(docs: DataFrame, first_file: str, second_file: str) -> DataFrame
             times = np.bincount(numbers)
             seen = np.flatnonzero(times)
             if len(seen):
-                found = [aligner.pairs[i] for i in seen.tolist()]
-                pairs = np.concatenate([pairs, *found])
-                links = np.concatenate([links, np.repeat(times[seen], list(map(len, found)))])
+                found, sizes = aligner.links(seen)
+                pairs = np.concatenate([pairs, found])
+                links = np.concatenate([links, np.repeat(times[seen], sizes)])
                 pairs, place = np.unique(pairs, return_inverse=True)
                 links = np.bincount(place, links).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(links)], names=["pair", "links"])
@@ -250,20 +288,20 @@ def align_documents(docs: DataFrame, first_file: str, second_file: str) -> DataF
     shared = spark.sparkContext.broadcast((index, counts, counts == highest[second_ids]))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, (index, counts, is_best) = _aligner(first_file, second_file), shared.value
+        aligner, (index, counts, is_best) = _aligner(first_file, second_file, with_groups=True), shared.value
         for batch in slices(batches):
             numbers, first = aligner.number_pieces(batch["text"].to_pylist())
             seen, place = np.unique(numbers, return_inverse=True)
-            pairs = [aligner.pairs[i] for i in seen.tolist()]
-            links = index(np.concatenate([np.zeros(0, np.int64), *pairs]))
+            pairs, n_pairs = aligner.links(seen)
+            links = index(pairs)
             if (links < 0).any():
                 raise ValueError("the texts have changed since their links were counted")
             per_piece = _sums(np.stack([np.ones_like(links), is_best[links], counts[links]], axis=1),
-                              np.cumsum([0, *map(len, pairs)]))
+                              np.cumsum([0, *n_pairs]))
             sizes = np.concatenate([aligner.sizes[numbers], per_piece[place]], axis=1)
             changed = _sums((sizes[:, 0] < 0).astype(np.int64), first) > 0
             sums = np.where(changed[:, None], 0, _sums(sizes, first))
-            groups = ["" if odd else ";".join(map(aligner.groups.__getitem__, numbers[low:high].tolist()))
+            groups = ["" if odd else "".join(map(aligner.groups.__getitem__, numbers[low:high].tolist()))[:-1]
                       for odd, low, high in zip(changed, first, first[1:])]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, sums.T), pa.array(groups, pa.string())], names=names)
 
