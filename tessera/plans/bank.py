@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import bank as ops
+from tessera.operators.duplicate_people import duplicate_people
 from tessera.operators.graph import connected_components
 from tessera.sources.tables import read_table
 from pyspark.sql import functions as F
@@ -249,3 +250,9 @@ def bank_branch_ranking(spark, root):
 def bank_account_statements(spark, root):
     """Each account's transactions with the running total and the balance after it."""
     return ops.account_statements(*_t(spark, root, "bank_account", "bank_transactions"))
+
+
+def bank_duplicate_customers(spark, root):
+    """Pairs of sign-ups that are more likely than not one person's, with that probability."""
+    (signups,) = _t(spark, root, "bank_signups")
+    return duplicate_people(signups)

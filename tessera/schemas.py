@@ -34,6 +34,11 @@ BANK_OWNS = _struct(("customer_id", T.LongType()), ("acc_number", T.LongType()))
 BANK_TRANSACTIONS = _struct(
     ("trans_number", T.LongType()), ("acc_number", T.LongType()), ("amount", MONEY),
 )
+BANK_SIGNUPS = _struct(
+    ("signup_id", T.LongType()), ("first_name", T.StringType()), ("last_name", T.StringType()),
+    ("birth_date", T.DateType()), ("street", T.StringType()), ("city", T.StringType()),
+    ("phone", T.StringType()), ("email", T.StringType()), ("signed_up_on", T.DateType()),
+)
 
 FLIGHTS = _struct(
     ("flight_id", T.LongType()), ("fl_date", T.DateType()), ("month", T.IntegerType()),
@@ -80,6 +85,7 @@ TABLES: dict[str, T.StructType] = {
     "bank_account": BANK_ACCOUNT,
     "bank_owns": BANK_OWNS,
     "bank_transactions": BANK_TRANSACTIONS,
+    "bank_signups": BANK_SIGNUPS,
     "flights": FLIGHTS,
     "books": BOOKS,
     "ratings": RATINGS,
