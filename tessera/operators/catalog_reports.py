@@ -1,4 +1,4 @@
-"""Whole-catalog products: merged duplicates, a word index and weekly charts."""
+"""Whole-catalog products: merged duplicates, misspelt titles, a word index and weekly charts."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import star_value, trimmed_lower
+from tessera.operators.similar_text import similar_texts
 from tessera.schemas import BOOK_COLUMNS
+from tessera.session import Materializer
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -67,3 +69,19 @@ def weekly_chart(books: DataFrame, votes: DataFrame, top: int = 10) -> DataFrame
     ranked = tally.join(books.select("id"), "id", "left_semi").withColumn("position", F.row_number().over(order))
     return ranked.where(F.col("position") <= top).join(books.select("id", "title"), "id").select(
         "week_start", "position", "id", "title", "n_votes", "mean_rating")
+
+
+def similar_titles(books: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Pairs of different titles within ``max_edits`` typing errors, ignoring case and outer white space.
+
+    Each title is compared once, however many books have it.
+    """
+    titles = Materializer(books.sparkSession, "titles").save(
+        books.select("id", trimmed_lower("title").alias("title")).where("title != ''")
+        .groupBy("title").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n_books")))
+    pairs = similar_texts(titles.select("id", F.col("title").alias("text")), max_edits)
+    side = lambda s: titles.select(F.col("id").alias(f"id_{s}"), F.struct("title", "n_books").alias(s))
+    both = pairs.join(side("a"), "id_a").join(side("b"), "id_b").select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "edits")
+    return both.select(F.col("a.title").alias("title_a"), F.col("b.title").alias("title_b"), "edits",
+                       F.col("a.n_books").alias("n_books_a"), F.col("b.n_books").alias("n_books_b"))

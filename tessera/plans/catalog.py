@@ -318,6 +318,11 @@ def catalog_author_summary(spark, root):
     return ops.author_summary(_books(spark, root), _votes(spark, root))
 
 
+def catalog_similar_titles(spark, root, max_edits=2):
+    """Pairs of titles that differ by at most ``max_edits`` typing errors."""
+    return reports.similar_titles(_books(spark, root), max_edits)
+
+
 def run_books_to_database(spark: SparkSession, books_path: str, url: str, table: str = "books",
                           mode: str = "append", properties: dict | None = None) -> None:
     """Bulk copy a books snapshot into a relational table, written from every partition."""
