@@ -23,11 +23,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.columns import money_sum, vote_number
 from tessera.operators.catalog import apply_requests, high_water_value
+from tessera.operators.flights import exact_distinct, invalid_rows, is_valid_row
+from tessera.operators.sessions import SESSION_COLUMNS, editing_sessions, update_sessions
 from tessera.schemas import BOOK_CHANGES, BOOK_VOTES, BANK_TRANSACTIONS, FLIGHTS
 from tessera.session import work_dir, require_checkpoint_dir
 from tessera.sources.tables import read_table, table_path
 from tessera.sources.files import list_folders, path_exists
-from tessera.streaming.sinks import changelog_writer, committed_batches, read_current, write_batch
+from tessera.streaming.sinks import changelog_writer, committed_batches, compact, read_batches, read_current, write_batch
 
 
 def stream_files(spark: SparkSession, schema, source: str, max_files: int | None = None) -> DataFrame:
@@ -286,6 +288,67 @@ def start_changes(spark, books_path, changes_source, votes_source, out, checkpoi
                   writer=changes_publisher(spark, books_path, out))
 
 
+# ---------------------------------------------------------------------------
+# The clean flight feed
+
+
+def start_clean_feed(spark, source, out, checkpoint, available_now=True, max_files=None,
+                     state_partitions=None) -> StreamingQuery:
+    """Write every valid row of the feed once to ``out/clean`` and every other row once to ``out/quarantine``.
+
+    A repeat may arrive at any time after the first copy, so every row seen is
+    remembered and no watermark drops late rows.  On a long-running feed, let the
+    session keep its state on disk
+    (``spark.sql.streaming.stateStore.providerClass`` naming Spark's RocksDB provider).
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        write_batch(invalid_rows(batch), f"{out}/quarantine", batch_id)
+        write_batch(batch.where(is_valid_row()), f"{out}/clean", batch_id)
+        batch.unpersist()
+
+    feed = stream_files(spark, FLIGHTS, source, max_files)
+    return _start(exact_distinct(feed), out, checkpoint, available_now, mode="append", writer=write,
+                  state_partitions=state_partitions)
+
+
+def read_clean_feed(spark, out, table="clean"):
+    """All rows written so far to ``clean`` or ``quarantine``."""
+    rows = read_batches(spark, f"{out}/{table}")
+    return spark.createDataFrame([], FLIGHTS) if rows is None else rows.select(*FLIGHTS.names)
+
+
+# ---------------------------------------------------------------------------
+# Editing sessions
+
+
+def start_editing_sessions(spark, source, out, checkpoint, gap_hours=24, available_now=True,
+                           max_files=None) -> StreamingQuery:
+    """Keep every editor's sessions current in ``out`` while requests arrive in any order.
+
+    Each micro-batch joins its requests with the stored sessions they are near
+    to and writes only what changed.  Two sessions that a late request
+    joins become one; the later of them is marked as gone.
+    """
+    keys = ["submitted_by", "session_start"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sessions = read_editing_sessions(batch.sparkSession, out, before=batch_id)
+        write_batch(update_sessions(sessions, batch, gap_hours), out, batch_id)
+        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+            compact(batch.sparkSession, out, keys, batch_id)
+
+    return _start(stream_files(spark, BOOK_CHANGES, source, max_files), out, checkpoint, available_now, mode="append", writer=write)
+
+
+def read_editing_sessions(spark, out, before=None):
+    """The sessions as of the last batch, or as they were before batch ``before``."""
+    if not any(before is None or b < before for b in committed_batches(spark, out)):
+        return editing_sessions(spark.createDataFrame([], BOOK_CHANGES))
+    current = read_current(spark, out, ["submitted_by", "session_start"], upto=None if before is None else before - 1)
+    return current.where("n_requests is not null").select(*SESSION_COLUMNS)
+
+
 # ---------------------------------------------------------------------------
 # Run to completion over the tables under ``root``
 
@@ -333,3 +396,15 @@ def catalog_changes_stream(spark, root):
     if snap is None:
         return read_table(spark, root, "books")
     return spark.read.parquet(snap)
+
+
+def flights_clean_stream(spark, root):
+    base = work_dir(spark, "clean-feed")
+    _run(start_clean_feed(spark, _glob(root, "flights"), f"{base}/out", f"{base}/ckpt"))
+    return read_clean_feed(spark, f"{base}/out")
+
+
+def catalog_editing_sessions(spark, root, gap_hours=24):
+    base = work_dir(spark, "editing-sessions")
+    _run(start_editing_sessions(spark, _glob(root, "book_changes"), f"{base}/out", f"{base}/ckpt", gap_hours))
+    return read_editing_sessions(spark, f"{base}/out")
