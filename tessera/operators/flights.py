@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.graph import connected_components, reachable, visit_shares
+from tessera.operators.networks import core_numbers, shortest_paths, triangles
 from tessera.session import Materializer
 
 SEATTLE = "Seattle, WA"
@@ -140,6 +141,37 @@ def route_components(flights: DataFrame) -> DataFrame:
         "city", F.coalesce("component", "city").alias("component"))
 
 
+def city_links(flights: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All cities, and every two different ones that a flight connects, once and as ``u < v``."""
+    pairs = Materializer(flights.sparkSession, "routes").save(
+        flights.select(F.col("origincityname").alias("a"), F.col("destcityname").alias("b")).distinct())
+    cities = pairs.select(F.col("a").alias("city")).unionByName(pairs.select(F.col("b").alias("city"))).where("city is not null").distinct()
+    return cities, pairs.where("a != b").select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v")).distinct()
+
+
+def route_triangles(flights: DataFrame) -> DataFrame:
+    """How many of each city's neighbours are linked with each other, and their share of all pairs of neighbours."""
+    cities, links = city_links(flights)
+    counted = cities.join(triangles(links), cities["city"] == F.col("node"), "left").select(
+        "city", *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("n_neighbours", "n_triangles")])
+    n = F.col("n_neighbours")
+    return counted.withColumn("closeness", F.when(n > 1, F.col("n_triangles") / (n * (n - 1) / 2)))
+
+
+def core_network(flights: DataFrame) -> DataFrame:
+    """The innermost core of the network that each city belongs to; 0 without links."""
+    cities, links = city_links(flights)
+    return cities.join(core_numbers(links), cities["city"] == F.col("node"), "left").select(
+        "city", F.coalesce("core", F.lit(0)).cast("int").alias("core"))
+
+
+def shortest_routes(flights: DataFrame, origin: str = SEATTLE) -> DataFrame:
+    """Fewest miles from ``origin`` to every city it reaches, and the cities on the way."""
+    routes = flights.where("destcityname is not null and distance >= 0").select(
+        F.col("origincityname").alias("src"), F.col("destcityname").alias("dst"), F.col("distance").alias("length"))
+    return shortest_paths(routes, origin).select(F.col("node").alias("city"), F.col("total").alias("miles"), "path")
+
+
 def city_importance(flights: DataFrame, follow: float = 0.85) -> DataFrame:
     """Share of a random traveller's stops made in each city, following flights with probability ``follow``."""
     shares = visit_shares(flights, "origincityname", "destcityname", follow)

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import bank as ops
+from tessera.operators.bundles import branch_bundles
 from tessera.operators.duplicate_people import duplicate_people
 from tessera.operators.graph import connected_components
 from tessera.sources.tables import read_table
@@ -256,3 +257,9 @@ def bank_duplicate_customers(spark, root):
     """Pairs of sign-ups that are more likely than not one person's, with that probability."""
     (signups,) = _t(spark, root, "bank_signups")
     return duplicate_people(signups)
+
+
+def bank_branch_bundles(spark, root, min_share=0.002):
+    """Sets of branches that at least ``min_share`` of the customers use together."""
+    owns, account = _t(spark, root, "bank_owns", "bank_account")
+    return branch_bundles(owns, account, min_share)

@@ -6,12 +6,18 @@ Parquet path and an output folder, and write their result there.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import arrival_model
+from tessera.operators import arrival_model, delay_cube
 from tessera.operators import flights as ops
-from tessera.sources.tables import read_parquet, read_table
+from tessera.operators.delay_shifts import delay_shifts
+from tessera.session import work_dir
+from tessera.sources.files import list_folders
+from tessera.sources.snapshots import committed, write_new
+from tessera.sources.tables import read_parquet, read_table, table_path
 from tessera.sources.text import write_text
 
 
@@ -140,6 +146,39 @@ def flights_city_importance(spark, root, follow=0.85):
     return ops.city_importance(_flights(spark, root), follow)
 
 
+def flights_route_triangles(spark, root):
+    """How closely each city's neighbours are linked with each other."""
+    return ops.route_triangles(_flights(spark, root))
+
+
+def flights_core_network(spark, root):
+    """The innermost core of the flight network that each city belongs to."""
+    return ops.core_network(_flights(spark, root))
+
+
+def flights_shortest_routes(spark, root, origin=ops.SEATTLE):
+    """Fewest miles from one city to every other by chains of flights, with the way."""
+    return ops.shortest_routes(_flights(spark, root), origin)
+
+
+def flights_delay_shifts(spark, root, penalty=20):
+    """Days on which a city's usual departure delay changed."""
+    return delay_shifts(_flights(spark, root), penalty)
+
+
+def run_delay_summary(spark: SparkSession, input_path: str, store: str) -> DataFrame:
+    """Add the flights at ``input_path`` to the delay summary in ``store`` and return the cube of all added so far."""
+    flights = read_parquet(spark, input_path, "flights")
+    write_new(delay_cube.summarise_delays(flights), f"{store}/part-{uuid.uuid4().hex}")
+    parts = [f"{store}/{name}" for name in list_folders(spark, store) if committed(spark, f"{store}/{name}")]
+    return delay_cube.delay_cube(spark.read.parquet(*parts))
+
+
+def flights_delay_cube(spark, root):
+    """Delays and distinct routes by any mix of carrier, month and origin city."""
+    return run_delay_summary(spark, table_path(root, "flights"), work_dir(spark, "delay-summary"))
+
+
 def flights_arrival_delay_model(spark, root, split_date=arrival_model.SPLIT_DATE):
     """Arrival delays of later flights, predicted with a model of the earlier ones."""
     flights = _flights(spark, root)
