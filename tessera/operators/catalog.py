@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions.columns import (FORM_FIELDS, display_author, form_field_present,
                                        form_field_value, like_pattern_contains, rating_label,
@@ -37,15 +38,24 @@ def page_order() -> list[Column]:
 # Reads
 
 
+#: Offset from which a page is found by position instead of by sorting everything before it.
+DEEP_OFFSET = 100_000
+
+
 def page(books: DataFrame, limit: int = 6, offset: int = 0) -> DataFrame:
     """Books at positions ``offset+1 .. offset+limit`` with the next page's offset.
 
     ``next_offset`` is set on every row when the page is full (a full last
     page included), else NULL.  Spark keeps only ``offset + limit`` rows per
-    task while sorting; for deep pages use :func:`page_after` or
-    :func:`page_index`.
+    task while sorting.  From ``DEEP_OFFSET`` on, the books are numbered in
+    parallel instead; to read many deep pages use :func:`page_after` or :func:`page_index`.
     """
-    rows = books.orderBy(*page_order()).offset(offset).limit(limit).select(*PAGE_COLUMNS)
+    if offset < DEEP_OFFSET:
+        rows = books.orderBy(*page_order()).offset(offset).limit(limit).select(*PAGE_COLUMNS)
+    else:
+        position = F.col("position")
+        wanted = global_positions(books.select("id", "title"), page_order()).where((position >= offset) & (position < offset + limit))
+        rows = books.join(wanted.select("id"), "id", "left_semi").select(*PAGE_COLUMNS)
     full = F.count(F.lit(1)).over(Window.partitionBy(F.lit(0))) == limit
     return rows.withColumn("next_offset", F.when(full, F.lit(offset + limit).cast("bigint"))) \
         .orderBy(*page_order())
@@ -424,22 +434,45 @@ def rejected_in_sequence(books: DataFrame, changes: DataFrame, high_water: Colum
 # Document-store export
 
 
+#: Strings, numbers and everything between them in a JSON text.
+JSON_PART = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9][0-9.eE+-]*+|[^"0-9-]++|[-"]'
+#: Number texts that a parser may write differently, like 1.50, 1e5 or -0.
+UNUSUAL_NUMBER = r"[0-9][.eE][0-9+-]|-0"
+
+
+def _with_number_texts(parsed: Column, body: Column, schema: T.StructType, options: dict) -> Column:
+    """``parsed`` with all numbers as they stand in ``body``.
+
+    The body is read again with its numbers as strings, behind a mark that is taken away afterwards.
+    """
+    quoted = F.transform(F.regexp_extract_all(body, F.lit(JSON_PART), F.lit(0)), lambda part: F.when(
+        part.rlike("^-?[0-9]"), F.concat(F.lit('"\\u0001'), part, F.lit('"'))).otherwise(part))
+    marked = F.from_json(F.array_join(quoted, ""), schema, options)
+    # in nested values the mark is still escaped and the number in quotes
+    unmarked = lambda text: F.regexp_replace(F.regexp_replace(text, "^\x01", ""), r'"\\u0001([^"]*)"', "$1")
+    holds_mark = lambda text: text.contains("\x01") | text.contains(r"\u0001")
+    fields = [F.when(holds_mark(parsed[n]), parsed[n]).otherwise(unmarked(marked[n])).alias(n) for n in schema.names if n != "_corrupt"]
+    return F.when(parsed.isNotNull() & parsed["_corrupt"].isNull() & body.rlike(UNUSUAL_NUMBER),
+                  F.struct(*fields, parsed["_corrupt"].alias("_corrupt"))).otherwise(parsed)
+
+
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Parse JSON bodies with an explicit schema; ``_valid`` is false for non-objects and broken JSON.
 
+    Numbers keep their text where a field is read as text: ``1.50`` stays ``1.50``.
+
     The parser runs in strict mode (no single quotes, no NaN or Infinity), and
     the body must hold exactly one value, an object: wrapped in ``[`` ``]`` it
     must read as a one-element JSON array, which rejects text trailing a
     complete object and objects written back to back.
     """
-    from pyspark.sql import types as T
     names = ["title", "author", "description", "publishedDate", "imageUrl", "createdBy",
              "createdById", "avg_rating"]
     schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names]
                           + [T.StructField("_corrupt", T.StringType(), True)])
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
                "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    parsed = F.from_json(F.col("body"), schema, options)
+    parsed = _with_number_texts(F.from_json(F.col("body"), schema, options), F.col("body"), schema, options)
     # wrapped in brackets a single value makes one element, and two with another one behind it; text
     # after the value closes the brackets early and fails the second test
     items = lambda end: F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit(end)))

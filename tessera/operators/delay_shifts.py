@@ -53,7 +53,9 @@ def delay_shifts(flights: DataFrame, penalty: float = 20) -> DataFrame:
                                                  (x["runs"] + 1).alias("runs"), i.alias("begins"))))))
     back = F.aggregate(F.sequence(F.size("dates"), F.lit(1), F.lit(-1)), F.array(F.size("dates")), lambda cuts, j: F.when(
         F.element_at(cuts, -1) == j, F.array_append(cuts, F.get("best", j)["begins"])).otherwise(cuts))
-    cut = tables.save(tables.save(tables.save(priced).withColumn("best", best)).withColumn("cuts", F.reverse(back)))
+    # few and small rows, but much work for each: spread over all cores
+    spread_out = tables.save(priced).repartition(4 * flights.sparkSession.sparkContext.defaultParallelism, "origincityname")
+    cut = tables.save(tables.save(spread_out.withColumn("best", best)).withColumn("cuts", F.reverse(back)))
     average = lambda i, j: F.col("mean") + (F.get("sums", j)["s"] - F.get("sums", i)["s"]) / (F.get("sums", j)["n"] - F.get("sums", i)["n"])
     shifts = F.transform(F.sequence(F.lit(1), F.size("cuts") - 2), lambda k: F.struct(
         F.get("dates", F.get("cuts", k)).alias("shift_date"),

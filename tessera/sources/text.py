@@ -24,12 +24,12 @@ def text_lines(df: DataFrame) -> DataFrame:
 def write_text(df: DataFrame, path: str, single_file: bool = False, sort: bool = False) -> DataFrame:
     """Write ``df`` as text lines under ``path`` and return the lines written.
 
-    ``single_file`` moves every line into one task; use it only for results
-    whose size is known to be small (a report, a top-k).  Large outputs keep
+    ``single_file`` moves every line into one task for writing; use it only for
+    results whose size is known to be small (a report, a top-k).  Large outputs keep
     one file per partition.
     """
     lines = text_lines(df)
-    out = lines.coalesce(1) if single_file else lines
+    out = lines.repartition(1) if single_file else lines
     if sort:
         out = out.sortWithinPartitions("value")
     out.write.mode("errorifexists").text(path)
