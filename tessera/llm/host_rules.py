@@ -20,6 +20,8 @@ SYMBOLS = "#*$%&|<>"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 #: A table of host verdicts up to this many rows is sent to every task.
 BROADCAST_HOSTS = 100_000
+#: The prior of all hosts weighs no more than so many documents of a host.
+MAX_PRIOR_DOCS = 20.0
 
 
 def _repeated_words(words: Column) -> Column:
@@ -73,17 +75,24 @@ def measure(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5) ->
 def host_rates(measured: DataFrame, host: str = "source") -> DataFrame:
     """Per host: documents, failures and ``failure_rate`` shrunk by the beta prior of all hosts.
 
-    The prior's two parameters follow from the mean and variance of the hosts'
-    rates.  With a single host, or hosts that all agree, the prior weighs as
-    much as ten documents.
+    Small hosts differ by chance alone, so the prior is fitted to the counts
+    (beta-binomial moments): only what the rates vary beyond chance counts as
+    a difference between hosts.  It weighs at most as much as ``MAX_PRIOR_DOCS``
+    documents, so that a host with many of its own is judged by them; as much as ten where
+    the counts cannot tell, as with a single host.
     """
     hosts = (measured.where(F.col(host).isNotNull()).groupBy(host)
              .agg(F.count(F.lit(1)).alias("n_docs"), F.sum(F.col("base_failed").cast("long")).alias("n_failed")))
-    rate = F.col("n_failed") / F.col("n_docs")
-    spread = hosts.agg(F.avg(rate).alias("mean"), F.var_samp(rate).alias("variance")).first()
-    mean, variance = spread["mean"] or 0.0, spread["variance"] or 0.0
-    weight = mean * (1 - mean) / variance - 1 if variance > 0 else 10.0
-    weight = min(max(weight, 1.0), 1e6)
+    n, failed = F.col("n_docs").cast("double"), F.col("n_failed").cast("double")
+    sums = hosts.agg(F.count(F.lit(1)).alias("hosts"), F.sum(n).alias("n"), F.sum(failed).alias("failed"),
+                     F.sum(n * n).alias("squares"), F.sum(failed * failed / n).alias("spread")).first()
+    docs, mean = sums["n"] or 0.0, (sums["failed"] or 0.0) / (sums["n"] or 1.0)
+    by_chance = sums["hosts"] - 1
+    room = docs - (sums["squares"] or 0.0) / (docs or 1.0) - by_chance
+    weight = 10.0
+    if room > 1e-9 and 0 < mean < 1:
+        excess = ((sums["spread"] - docs * mean * mean) / (mean * (1 - mean)) - by_chance) / room
+        weight = min(max(1 / excess - 1, 1.0), MAX_PRIOR_DOCS) if excess > 0 else MAX_PRIOR_DOCS
     return hosts.withColumn("failure_rate", (F.col("n_failed") + mean * weight) / (F.col("n_docs") + weight))
 
 

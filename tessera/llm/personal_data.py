@@ -1,17 +1,17 @@
 r"""Personal data in texts, and the words that give it away.
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
-pattern.  Replacing them is not enough if a rare word beside an address occurs
-nowhere else: whoever knows the word knows the address.  So the corpus is asked
+pattern.  Replacing them is not enough if a rare name keeps appearing beside an
+address: whoever knows the name knows the address.  So the corpus is asked
 how much each word of a text with a protected value tells about it.  A word discloses the
-value if, among all different texts with the word and one more that is assumed to
+value if, among all different texts with the word and ``unseen`` more that are assumed to
 hold the word alone, at least ``min_share`` hold the value too.  The share is
 the chance of the value given the word; as values are rare, it amounts to many
-bits of information.  One text with both is enough for a word known to be rare;
-in a table too small to tell, "to" may occur once as well, so any other word must
-occur with the value in ``min_texts`` different texts.  Disclosing words are
-removed wherever they occur.
+bits of information.  By default a word must stand beside the same value in two different
+texts at least, as most words of a corpus occur once and say nothing; with ``unseen=1`` one
+text is enough for a word that occurs nowhere else.  Disclosing words are removed wherever they occur.
 
+Words are compared without case and without the signs around them.
 Everything is expressed with Spark's own functions.
 """
 
@@ -33,9 +33,12 @@ PATTERNS = {
 }
 #: A quick test that a text without any match fails.
 HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
-WORDS = r"[^\x20\x09-\x0D]+"
-#: A word is rare if at most this share of all different texts hold it.
-RARE = 0.01
+#: A word without the signs around it: from the first letter or digit before white space to the last.
+_SIGN = r"\p{L}\p{M}\p{N}"
+WORDS = rf"[{_SIGN}](?:[^\x20\x09-\x0D]*[{_SIGN}])?"
+#: What stands around such a word: signs, then white space or the end.
+BEFORE_WORD = rf"(?<=(?:^|[\x20\x09-\x0D])[^{_SIGN}\x20\x09-\x0D]{{0,100}})"
+AFTER_WORD = rf"(?=[^{_SIGN}\x20\x09-\x0D]*+(?:[\x20\x09-\x0D]|\z))"
 #: A table of words or hashes up to this many rows is sent to every task.
 BROADCAST_ROWS = 100_000
 #: The words of all such texts together are sent to every task up to this many.
@@ -116,7 +119,7 @@ def _small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else table
 
 
-def disclosing_words(found: DataFrame, min_share: float = 0.5, min_texts: int = 3) -> tuple[DataFrame, DataFrame]:
+def disclosing_words(found: DataFrame, min_share: float = 0.5, unseen: int = 2) -> tuple[DataFrame, DataFrame]:
     """Words that give personal data away, and the texts in which they occur.
 
     ``found`` has ``text`` and ``found``.  Returns ``(word)`` and
@@ -124,14 +127,12 @@ def disclosing_words(found: DataFrame, min_share: float = 0.5, min_texts: int =
     """
     save = Materializer(found.sparkSession, "disclosing-words").save
     text_hash = F.xxhash64("text").alias("text_hash")
-    each_word = F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORDS), F.lit(0)))).alias("word")
+    each_word = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORDS), F.lit(0)))).alias("word")
     holds = F.size("found") > 0
     copies = save(found.groupBy(text_hash).agg(F.count(F.lit(1)).alias("copies")))
-    total = copies.count()
 
     def discloses(together: Column) -> Column:
-        known = (F.col("texts") <= RARE * total) | (together >= min_texts)
-        return known & (together >= min_share * (F.col("texts") + 1))
+        return together >= min_share * (F.col("texts") + unseen)
 
     # each of n copies adds 1/n, so a text adds one without being moved
     part = 1 / F.coalesce("copies", F.lit(1))
@@ -140,7 +141,7 @@ def disclosing_words(found: DataFrame, min_share: float = 0.5, min_texts: int =
                .select(part.alias("part"), F.when(F.col("holds"), part).otherwise(0.0).alias("held"), each_word)
                .groupBy("word").agg(F.round(F.sum("part")).alias("texts"), F.round(F.sum("held")).alias("holding")))
     # no value occurs with a word in more texts than hold any value
-    candidates = save(counted.where((F.col("holding") > 0) & discloses(F.col("holding")) & F.regexp_like("word", F.lit(r"[\p{L}\p{N}]"))))
+    candidates = save(counted.where((F.col("holding") > 0) & discloses(F.col("holding"))))
 
     # values that occur in the same texts count as one, and those of a single text need no counting
     values = save(found.where(holds).select(text_hash, F.explode("found").alias("span"))
@@ -163,7 +164,7 @@ def disclosing_words(found: DataFrame, min_share: float = 0.5, min_texts: int =
     return chosen.select("word"), save(uses.groupBy("text_hash").agg(F.sort_array(F.collect_set("word")).alias("words")))
 
 
-def protect(docs: DataFrame, min_share: float = 0.5, min_texts: int = 3) -> DataFrame:
+def protect(docs: DataFrame, min_share: float = 0.5, unseen: int = 2) -> DataFrame:
     """Add ``found`` (personal data) and ``terms`` (words that disclose some), with their places.
 
     Columns of these names are replaced.  A word that overlaps personal data is
@@ -171,12 +172,12 @@ def protect(docs: DataFrame, min_share: float = 0.5, min_texts: int = 3) -> Data
     """
     others = [c for c in docs.columns if c.lower() not in ("found", "terms", "_hash", "text_hash", "words")]
     found = find_personal_data(docs.select(*others))
-    _, in_texts = disclosing_words(found.select("text", "found"), min_share, min_texts)
+    _, in_texts = disclosing_words(found.select("text", "found"), min_share, unseen)
     if (in_texts.agg(F.sum(F.size("words"))).first()[0] or 0) <= BROADCAST_WORDS:
         in_texts = F.broadcast(in_texts)
     joined = found.withColumn("_hash", F.xxhash64("text")).join(in_texts, F.col("_hash") == F.col("text_hash"), "left")
     quoted = F.transform("words", lambda w: F.concat(F.lit(r"\Q"), F.replace(w, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E")))
-    pattern = F.concat(F.lit(r"(?<![^\x20\x09-\x0D])(?:"), F.array_join(quoted, "|"), F.lit(r")(?![^\x20\x09-\x0D])"))
+    pattern = F.concat(F.lit(f"(?iu){BEFORE_WORD}(?:"), F.array_join(quoted, "|"), F.lit(f"){AFTER_WORD}"))
     terms = F.when(F.col("words").isNotNull(), find_spans(F.col("text"), pattern, "term")).otherwise(F.array().cast(_SPAN))
     apart = lambda term: ~F.exists("found", lambda s: (s["start"] < term["end"]) & (term["start"] < s["end"]))
     return joined.select(*others, "found", F.filter(terms, apart).alias("terms"))

@@ -50,19 +50,31 @@ def test_words_that_only_occur_beside_a_value_are_found_everywhere(spark):
     assert rows[4] == [] and rows[14] == []
 
 
-def test_a_rare_word_beside_a_value_that_occurs_in_one_text_is_found(spark):
+def test_words_that_occur_once_are_left_alone_unless_asked_for(spark):
     plain = [f"we met the baker near town {i}" for i in range(200)]
     docs = spark.createDataFrame(list(enumerate(["we met quorblax jo@ex.org near town", *plain])), "doc_id long, text string")
-    rows = {r.doc_id: [s.value for s in r.terms] for r in protect(docs).collect()}
+    assert not any(r.terms for r in protect(docs).collect())
+    rows = {r.doc_id: [s.value for s in r.terms] for r in protect(docs, unseen=1).collect()}
     assert rows.pop(0) == ["quorblax"] and not any(rows.values())
 
 
+def test_case_and_signs_around_a_word_do_not_make_it_rare(spark):
+    for n in (5, 200):  # the same rule in small and large tables
+        texts = ["We met, (the baker) jo@ex.org near town!", "we MET Quorblax jo@ex.org near town", "(quorblax!) the baker jo@ex.org"]
+        texts += ["we met the baker near town"] + [f"we met the baker near town {i}" for i in range(n)]
+        rows = {r.doc_id: [s.value for s in r.terms] for r in
+                protect(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+        assert rows.pop(1) == ["Quorblax"] and rows.pop(2) == ["quorblax"] and not any(rows.values())
+
+
 def test_words_of_any_form_and_place_in_the_text_are_found(spark):
     plain = [f"we met the baker near town {i}" for i in range(200)]
-    named = ["Jane jo@ex.org", "Li we met the baker near town near the baker al@ex.org we met O'Neil (Jean-Luc) the baker near town हिन्दी"]
-    rows = {r.doc_id: [s.value for s in r.terms] for r in
-            protect(spark.createDataFrame(list(enumerate(named + plain)), "doc_id long, text string")).collect()}
-    assert rows.pop(0) == ["Jane"] and rows.pop(1) == ["Li", "O'Neil", "(Jean-Luc)", "हिन्दी"] and not any(rows.values())
+    named = [f"{first} we met the baker near town near the baker {value} we met {second} the baker near town {third}"
+             for value, *names in (("jo@ex.org", "Jane", "Ann", "Mia"), ("al@ex.org", "Li", "O'Neil (Jean-Luc)", "हिन्दी"))
+             for first, second, third in (names, names[::-1])]
+    rows = [{s.value for s in r.terms} for r in protect(
+        spark.createDataFrame(list(enumerate(named + plain)), "doc_id long, text string")).orderBy("doc_id").collect()]
+    assert rows[:4] == [{"Jane", "Ann", "Mia"}] * 2 + [{"Li", "O'Neil", "Jean-Luc", "हिन्दी"}] * 2 and not any(rows[4:])
 
 
 def test_copies_of_a_text_do_not_decide_what_discloses(spark):
