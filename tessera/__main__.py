@@ -38,6 +38,7 @@ PERSISTED_JOBS = {
     "books-validate": catalog.run_books_validate,
     "flights-validate": flights.run_ingest_validate,
     "arrival-delay-model": flights.run_arrival_delay_model,
+    "delay-summary": flights.run_delay_summary,
     "bank-validate": bank.run_bank_tables_validate,
 }
 
