@@ -16,7 +16,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -49,7 +50,9 @@ SELF_CLOSING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr
                 "th": {"td", "th"}, "option": {"option"}}
 SCOPES = frozenset("table td th ul ol dl select button".split())
 
-MARKUP = re.compile(r"""<!--(?:.*?-->|.*\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?>[^>"']+|"[^"]*"|'[^']*')*+)>""", re.S)
+#: A comment, a declaration or a tag.  A quote opens a value only after ``=``; whatever is left open runs to the end.
+MARKUP = re.compile(r"""<!--(?:.*?-->|.*\Z)|<(?:[!?]|/(?![a-zA-Z]))[^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)"""
+                    r"""((?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^\s>"'][^\s>]*+)?+)*+)(?:>|\Z)""", re.S)
 ATTRIBUTES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 ATTRIBUTE_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -71,14 +74,45 @@ class Page:
     pieces: list[tuple[int, str | None]] = field(default_factory=list)
 
 
+class OpenElements:
+    """The elements around the place being read, with the depths at which each tag is open.
+
+    Looking up a tag takes the same time however many elements are open.
+    """
+
+    def __init__(self):
+        self.stack: list[tuple[int, str]] = [(0, "#page")]
+        self.depths: defaultdict[str, list[int]] = defaultdict(list)
+
+    @property
+    def innermost(self) -> int:
+        return self.stack[-1][0]
+
+    def deepest(self, tags: Iterable[str]) -> int:
+        """Depth of the innermost open element with one of the tags, 0 if there is none."""
+        return max((self.depths[tag][-1] for tag in tags if self.depths[tag]), default=0)
+
+    def open(self, element: int, tag: str) -> None:
+        self.depths[tag].append(len(self.stack))
+        self.stack.append((element, tag))
+
+    def close(self, depth: int) -> None:
+        """Close the element at this depth and all inside it; depth 0 closes nothing."""
+        while 0 < depth < len(self.stack):
+            self.depths[self.stack.pop()[1]].pop()
+
+
 def parse(source: str) -> Page:
-    """Read a page the way browsers do for the cases that matter to its text: open ends are closed."""
-    page, stack, at = Page(), [0], 0
+    """Read a page the way browsers do for the cases that matter to its text: open ends are closed.
+
+    The time grows with the page's length, however malformed it is.
+    """
+    page, around, at = Page(), OpenElements(), 0
     while True:
         found = MARKUP.search(source, at)
         text = source[at:found.start() if found else len(source)]
         if text:
-            page.pieces.append((stack[-1], html.unescape(text)))
+            page.pieces.append((around.innermost, html.unescape(text)))
         if not found:
             return page
         at = found.end()
@@ -86,30 +120,23 @@ def parse(source: str) -> Page:
             continue
         tag = found[2].lower()
         if tag not in INLINE_TAGS:
-            page.pieces.append((stack[-1], None))
+            page.pieces.append((around.innermost, None))
         if found[1]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if page.tags[stack[depth]] == tag:
-                    del stack[depth:]
-                    break
+            around.close(around.deepest([tag]))
             continue
-        closes = SELF_CLOSING.get(tag, () if tag in INLINE_TAGS or tag in VOID_TAGS else ("p",))
-        for depth in range(len(stack) - 1, 0, -1):
-            if page.tags[stack[depth]] in closes:
-                del stack[depth:]
-                break
-            if page.tags[stack[depth]] in SCOPES:
-                break
+        closed = around.deepest(SELF_CLOSING.get(tag, () if tag in INLINE_TAGS or tag in VOID_TAGS else ("p",)))
+        if closed and closed >= around.deepest(SCOPES):
+            around.close(closed)
         if tag in VOID_TAGS:
             continue
         page.tags.append(tag)
         page.words.append(" ".join(a or b or c for a, b, c in ATTRIBUTES.findall(found[3])) if found[3] else "")
-        page.parents.append(stack[-1])
+        page.parents.append(around.innermost)
         if tag in SILENT_TAGS:
-            end = re.compile(f"</{re.escape(tag)}[^>]*>", re.I).search(source, at)
+            end = re.compile(rf"</{re.escape(tag)}(?![^\s/>])[^>]*+(?:>|\Z)", re.I).search(source, at)
             at = end.end() if end else len(source)
         elif not found[3].endswith("/"):
-            stack.append(len(page.tags) - 1)
+            around.open(len(page.tags) - 1, tag)
 
 
 def features_of(page: Page) -> tuple[np.ndarray, np.ndarray]:
