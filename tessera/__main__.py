@@ -33,6 +33,7 @@ PREFIXES = ("bank_", "flights_", "catalog_", "ratings_")
 # Jobs that save their results themselves: (spark, input, output folder).
 PERSISTED_JOBS = {
     "merge-duplicates": catalog.run_merge_duplicates,
+    "migrate-documents": catalog.run_migrate_documents,
     "document-import": catalog.run_document_import,
     "json-lines-import": catalog.run_json_lines_import,
     "books-validate": catalog.run_books_validate,

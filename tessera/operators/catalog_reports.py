@@ -13,7 +13,7 @@ from tessera.session import Materializer
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
-def _entry_keys() -> list[Column]:
+def entry_keys() -> list[Column]:
     """Title and author as compared between entries, and the book's own id where one of them is missing."""
     title, author = (F.nullif(trimmed_lower(c), F.lit("")) for c in ("title", "author"))
     return [title.alias("title_key"), author.alias("author_key"),
@@ -27,12 +27,12 @@ def merge_duplicates(books: DataFrame) -> DataFrame:
     are duplicates of none.
     """
     first = [F.min_by(c, F.when(F.col(c).isNotNull(), F.col("id"))).alias(c) for c in BOOK_COLUMNS if c != "id"]
-    return books.groupBy(*_entry_keys()).agg(F.min("id").alias("id"), *first).select(*BOOK_COLUMNS)
+    return books.groupBy(*entry_keys()).agg(F.min("id").alias("id"), *first).select(*BOOK_COLUMNS)
 
 
 def merged_ids(books: DataFrame) -> DataFrame:
     """Each id that :func:`merge_duplicates` removes, with the id kept in its place."""
-    keyed = books.select("id", *_entry_keys()).where(F.col("own_id").isNull()).drop("own_id")
+    keyed = books.select("id", *entry_keys()).where(F.col("own_id").isNull()).drop("own_id")
     kept = keyed.groupBy("title_key", "author_key").agg(
         F.min("id").alias("kept_id"), F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     return keyed.join(kept, ["title_key", "author_key"]).where(F.col("id") != F.col("kept_id")).select("id", "kept_id")

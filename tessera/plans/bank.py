@@ -14,6 +14,7 @@ from tessera.operators import bank as ops
 from tessera.operators.bundles import branch_bundles
 from tessera.operators.duplicate_people import duplicate_people
 from tessera.operators.graph import connected_components
+from tessera.operators.release import customer_release
 from tessera.sources.tables import read_table
 from pyspark.sql import functions as F
 
@@ -263,3 +264,8 @@ def bank_branch_bundles(spark, root, min_share=0.002):
     """Sets of branches that at least ``min_share`` of the customers use together."""
     owns, account = _t(spark, root, "bank_owns", "bank_account")
     return branch_bundles(owns, account, min_share)
+
+
+def bank_customer_release(spark, root, k=20):
+    """Customer figures for outside analysts, in which at least ``k`` customers share each birth and income range."""
+    return customer_release(*_t(spark, root, "bank_customer", "bank_owns", "bank_account"), k)

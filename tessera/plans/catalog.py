@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import catalog as ops
 from tessera.operators import catalog_reports as reports
+from tessera.operators.catalog_migration import Migration
 from tessera.operators.catalog_versions import version_history
 from tessera.schemas import BOOK_COLUMNS
 from tessera.sources.documents import read_json_lines_export
@@ -146,6 +147,11 @@ def catalog_merge_duplicates(spark, root):
     return reports.merge_duplicates(_books(spark, root))
 
 
+def catalog_migrate_documents(spark, root):
+    """The books table after the document store's books moved in: gaps filled, missing books added."""
+    return Migration(_books(spark, root), read_table(spark, root, "book_documents")).new_books()
+
+
 def catalog_search_index(spark, root):
     """Weighted words of every book, for ranked full-text search."""
     return reports.search_index(_books(spark, root))
@@ -200,6 +206,21 @@ def run_merge_duplicates(spark: SparkSession, books_path: str, out: str) -> Data
     return spark.read.parquet(f"{out}/books")
 
 
+def run_migrate_documents(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Move the documents under ``root`` into its books table.
+
+    Writes the new table to ``out/books``, each document's book to
+    ``out/document_ids`` and unreadable documents to ``out/quarantine``; the
+    table that was read stays as it is.
+    """
+    documents = read_table(spark, root, "book_documents")
+    migration = Migration(_books(spark, root), documents)
+    write_new(ops.unparseable_documents(documents), f"{out}/quarantine")
+    write_new(migration.document_ids(), f"{out}/document_ids")
+    write_new(migration.new_books(), f"{out}/books")
+    return spark.read.parquet(f"{out}/books")
+
+
 def run_apply_changes(spark: SparkSession, books_path: str, changes_path: str, votes_path: str,
                       store: str, steps: int = 1) -> DataFrame:
     """Apply all requests and votes in ``seq`` order, resumably, and return the final books table.
