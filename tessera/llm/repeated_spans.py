@@ -1,11 +1,11 @@
-"""Passages that repeat an earlier document, found by relative Lempel-Ziv factoring.
+"""Passages that repeat an earlier document, found by looking up windows of 13 words.
 
 The corpus is cut into reference blocks of documents.  Every block indexes the
 13-word windows of its texts, and the indexes are merged by hash range, so that
-each window is traced to the smallest ``doc_id`` in which it starts.  A document
-is then factored greedily: a factor follows one earlier document for as long as
-the windows lead there.  Windows across the border of two factors are traced as
-well, so a passage is found even if no single document holds all of it.
+each window is traced to the smallest ``doc_id`` in which it starts.  Words
+under a window that an earlier document has are removed.  Neighbouring windows
+that lead to the same document are reported together as one factor; the longest
+possible factors are not sought, as the removed words do not depend on them.
 
 A block sends each window once, with its smallest document, however often it
 occurs there; a line that fills a third of the corpus costs one entry per block.

@@ -1,9 +1,11 @@
 """Nearest neighbours by inner product with one navigable small-world graph per shard.
 
 Vectors are dealt to shards of bounded size.  Each shard builds a hierarchical
-graph, stored as flat arrays of neighbour numbers, and answers all queries, a
-block of them in memory at a time; the answers of the shards are merged.  Vectors are inserted and queries are walked
-many at a time, so every step is one NumPy operation over all of them.
+graph, stored as flat arrays of neighbour numbers.  A task holds the graphs of
+several shards and reads all queries once, block by block; every graph answers
+a block before the next one is read.  The answers are merged within the task,
+then over all tasks.  Vectors are inserted and queries are walked many at a
+time, so every step is one NumPy operation over all of them.
 
 The largest inner product is not a distance, and graphs need one.  So the graph
 is built on vectors with one more component that brings all to equal length:
@@ -21,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Vectors in a shard, which sets the memory of a task.
+#: Vectors in a shard, and vector components in all graphs of a task, which set its memory.
 SHARD_ROWS = 25_000
+TASK_COMPONENTS = 16_000_000
 #: Neighbours per vector on the upper levels; the ground level has twice as many.
 NEIGHBOURS = 16
 #: Candidates kept while linking and while answering.
@@ -199,46 +202,70 @@ class Shard:
             "nd,nd->n", self.matrix[member[other]], wanted[row[other]])})
 
 
+def best_of(answers: list[pa.RecordBatch], k: int) -> pa.RecordBatch:
+    """The ``k`` best answers to each query, ties by smaller ``vec_id``."""
+    query, vec, score = (np.concatenate([a[c].to_numpy() for a in answers]) for c in ("query_id", "vec_id", "score"))
+    order = np.lexsort((vec, -score, query))
+    in_order = query[order]
+    kept = order[np.arange(len(order)) - np.searchsorted(in_order, in_order) < k]
+    return pa.RecordBatch.from_pydict({"query_id": query[kept], "vec_id": vec[kept], "score": score[kept]})
+
+
 def answer_in_order(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """Answers from rows sorted by ``shard`` and ``asked``: a shard's vectors come first, then the queries, block by block."""
-    number, base, shard = None, [], None
+    """Answers from rows sorted by ``task``, ``asked`` and ``shard``: the vectors of a task's shards come first,
+    then the queries, block by block."""
+    number, base, graphs = None, [], []
     for batch in batches:
-        kind = batch["shard"].to_numpy() * 2 + batch["asked"].to_numpy(zero_copy_only=False)
-        cuts = [0, *(np.flatnonzero(np.diff(kind)) + 1), len(kind)]
+        kind = np.stack([batch[c].to_numpy(zero_copy_only=False).astype(np.int64) for c in ("task", "asked", "shard")], 1)
+        cuts = [0, *(np.flatnonzero((np.diff(kind, axis=0) != 0).any(1)) + 1), len(kind)]
         for low, high in zip(cuts[:-1], cuts[1:]):
             if low == high:
                 continue
-            if kind[low] // 2 != number:
-                number, base, shard = kind[low] // 2, [], None
-            if kind[low] % 2 == 0:
+            task, asked, shard = kind[low].tolist()
+            if base and (task, asked, shard) != number:
+                graphs.append(Shard(pa.Table.from_batches(base), k))
+                base = []
+            if number is None or task != number[0]:
+                graphs = []
+            number = task, asked, shard
+            if not asked:
                 base.append(batch.slice(low, high - low))
                 continue
-            if base:
-                shard, base = Shard(pa.Table.from_batches(base), k), []
-            if shard is not None:
-                for at in range(low, high, QUERY_ROWS):
-                    yield shard.answer(batch.slice(at, min(QUERY_ROWS, high - at)))
+            for at in range(low, high if graphs else low, QUERY_ROWS):
+                block = batch.slice(at, min(QUERY_ROWS, high - at))
+                yield best_of([graph.answer(block) for graph in graphs], k)
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """The ``k`` vectors with the largest inner product found for each query, without the query itself.
 
     Both frames have ``vec_id`` and ``embedding``.  Vectors that are NULL, zero
-    or not finite take no part.  Returns ``query_id, rank, vec_id, score``, ties
-    by smaller ``vec_id``; the score is computed on the given vectors in double
-    precision.  Rows with repeated ids are vectors of their own.
+    or not finite take no part, nor do those whose length is not the most common
+    one of ``vectors`` (of equally common ones, the greatest).  Returns
+    ``query_id, rank, vec_id, score``, ties by smaller ``vec_id``; the score is
+    computed on the given vectors in double precision.  Rows with repeated ids
+    are vectors of their own.
     """
+    length = F.size("embedding")
     vectors, queries = usable(vectors), usable(queries)
-    shards = max(1, math.ceil(vectors.count() / shard_rows))
+    common = vectors.groupBy(length.alias("length")).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), F.desc("length")).first()
+    size, n = common or (1, 0)
+    vectors, queries = vectors.where(length == size), queries.where(length == size)
+    shards = max(1, math.ceil(n / shard_rows))
+    # all cores get work, and none more graphs than its memory allows
+    tasks = max(math.ceil(shards * shard_rows * size / TASK_COMPONENTS), vectors.sparkSession.sparkContext.defaultParallelism)
+    tasks = min(shards, tasks)
     shard = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(shards))
-    every_shard = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")))
+    every_task = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(tasks - 1).cast("long")))
 
     rows = (vectors.select("vec_id", "embedding", shard.alias("shard"), F.lit(False).alias("asked"))
-            .unionByName(queries.select("vec_id", "embedding", every_shard.alias("shard"), F.lit(True).alias("asked"))))
-    per_shard = (rows.repartition("shard").sortWithinPartitions("shard", "asked")
-                 .mapInArrow(lambda batches: answer_in_order(batches, k), "query_id long, vec_id long, score double"))
+            .withColumn("task", F.pmod("shard", F.lit(tasks)))
+            .unionByName(queries.select("vec_id", "embedding", F.lit(0).cast("long").alias("shard"), F.lit(True).alias("asked"),
+                                        every_task.alias("task"))))
+    per_task = (rows.repartition("task").sortWithinPartitions("task", "asked", "shard")
+                .mapInArrow(lambda batches: answer_in_order(batches, k), "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (per_shard.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return (per_task.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
 

@@ -29,10 +29,32 @@ def test_fewer_vectors_than_asked_for(spark):
     assert nearest(table.where("false"), table).count() == 0
 
 
+def test_vectors_of_another_length_take_no_part(spark):
+    table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [9.0]), (3, [9.0, 9.0, 9.0]), (4, [])],
+                                  "vec_id long, embedding array<double>")
+    assert sorted((r.query_id, r.vec_id) for r in nearest(table, table).collect()) == [(0, 1), (1, 0)]
+
+
+def test_a_task_with_several_graphs_merges_their_answers():
+    numbers = np.random.default_rng(3)
+    vectors = numbers.normal(size=(90, 4))
+
+    def rows(ids, shard, asked):
+        return pa.RecordBatch.from_pydict({"vec_id": ids, "embedding": vectors[ids].tolist(), "task": np.zeros(len(ids), int),
+                                           "shard": np.full(len(ids), shard), "asked": np.full(len(ids), asked)})
+
+    # the second shard arrives in two batches
+    parts = [(np.arange(40), 0), (np.arange(40, 60), 5), (np.arange(60, 90), 5)]
+    answers = list(answer_in_order((rows(*p) for p in [*((i, s, False) for i, s in parts), (np.arange(10), 0, True)]), k=5))
+    found = [r for a in answers for r in zip(a["query_id"].to_pylist(), a["vec_id"].to_pylist())]
+    true = [(q, i) for q in range(10) for i in [i for i in np.argsort(-(vectors @ vectors[q])) if i != q][:5]]
+    assert found == true
+
+
 def test_a_shard_answers_its_queries_block_by_block():
     def rows(n, shard, asked):
         return pa.RecordBatch.from_pydict({"vec_id": np.arange(n), "embedding": np.random.default_rng(n).normal(size=(n, 4)).tolist(),
-                                           "shard": np.full(n, shard), "asked": np.full(n, asked)})
+                                           "task": np.full(n, shard), "shard": np.full(n, shard), "asked": np.full(n, asked)})
 
     read = []
     batches = [rows(50, 0, False), rows(QUERY_ROWS + 5, 0, True), rows(7, 0, True), rows(30, 1, False), rows(9, 1, True)]
