@@ -1,14 +1,14 @@
 """Flight-feed analytics: destinations, monthly departures, connectivity, delays and routes.
 
 The feed is the largest table and is skewed (one origin holds about a tenth of
-all rows), so every job aggregates with Spark's map-side partial aggregation:
+all rows), so every summary aggregates with Spark's map-side partial aggregation:
 distinct (origin, destination) pairs are reduced per task before any shuffle,
 and a hot origin never reaches one reducer as raw rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.graph import connected_components, reachable, visit_shares
@@ -93,6 +93,12 @@ def is_valid_row() -> F.Column:
     return (F.col("cancelled").isin(0, 1) & F.col("month").between(1, 12)).eqNullSafe(True)
 
 
+def is_negative_zero(name: str) -> F.Column:
+    """Whether a floating-point value is -0.0, which Spark's grouping takes for 0.0."""
+    # only zeros are formatted to tell -0.0 apart; other values never reach the cast
+    return F.when(F.col(name) == 0, F.col(name).cast("string").startswith("-")).otherwise(F.lit(False))
+
+
 def exact_distinct(df: DataFrame) -> DataFrame:
     """Rows with exact repeats removed, floating-point values returned unchanged.
 
@@ -105,18 +111,25 @@ def exact_distinct(df: DataFrame) -> DataFrame:
     keyed = df
     keys = [c for c in df.columns if c not in floats]
     for c in floats:
-        # only zeros are formatted to tell -0.0 apart; other values never reach the cast
-        neg_zero = F.when(F.col(c) == 0, F.col(c).cast("string").startswith("-")).otherwise(F.lit(False))
         # ``c + 0.0`` is not the column itself (it turns -0.0 into 0.0), so the
         # optimizer cannot hand back the folded key in place of the stored value
-        keyed = keyed.withColumn(f"_key_{c}", F.col(c) + F.lit(0.0)).withColumn(f"_negzero_{c}", neg_zero)
+        keyed = keyed.withColumn(f"_key_{c}", F.col(c) + F.lit(0.0)).withColumn(f"_negzero_{c}", is_negative_zero(c))
         keys += [f"_key_{c}", f"_negzero_{c}"]
     return keyed.dropDuplicates(keys).select(*df.columns)
 
 
 def clean_feed(flights: DataFrame) -> DataFrame:
-    """Valid rows (flag 0/1, month 1-12) with exact repeats removed, values unchanged."""
-    return exact_distinct(flights.where(is_valid_row()))
+    """Valid rows (flag 0/1, month 1-12) with exact repeats removed, values unchanged.
+
+    Hardly any row repeats, so a table of the rows seen so far would fill a task's
+    memory with its whole file split.  Rows are dealt out once and sorted instead,
+    which puts equal rows side by side, and each row meets only its neighbour.
+    """
+    valid = flights.where(is_valid_row())
+    floats = [f.name for f in valid.schema.fields if f.dataType.typeName() in ("double", "float")]
+    exact = [c for c in valid.columns if c not in floats]
+    same = Window.partitionBy(*exact, *floats, *map(is_negative_zero, floats)).orderBy(exact[0])
+    return valid.repartition(*exact).withColumn("_copy", F.row_number().over(same)).where("_copy = 1").drop("_copy")
 
 
 def invalid_rows(flights: DataFrame) -> DataFrame:

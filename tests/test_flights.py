@@ -133,6 +133,20 @@ def test_ingest_validate_keeps_values_and_drops_repeats(spark):
     assert sorted(r.flight_id for r in ops.invalid_rows(df).collect()) == [2, 3, 4, 5]
 
 
+def test_cleaning_the_feed_keeps_no_rows_in_memory_before_the_shuffle(spark, sf0001):
+    plan = ops.clean_feed(read_table(spark, sf0001, "flights"))._jdf.queryExecution().executedPlan().toString()
+    before, after = plan.split("Exchange")[1], plan.split("Exchange")[0]
+    assert "FileScan" in before and "Aggregate" not in before and "Sort" not in before
+    # afterwards rows are sorted, which can spill, instead of being kept in a table of distinct rows
+    assert "Sort" in after and "Aggregate" not in after
+
+
+def test_cleaning_the_feed_compares_nulls_and_nan_as_equal(spark):
+    nan = float("nan")
+    rows = [(1, None, 1, None, 1, "A", None, nan, None, 0, 5)] * 3 + [(1, None, 1, None, 1, "A", None, None, nan, 0, 5)] * 2
+    assert len(ops.clean_feed(spark.createDataFrame(rows, FLIGHTS)).collect()) == 2
+
+
 def test_text_lines_round_trip(spark, scratch):
     df = spark.createDataFrame([("a", None, 3), ("b\tc", "x", None)], "s string, t string, n bigint")
     lines = [r.value for r in text_lines(df.limit(1)).collect()]
