@@ -13,6 +13,7 @@ import os
 import re
 import zlib
 from array import array
+from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,15 +24,17 @@ from pyspark.sql import functions as F
 
 from tessera.session import work_dir
 
-#: A piece is white space and the word after it.  Byte-level BPE never merges across the start of
-#: white space that follows a word, so pieces can be encoded one by one.
-PIECES = re.compile(r"\s*\S+|\s+")
-#: Pieces that the tokenizer splits into one run of letters and one of punctuation.
-PLAIN_PIECE = re.compile("( ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f]+)([.,;:!?]*)")
+#: Letters of Latin scripts, and ASCII signs without the apostrophe, which may begin a contraction.
+LETTERS, SIGNS = "[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f]", "!-&(-/:-@\\[-`{-~"
+#: A piece is white space and the word after it, or the signs that follow the letters of a word.  Byte-level
+#: BPE never merges across these places, so pieces can be encoded one by one.
+PIECES = re.compile(rf" ?{LETTERS}++(?![^{SIGNS} \n])|\s*\S+|\s+")
+#: Pieces that the tokenizer splits into a line break or tab, if any, and one run of letters.
+PLAIN_PIECE = re.compile(f"([\n\r\t]?)( ?{LETTERS}+)")
 #: Separators that Python counts as white space and the tokenizers do not.
 UNSURE = re.compile("[\x1c-\x1f]")
-#: Distinct pieces remembered by one Python worker before it starts afresh.
-CACHED_PIECES = 1_000_000
+#: Distinct pieces remembered by one Python worker; the half not seen for longest is forgotten first.
+CACHED_PIECES = 1_500_000
 
 
 @lru_cache(maxsize=2)
@@ -41,6 +44,8 @@ def _tokenizer(path: str):
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
+    # pieces are remembered here, so the model would only copy each new one into a second memory
+    tokenizer.model._resize_cache(0)
     return tokenizer
 
 
@@ -52,30 +57,36 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+BYTE_LETTERS = "".join(letter for _, letter in sorted(_byte_letters().items()))
+
+
 class PieceEncoder(dict):
     """Encodes texts with a byte-level BPE tokenizer file; remembers the ids of each distinct piece."""
 
     def __init__(self, path: str):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.tokenizer = _tokenizer(path)
         self.tokenize = self.tokenizer.model.tokenize
 
     def __missing__(self, piece: str) -> bytes:
-        plain = PLAIN_PIECE.fullmatch(piece)
-        if plain and plain[2]:
-            found = self[plain[1]] + self[plain[2]]
-        elif plain:
-            letters = piece.replace(" ", "\u0120") if piece.isascii() else \
-                piece.encode().decode("latin-1").translate(_byte_letters())
-            found = array("i", [token.id for token in self.tokenize(letters)]).tobytes()
-        else:
-            found = array("i", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        found = self.older.get(piece)
+        if found is None:
+            plain = PLAIN_PIECE.fullmatch(piece)
+            if not plain:
+                found = array("i", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+            elif plain[2] == piece:
+                letters, _ = charmap_decode(piece.encode(), "strict", BYTE_LETTERS)
+                found = array("i", [token.id for token in self.tokenize(letters)]).tobytes()
+            else:
+                found = self[plain[1]] + self[plain[2]]
         self[piece] = found
         return found
 
     def encode(self, text: str) -> bytes:
         """Ids of one text as 32-bit integers."""
-        if len(self) > CACHED_PIECES:
+        if len(self) > CACHED_PIECES // 2:
+            self.older = dict(self)
             self.clear()
         if UNSURE.search(text):
             return array("i", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()

@@ -1,6 +1,7 @@
 """Corpus operators against plain implementations, on small texts made up for the tests."""
 
 import os
+import random
 import re
 from collections import Counter
 
@@ -99,3 +100,29 @@ def test_empty_tables(docs):
     assert repeated_spans.remove_repeats(none).count() == near_duplicates.keep_one_of_each(none).count() == 0
     assert host_rules.keep_good(none).count() == mixing.replicate(none, mixing.source_rates(none)).count() == 0
     assert language.identify(none, language.train(none)).count() == 0
+
+
+def test_token_pieces_are_remembered_once_and_encoded_like_the_whole_text():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder = token_table.PieceEncoder(path)
+    # made up for the test: one word before many signs, and signs where pieces are hard to cut
+    encoder.encode(" ".join("word" + sign for sign in ("", "#", "$$$", "%%%", "&&&", ".", "!?", ")")))
+    assert sum("word" in piece for piece in encoder) == 2
+    rng = random.Random(3)
+    parts = ["word", "Été", "don't", "'s", "#'s", "_", "__a", "12", "x9", "\u03b1", "\u00b2", " ", "  ", "\n", "\t", "\r\n", "\u00a0",
+             "%%", "$", "-", "e\u0301", "<|endoftext|>", "\u4e2d", "\u00d7", ".", "(a)"]
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randint(1, 9)))
+        expected = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert list(memoryview(encoder.encode(text)).cast("i")) == expected, repr(text)
+
+
+def test_token_pieces_in_use_are_not_forgotten(monkeypatch):
+    monkeypatch.setattr(token_table, "CACHED_PIECES", 8)
+    encoder = token_table.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoded, tokenize = [], encoder.tokenize
+    encoder.tokenize = lambda letters: encoded.append(letters) or tokenize(letters)
+    for i in range(26):
+        encoder.encode(f"often {chr(97 + i)}")
+        assert len(encoder) + len(encoder.older) <= 12
+    assert encoded.count("often") == 1
