@@ -9,8 +9,9 @@ partitions before it (a table with one row per partition).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.session import Materializer, require_checkpoint_dir
@@ -32,13 +33,12 @@ def global_positions(df: DataFrame, order: Sequence[Column], num_partitions: int
         df.repartitionByRange(n, *order).sortWithinPartitions(*order)
         .withColumn("_rid", F.monotonically_increasing_id()))
     with_part = sorted_parts.withColumn("_part", F.shiftright("_rid", 33))
-    sizes = with_part.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
-    starts = sizes.select(
-        "_part", "_first",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_start"))
-    # ``starts`` has one row per partition, so broadcasting it is bounded by the
-    # partition count, not by the data.
+    sizes = with_part.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first")).collect()
+    # one row per partition is collected and broadcast: bounded by the partition count, not by the data
+    sizes.sort()
+    before = accumulate((size["_n"] for size in sizes), initial=0)
+    starts = spark.createDataFrame([(size["_part"], size["_first"], start) for size, start in zip(sizes, before)],
+                                   "_part long, _first long, _start long")
     return (with_part.join(F.broadcast(starts), "_part")
-            .withColumn(name, F.coalesce("_start", F.lit(0)) + F.col("_rid") - F.col("_first"))
+            .withColumn(name, F.col("_start") + F.col("_rid") - F.col("_first"))
             .drop("_part", "_rid", "_first", "_start"))
