catalog_version_history: shuffle each request once and cut only long histories

Symptom: the job wrote 270 MB of shuffle data for 0.02 GB of books, requests and votes, about 11 times its input.
Evidence: each of its three scans cut every book's history into ranges, summed up each range and joined the sums back. Most books have few requests, so the sums were as large as the rows, and each scan computed the scans before it twice (21 exchanges, 5 sort-merge joins).
Fix: only books with more than 65,536 requests are cut into ranges; all scans use one shuffle and one sort. A version ends with the book's next request, since every request for an existing book takes effect, so this no longer waits for the scan that finds which books exist.
Effect: at 1 GB of input CPU 582 -> 311 s, shuffle 2.73 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.19 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 256 -> 109 MB; at 6 GB of input CPU 1458 -> 683 s, shuffle 16.45 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 1.15 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 411 -> 185 MB; with hot keys, at 1 GB of input CPU 528 -> 337 s, shuffle 2.72 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.19 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 256 -> 109 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import FORM_FIELDS, form_field_present, form_field_value
 from tessera.operators.catalog import CREATE_OPS, FORM_COLUMNS, NO_SEQ, high_water_value, request_events
-from tessera.operators.scan import DEFAULT_CHUNK, last_value_before, last_values_before
+from tessera.operators.scan import LONG_KEY_CHUNK, last_value_before, last_values_before, next_order, with_chunks
 from tessera.schemas import BOOK_COLUMNS
 
 # Columns that no request sets: they hold their starting values until a request resets the record.
@@ -15,7 +15,7 @@ UNSET_COLUMNS = [c for c in BOOK_COLUMNS if c not in ("id", "avg_rating", *FORM_
 
 
 def version_history(books: DataFrame, changes: DataFrame, votes: DataFrame, high_water: int | None = None,
-                    chunk_width: int = DEFAULT_CHUNK) -> DataFrame:
+                    chunk_width: int = LONG_KEY_CHUNK) -> DataFrame:
     """One row per version of a book, with the ``seq`` of the requests that began and ended it.
 
     Requests take effect as in :func:`tessera.operators.catalog.apply_requests`; those without effect
@@ -44,15 +44,17 @@ def version_history(books: DataFrame, changes: DataFrame, votes: DataFrame, high
         F.struct(*UNSET_COLUMNS).alias("unset"))
 
     creates = op.isin("start", *CREATE_OPS)
-    events = start.unionByName(requests).withColumn("exists", F.when(creates, True).when(op == "delete", False))
-    effective = last_value_before(events, "id", "seq", "exists", "existed", chunk_width).where(
-        creates | F.col("existed")).withColumn("reverse", -F.col("seq"))
-    ended = last_value_before(effective, "id", "reverse", "seq", "to_seq", chunk_width)
+    events = with_chunks(start.unionByName(requests), "id", "seq", chunk_width).withColumn(
+        "exists", F.when(creates, True).when(op == "delete", False))
+    existing = last_value_before(events, "id", "seq", "exists", "existed", chunk_width)
+    # as long as a book exists, every request for it takes effect, so a version ends with the next one
+    ended = next_order(existing, "id", "seq", "to_seq", chunk_width)
 
+    # requests for a missing book may be scanned with the others: whatever creates the book later sets every column
     columns = [*FORM_COLUMNS, "avg_rating", "unset"]
     scanned = last_values_before(ended, "id", "seq", {c: f"before_{c}" for c in columns}, chunk_width)
     current = {c: F.coalesce(c, f"before_{c}") for c in columns}
-    return scanned.where(op != "delete").select(
+    return scanned.where((creates | F.col("existed")) & (op != "delete")).select(
         "id", F.when(op != "start", F.col("seq")).alias("from_seq"), "to_seq",
         *[(current["unset"][c] if c in UNSET_COLUMNS else current[c]["v"]).alias(c)
           for c in BOOK_COLUMNS if c != "id"])

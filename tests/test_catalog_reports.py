@@ -98,6 +98,26 @@ def test_versions_are_the_states_between_requests(spark, chunk_width):
     assert sorted((r.from_seq or 0, r.to_seq) for r in history if r.id == 2) == [(0, 11), (11, 13), (13, 14), (14, 15)]
 
 
+def test_versions_with_repeated_and_unnamed_requests(spark):
+    changes = spark.createDataFrame(
+        [(1, None, 1, None, None, "u")] + 2 * [(2, "patch", 1, [("title", "new")], None, "u")]
+        + 2 * [(3, "delete", 1, None, None, "u")], BOOK_CHANGES)
+    votes = spark.createDataFrame([(4, 1, "5", None), (5, 2, "5", None)], BOOK_VOTES)
+    history = version_history(books_of(spark, {"id": 1, "title": "old"}, {"id": 2}), changes, votes)
+    # a request without a name ends a version and begins none; a repeated one begins a version each time
+    assert canon(history.select("id", "from_seq", "to_seq", "title", "avg_rating").collect()) == canon(
+        [(1, None, 1, "old", None), (1, 2, 2, "new", None), (1, 2, 3, "new", None), (2, None, 5, None, None), (2, 5, None, None, 5.0)])
+
+
+def test_versions_shuffle_each_request_once(spark, sf0001):
+    tables = [read_table(spark, sf0001, t) for t in ("books", "book_changes", "book_votes")]
+    history = version_history(*tables)
+    history.collect()
+    final = history._jdf.queryExecution().executedPlan().toString().split("Initial Plan ==")[0]
+    # no book has many requests here, so nothing is left of the steps that join the parts of a long history
+    assert final.count("- Exchange") == 1
+
+
 def test_current_versions_are_the_applied_table(spark, sf0001):
     tables = [read_table(spark, sf0001, t) for t in ("books", "book_changes", "book_votes")]
     current = version_history(*tables).where("to_seq IS NULL").select(*BOOK_COLUMNS)
