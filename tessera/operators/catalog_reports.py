catalog_search_index: shuffle book texts instead of their counted words

Symptom: the job wrote 128 MB of shuffle data for 0.01 GB of books.
Evidence: three shuffles carried a row for every word of every book: one to count a word in a book, one more to count it again for the number of books, and one to join both counts.
Fix: the texts are shuffled by book id, once for both counts. All words of one id are then in one task and are counted there, also if an id occurs twice. Only the join still shuffles words.
Effect: at 1 GB of input CPU 369 -> 418 s, shuffle 1.27 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.10 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 336 -> 269 MB; at 6 GB of input CPU 2282 -> 1363 s, shuffle 4.81 -> 3.15 GB, spill 2.28 -> 0.00 GB, read 1.23 -> 0.62 GB, longest task 47 -> 13 s, peak JVM execution memory of a task 839 -> 638 MB; with hot keys, at 1 GB of input CPU 372 -> 384 s, shuffle 1.27 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.10 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 336 -> 269 MB.

@@ -43,8 +43,11 @@ def search_index(books: DataFrame) -> DataFrame:
 
     Words are runs of letters, marks and digits in title, author and description, in lower case.
     """
-    text = F.concat_ws("\n", "title", "author", "description")
-    words = books.select("id", F.explode(F.regexp_extract_all(text, F.lit(WORD), F.lit(0))).alias("word"))
+    # Texts are much smaller than their counted words, so the texts are shuffled to bring rows of one id together.
+    # The number of partitions is given because Spark would merge them by the size of the texts, not of the words.
+    n = int(books.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = books.select("id", F.concat_ws("\n", "title", "author", "description").alias("text")).repartition(n, "id")
+    words = texts.select("id", F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word"))
     counted = words.groupBy(F.lower("word").alias("word"), "id").agg(F.count(F.lit(1)).alias("n_occurrences"))
     spread = counted.groupBy("word").agg(F.count(F.lit(1)).alias("n_books"))
     n_all = books.agg(F.count(F.lit(1))).scalar()

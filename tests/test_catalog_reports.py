@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import re
 
 import pytest
 
@@ -54,6 +55,18 @@ def test_words_are_weighted(spark):
                          ("x", 1, 1, 1, math.log(3)), ("42", 2, 1, 1, math.log(3))])
 
 
+def test_words_of_a_repeated_id_are_counted_together(spark):
+    books = books_of(spark, {"id": 1, "title": "a b"}, {"id": 1, "title": "A", "author": ""}, {"id": 2, "title": "b"}, {"id": 3})
+    got = canon(reports.search_index(books.repartition(4)).collect())
+    assert got == canon([("a", 1, 2, 1, 2 * math.log(4)), ("b", 1, 1, 2, math.log(2)), ("b", 2, 1, 2, math.log(2))])
+
+
+def test_counted_words_are_shuffled_only_by_word(spark, sf0001):
+    plan = reports.search_index(read_table(spark, sf0001, "books"))._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)
+    assert keys and all("," not in k for k in keys)
+
+
 def test_weeks_begin_on_monday_in_utc(spark):
     utc = lambda *t: dt.datetime(*t, tzinfo=dt.timezone.utc)
     votes = spark.createDataFrame(
